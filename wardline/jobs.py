@@ -15,8 +15,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.operators import kpis, patients as pat, readmissions as readm
+from wardline.operators import activity, approximate, changes as chg, intervals, kpis, quality
 from wardline.operators import departments as dep
+from wardline.operators import patients as pat
+from wardline.operators import readmissions as readm
 from wardline.sources import tables as T
 
 # The day the operational snapshot was extracted; the default "as of" day.
@@ -117,3 +119,120 @@ def readmission_trend_by_month(spark: SparkSession, root: str) -> DataFrame:
 def patient_admission_history(spark: SparkSession, root: str) -> DataFrame:
     return readm.patient_admission_history(T.admissions(spark, root), T.patients(spark, root),
                                            T.departments(spark, root))
+
+
+def silver_admissions(spark: SparkSession, root: str) -> DataFrame:
+    return activity.silver_admissions(T.admissions(spark, root))
+
+
+def silver_appointments(spark: SparkSession, root: str) -> DataFrame:
+    return activity.silver_appointments(T.appointments(spark, root))
+
+
+def admission_stay_flags(spark: SparkSession, root: str) -> DataFrame:
+    return activity.admission_stay_flags(T.admissions(spark, root), T.departments(spark, root))
+
+
+def appointment_wait_flags(spark: SparkSession, root: str) -> DataFrame:
+    return activity.appointment_wait_flags(T.appointments(spark, root), T.departments(spark, root))
+
+
+def monthly_admissions_by_department(spark: SparkSession, root: str) -> DataFrame:
+    return activity.monthly_admissions_by_department(T.admissions(spark, root), T.departments(spark, root))
+
+
+def appointment_status_summary(spark: SparkSession, root: str) -> DataFrame:
+    return activity.appointment_status_summary(T.appointments(spark, root), T.departments(spark, root))
+
+
+def breach_trend_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return activity.breach_trend_by_month(T.appointments(spark, root), T.departments(spark, root))
+
+
+def dna_rate_by_department(spark: SparkSession, root: str, as_of=EXTRACT_DAY) -> DataFrame:
+    return activity.dna_rate_by_department(T.appointments(spark, root), T.departments(spark, root), as_of)
+
+
+def future_waiting_list(spark: SparkSession, root: str, as_of=EXTRACT_DAY) -> DataFrame:
+    return activity.future_waiting_list(T.appointments(spark, root), T.departments(spark, root), as_of)
+
+
+def long_stay_inpatients(spark: SparkSession, root: str, as_of=EXTRACT_DAY, min_days: int = 21) -> DataFrame:
+    return activity.long_stay_inpatients(T.admissions(spark, root), as_of, min_days)
+
+
+def length_of_stay_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.length_of_stay_quantiles(T.admissions(spark, root), T.departments(spark, root))
+
+
+def waiting_days_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.waiting_days_quantiles(T.appointments(spark, root), T.departments(spark, root))
+
+
+def approx_distinct_patients_by_department(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_distinct_patients_by_department(T.admissions(spark, root),
+                                                              T.departments(spark, root))
+
+
+def approx_top_diagnoses(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_top_diagnoses(T.admissions(spark, root))
+
+
+def table_shapes(spark: SparkSession, root: str) -> DataFrame:
+    return quality.table_shapes(T.source_tables(spark, root))
+
+
+def duplicate_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_row_counts(T.source_tables(spark, root))
+
+
+def null_counts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.null_counts(T.source_tables(spark, root))
+
+
+def primary_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    return quality.primary_key_violations(T.source_tables(spark, root))
+
+
+def not_null_violations(spark: SparkSession, root: str) -> DataFrame:
+    return quality.not_null_violations(T.source_tables(spark, root))
+
+
+def max_length_violations(spark: SparkSession, root: str) -> DataFrame:
+    return quality.max_length_violations(T.source_tables(spark, root))
+
+
+def orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    return quality.orphan_references(T.admissions(spark, root), T.appointments(spark, root),
+                                     T.patients(spark, root), T.departments(spark, root))
+
+
+def dedup_admission_changes(spark: SparkSession, root: str) -> DataFrame:
+    return chg.dedup_admission_changes(T.admission_changes(spark, root))
+
+
+def admission_change_history(spark: SparkSession, root: str) -> DataFrame:
+    return chg.admission_change_history(T.admission_changes(spark, root))
+
+
+def late_change_report(spark: SparkSession, root: str, late_after_seconds: int = 3600) -> DataFrame:
+    return chg.late_change_report(T.admission_changes(spark, root), late_after_seconds)
+
+
+def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
+    admissions = T.admissions(spark, root)
+    after = chg.merge_admission_changes(admissions, T.admission_changes(spark, root))
+    return chg.snapshot_diff(admissions, after)
+
+
+def admission_spells(spark: SparkSession, root: str) -> DataFrame:
+    return intervals.admission_spells(T.admissions(spark, root))
+
+
+def overlapping_stays(spark: SparkSession, root: str) -> DataFrame:
+    return intervals.overlapping_stays(T.admissions(spark, root))
+
+
+def daily_bed_occupancy(spark: SparkSession, root: str, from_date=None, to_date=None) -> DataFrame:
+    return intervals.daily_bed_occupancy(T.admissions(spark, root), T.departments(spark, root),
+                                         from_date, to_date)
