@@ -19,6 +19,11 @@ from wardline.operators import activity, approximate, changes as chg, intervals,
 from wardline.operators import departments as dep
 from wardline.operators import patients as pat
 from wardline.operators import readmissions as readm
+from wardline import schemas
+from wardline.plans import changes as change_jobs
+from wardline.plans import layers, refresh
+from wardline.session import new_work_dir
+from wardline.sources import files
 from wardline.sources import tables as T
 
 # The day the operational snapshot was extracted; the default "as of" day.
@@ -236,3 +241,91 @@ def overlapping_stays(spark: SparkSession, root: str) -> DataFrame:
 def daily_bed_occupancy(spark: SparkSession, root: str, from_date=None, to_date=None) -> DataFrame:
     return intervals.daily_bed_occupancy(T.admissions(spark, root), T.departments(spark, root),
                                          from_date, to_date)
+
+
+def merge_admission_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the change feed to the admissions snapshot and store the merged table."""
+    target = new_work_dir(spark, "merged-admissions")
+    return change_jobs.merge_changes_into_table(spark, T.admissions(spark, root),
+                                                T.admission_changes(spark, root), target)
+
+
+def quarantine_invalid_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Store valid and quarantined admissions and appointments; list the quarantined rows."""
+    out = new_work_dir(spark, "quarantine")
+    facts = {"admissions": T.admissions(spark, root), "appointments": T.appointments(spark, root)}
+    return change_jobs.quarantine_facts(spark, facts, T.patients(spark, root), T.departments(spark, root), out)
+
+
+def extract_source_to_raw(spark: SparkSession, root: str, load_date=EXTRACT_DAY) -> DataFrame:
+    """Land the four source tables as dated CSV snapshots in a new raw folder."""
+    raw = new_work_dir(spark, "raw")
+    return layers.extract_source_to_raw(spark, T.source_tables(spark, root), raw, load_date)
+
+
+def _landed(spark: SparkSession, root: str, load_date) -> str:
+    work = new_work_dir(spark, "refresh")
+    layers.extract_source_to_raw(spark, T.source_tables(spark, root), f"{work}/raw", load_date)
+    return work
+
+
+def raw_extract_validation_report(spark: SparkSession, root: str, load_date=EXTRACT_DAY) -> DataFrame:
+    """Extract the source tables to raw CSV, then profile the extracts into the validation report."""
+    work = _landed(spark, root, load_date)
+    return layers.raw_extract_validation_report(spark, f"{work}/raw", load_date,
+                                                f"{work}/reports/raw_extract_validation_report")
+
+
+def raw_to_bronze(spark: SparkSession, root: str, load_date=EXTRACT_DAY) -> DataFrame:
+    """Extract the source tables to raw CSV, then load that date's snapshots into bronze."""
+    work = _landed(spark, root, load_date)
+    return layers.raw_to_bronze(spark, f"{work}/raw", f"{work}/bronze", load_date)
+
+
+def _bronze(spark: SparkSession, root: str, load_date) -> str:
+    work = _landed(spark, root, load_date)
+    layers.raw_to_bronze(spark, f"{work}/raw", f"{work}/bronze", load_date)
+    return work
+
+
+def bronze_to_silver(spark: SparkSession, root: str, load_date=EXTRACT_DAY, as_of=EXTRACT_DAY) -> DataFrame:
+    """Run extract and bronze, then refine bronze into the silver tables."""
+    work = _bronze(spark, root, load_date)
+    return layers.bronze_to_silver(spark, f"{work}/bronze", f"{work}/silver", as_of)
+
+
+def silver_to_gold(spark: SparkSession, root: str, load_date=EXTRACT_DAY, as_of=EXTRACT_DAY) -> DataFrame:
+    """Run extract, bronze and silver, then build and store the three gold tables."""
+    work = _bronze(spark, root, load_date)
+    layers.bronze_to_silver(spark, f"{work}/bronze", f"{work}/silver", as_of)
+    return layers.silver_to_gold(spark, f"{work}/silver", f"{work}/gold", as_of)
+
+
+def daily_refresh_run(spark: SparkSession, root: str, load_date=EXTRACT_DAY, as_of=EXTRACT_DAY) -> DataFrame:
+    """The whole daily refresh from the source tables into a new storage folder, gold published."""
+    work = new_work_dir(spark, "daily-refresh")
+    return refresh.daily_refresh_run(spark, T.source_tables(spark, root), work, load_date, as_of,
+                                     publish_root=f"{work}/published/gold")
+
+
+def parse_extract_dates(spark: SparkSession, root: str, load_date=EXTRACT_DAY) -> DataFrame:
+    """Extract admissions to raw CSV, read every column back as text, and type it strictly."""
+    raw = new_work_dir(spark, "raw")
+    admissions = T.admissions(spark, root)
+    files.land_raw_snapshot(admissions, raw, "admissions", load_date)
+    columns = [f.name for f in schemas.ADMISSIONS.fields]
+    text = files.csv_text_scan(spark, files.snapshot_path(raw, "admissions", load_date), columns)
+    return files.parse_text_extract(text, schemas.ADMISSIONS)
+
+
+def csv_inferred_scan(spark: SparkSession, root: str, load_date=EXTRACT_DAY) -> DataFrame:
+    """Land the source tables as CSV and report the type inferred for each column on reading back."""
+    work = _landed(spark, root, load_date)
+    rows = []
+    for table in schemas.SOURCE_TABLE_ORDER:
+        inferred = files.csv_scan(spark, files.snapshot_path(f"{work}/raw", table, load_date))
+        for i, field in enumerate(inferred.schema.fields):
+            declared = schemas.SOURCE_TABLES[table][field.name].dataType.simpleString()
+            rows.append((table, i + 1, field.name, field.dataType.simpleString(), declared))
+    return spark.createDataFrame(
+        rows, "table_name string, ordinal int, column_name string, inferred_type string, declared_type string")
