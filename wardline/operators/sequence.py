@@ -15,9 +15,9 @@ e.g. the admission date), and each quantity is assembled from two windows:
   calendar, not by the data volume), carrying counts and neighbouring values
   across bucket boundaries.
 
-The summary is an ordinary aggregate (partial aggregation on the map side)
-computed from the already partitioned rows, and it is joined back on
-(key, bucket), which reuses that partitioning.  The result is exact.
+The summary is read off the windowed rows (one row per bucket), and it is
+joined back on (key, bucket), which reuses the rows' partitioning.  The
+result is exact.
 """
 
 from __future__ import annotations
@@ -30,15 +30,6 @@ from pyspark.sql import functions as F
 _PREFIX = "_sq_"
 
 
-def _order_key(order: Sequence[str]) -> Column:
-    """A struct that sorts like ``order`` ascending with nulls last."""
-    parts = []
-    for c in order:
-        parts.append(F.col(c).isNull().alias(f"n_{c}"))
-        parts.append(F.col(c).alias(f"v_{c}"))
-    return F.struct(*parts)
-
-
 def ordered_sequence(df: DataFrame, key: Sequence[str], bucket: str, order: Sequence[str], *,
                      position: str | None = None,
                      previous: Mapping[str, str] | None = None,
@@ -56,59 +47,62 @@ def ordered_sequence(df: DataFrame, key: Sequence[str], bucket: str, order: Sequ
                 (null for the last row).
     max_before: {output: expression} - the maximum of the expression over all
                 earlier rows (null for the first row; nulls are ignored).
+
+    Plan: one exchange of the rows on (key, bucket); the per-bucket summary
+    is read off the windowed rows (first row of each bucket), so the rows
+    are neither scanned nor shuffled again; only the summary is exchanged
+    on key and then on (key, bucket) for the join back.
     """
     key = list(key)
     previous = dict(previous or {})
     following = dict(following or {})
     max_before = dict(max_before or {})
-    in_bucket = Window.partitionBy(*key, bucket).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    p = _PREFIX
+    ordered = [F.col(c).asc_nulls_last() for c in order]
+    in_bucket = Window.partitionBy(*key, bucket).orderBy(*ordered)
     before = in_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    rows = df.withColumn(_PREFIX + "rank", F.row_number().over(in_bucket))
-    for name, src in previous.items():
-        rows = rows.withColumn(_PREFIX + "p_" + name, F.lag(F.col(src)).over(in_bucket))
-    for name, src in following.items():
-        rows = rows.withColumn(_PREFIX + "f_" + name, F.lead(F.col(src)).over(in_bucket))
+    rows = df
     for name, expr in max_before.items():
-        rows = rows.withColumn(_PREFIX + "mx_" + name, expr)
-        rows = rows.withColumn(_PREFIX + "m_" + name,
-                               F.max(F.col(_PREFIX + "mx_" + name)).over(before))
-
-    okey = _order_key(order)
-    aggs = [F.count(F.lit(1)).alias(_PREFIX + "n")]
+        rows = rows.withColumn(p + "mx_" + name, expr)
+    cols = [F.col(c) for c in rows.columns]
+    cols.append(F.row_number().over(in_bucket).alias(p + "rank"))
+    cols.append(F.count(F.lit(1)).over(whole).alias(p + "n"))
     for name, src in previous.items():
-        last = F.max(F.struct(okey.alias("k"), F.col(src).alias("v")))
-        aggs.append(last.getField("v").alias(_PREFIX + "last_" + name))
+        cols.append(F.lag(F.col(src)).over(in_bucket).alias(p + "p_" + name))
+        cols.append(F.last(F.col(src)).over(whole).alias(p + "last_" + name))
     for name, src in following.items():
-        first = F.min(F.struct(okey.alias("k"), F.col(src).alias("v")))
-        aggs.append(first.getField("v").alias(_PREFIX + "first_" + name))
+        cols.append(F.lead(F.col(src)).over(in_bucket).alias(p + "f_" + name))
+        cols.append(F.first(F.col(src)).over(whole).alias(p + "first_" + name))
     for name in max_before:
-        aggs.append(F.max(F.col(_PREFIX + "mx_" + name)).alias(_PREFIX + "bmx_" + name))
-    summary = rows.groupBy(*key, bucket).agg(*aggs)
+        cols.append(F.max(F.col(p + "mx_" + name)).over(before).alias(p + "m_" + name))
+        cols.append(F.max(F.col(p + "mx_" + name)).over(whole).alias(p + "bmx_" + name))
+    rows = rows.select(*cols)
 
     across = Window.partitionBy(*key).orderBy(F.col(bucket).asc_nulls_last())
     across_before = across.rowsBetween(Window.unboundedPreceding, -1)
-    carried = [*[F.col(k) for k in key], F.col(bucket), F.col(_PREFIX + "n"),
-               F.coalesce(F.sum(_PREFIX + "n").over(across_before), F.lit(0)).alias(_PREFIX + "offset")]
+    summary = rows.where(F.col(p + "rank") == 1)
+    carried = [*[F.col(k) for k in key], F.col(bucket),
+               F.coalesce(F.sum(p + "n").over(across_before), F.lit(0)).alias(p + "offset")]
     for name in previous:
-        carried.append(F.lag(_PREFIX + "last_" + name).over(across).alias(_PREFIX + "cp_" + name))
+        carried.append(F.lag(p + "last_" + name).over(across).alias(p + "cp_" + name))
     for name in following:
-        carried.append(F.lead(_PREFIX + "first_" + name).over(across).alias(_PREFIX + "cf_" + name))
+        carried.append(F.lead(p + "first_" + name).over(across).alias(p + "cf_" + name))
     for name in max_before:
-        carried.append(F.max(_PREFIX + "bmx_" + name).over(across_before).alias(_PREFIX + "cm_" + name))
+        carried.append(F.max(p + "bmx_" + name).over(across_before).alias(p + "cm_" + name))
     summary = summary.select(*carried)
 
     out = rows.join(summary, on=[*key, bucket], how="inner")
-    rank = F.col(_PREFIX + "rank")
+    rank = F.col(p + "rank")
     if position:
-        out = out.withColumn(position, (F.col(_PREFIX + "offset") + rank).cast("int"))
+        out = out.withColumn(position, (F.col(p + "offset") + rank).cast("int"))
     for name in previous:
-        out = out.withColumn(name, F.when(rank == 1, F.col(_PREFIX + "cp_" + name))
-                             .otherwise(F.col(_PREFIX + "p_" + name)))
+        out = out.withColumn(name, F.when(rank == 1, F.col(p + "cp_" + name))
+                             .otherwise(F.col(p + "p_" + name)))
     for name in following:
-        last_in_bucket = rank == F.col(_PREFIX + "n")
-        out = out.withColumn(name, F.when(last_in_bucket, F.col(_PREFIX + "cf_" + name))
-                             .otherwise(F.col(_PREFIX + "f_" + name)))
+        out = out.withColumn(name, F.when(rank == F.col(p + "n"), F.col(p + "cf_" + name))
+                             .otherwise(F.col(p + "f_" + name)))
     for name in max_before:
-        out = out.withColumn(name, F.greatest(F.col(_PREFIX + "m_" + name), F.col(_PREFIX + "cm_" + name)))
-    return out.drop(*[c for c in out.columns if c.startswith(_PREFIX)])
+        out = out.withColumn(name, F.greatest(F.col(p + "m_" + name), F.col(p + "cm_" + name)))
+    return out.drop(*[c for c in out.columns if c.startswith(p)])
