@@ -97,8 +97,13 @@ def _bucket(n: int):
     return F.pmod(F.xxhash64("admission_id"), F.lit(n)).cast("int")
 
 
-def _version_struct(changed_at, change_id):
-    return F.struct(changed_at.alias("at"), change_id.alias("id"))
+def _version_struct(changed_at, change_id, received_rank):
+    return F.struct(changed_at.alias("at"), change_id.alias("id"), received_rank.alias("rx"))
+
+
+def _received_rank(received_at):
+    """Orders copies of one change so the copy received first ranks highest."""
+    return -F.unix_micros(received_at)
 
 
 def initial_state(admissions: DataFrame, buckets: int) -> DataFrame:
@@ -107,6 +112,7 @@ def initial_state(admissions: DataFrame, buckets: int) -> DataFrame:
         *ROW_COLUMNS,
         F.lit(None).cast("timestamp").alias("version_at"),
         F.lit(None).cast("long").alias("version_id"),
+        F.lit(None).cast("long").alias("version_rx"),
         F.lit(False).alias("deleted"),
         _bucket(buckets).alias("bucket"))
 
@@ -115,24 +121,29 @@ def apply_changes(current: DataFrame, batch: DataFrame, buckets: int) -> DataFra
     """New state rows of the buckets the batch touches.
 
     For each admission with changes in the batch, its latest change wins
-    over the stored rows unless a stored row carries a newer version.
+    over the stored rows unless a stored row carries a newer version.  A
+    version is (changed_at, change_id), and between two copies of one
+    change the one received first wins, so the result does not depend on
+    the order in which batches arrive or are replayed.
     """
     winners = chg.latest_changes(batch).select(
         *ROW_COLUMNS, "op",
         F.col("changed_at").alias("version_at"), F.col("change_id").alias("version_id"),
+        _received_rank(F.col("received_at")).alias("version_rx"),
         _bucket(buckets).alias("bucket"))
     touched = current.join(winners.select("bucket").distinct(), "bucket", "left_semi")
     stored_version = touched.groupBy("admission_id").agg(
-        F.max(_version_struct(F.col("version_at"), F.col("version_id"))).alias("_stored"))
+        F.max(_version_struct(F.col("version_at"), F.col("version_id"), F.col("version_rx"))).alias("_stored"))
     challengers = winners.join(stored_version, "admission_id", "left")
     newer = (F.col("_stored").isNull() | F.col("_stored").getField("at").isNull()
-             | (_version_struct(F.col("version_at"), F.col("version_id")) > F.col("_stored")))
+             | (_version_struct(F.col("version_at"), F.col("version_id"), F.col("version_rx"))
+                > F.col("_stored")))
     accepted = challengers.where(newer)
     replaced = touched.join(accepted.select("admission_id"), "admission_id", "left_anti")
     incoming = accepted.select(
         *[F.when(F.col("op") == "DELETE", F.lit(None)).otherwise(F.col(c)).alias(c) if c != "admission_id"
           else F.col(c) for c in ROW_COLUMNS],
-        "version_at", "version_id", (F.col("op") == "DELETE").alias("deleted"), "bucket")
+        "version_at", "version_id", "version_rx", (F.col("op") == "DELETE").alias("deleted"), "bucket")
     return replaced.unionByName(incoming)
 
 
