@@ -329,3 +329,11 @@ def csv_inferred_scan(spark: SparkSession, root: str, load_date=EXTRACT_DAY) ->
             rows.append((table, i + 1, field.name, field.dataType.simpleString(), declared))
     return spark.createDataFrame(
         rows, "table_name string, ordinal int, column_name string, inferred_type string, declared_type string")
+
+
+def readmission_rate_by_diagnosis(spark: SparkSession, root: str) -> DataFrame:
+    return readm.readmission_rate_by_diagnosis(T.admissions(spark, root), T.departments(spark, root))
+
+
+def emergency_admission_share(spark: SparkSession, root: str) -> DataFrame:
+    return activity.emergency_admission_share(T.admissions(spark, root), T.departments(spark, root))

@@ -143,3 +143,17 @@ def long_stay_inpatients(admissions: DataFrame, as_of, min_days: int = 21) -> Da
     keys = ["admission_id", "patient_id", "department_id", "admission_date"]
     return in_bed.select(*keys).distinct().withColumn(
         "days_in_hospital", F.datediff(day, F.col("admission_date")))
+
+
+def emergency_admission_share(admissions: DataFrame, departments: DataFrame,
+                              admission_type: str = "Emergency") -> DataFrame:
+    """Share of admissions per (site, name) whose type is exactly ``admission_type``."""
+    per_id = admissions.groupBy("department_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(F.col("admission_type") == F.lit(admission_type)).alias("_typed"))
+    merged = roll_up_to_site_and_name(per_id, departments,
+                                      F.sum("_rows").alias("total_admissions"),
+                                      F.sum("_typed").alias("emergency_admissions"))
+    share = F.lit(100.0) * F.col("emergency_admissions") / F.col("total_admissions")
+    return merged.select(*SITE_AND_NAME, "total_admissions", "emergency_admissions",
+                         share.cast("double").alias("emergency_share_percent"))

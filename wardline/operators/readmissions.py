@@ -33,9 +33,9 @@ def sequence_admissions(admissions: DataFrame, *, position: str | None = None,
                             position=position, previous=previous)
 
 
-def readmission_flags(admissions: DataFrame, departments: DataFrame,
-                      days: int = C.READMISSION_DAYS) -> DataFrame:
-    """Admissions with a known department, flagged when 0 to ``days`` after the previous discharge.
+def flagged_admissions(admissions: DataFrame, departments: DataFrame,
+                       days: int = C.READMISSION_DAYS) -> DataFrame:
+    """Admissions with a known department, their site and name, the previous discharge, gap and flag.
 
     Unknown departments leave before sequencing; the sequence spans all
     departments, and a readmission belongs to the later stay.
@@ -43,11 +43,18 @@ def readmission_flags(admissions: DataFrame, departments: DataFrame,
     known = attach_department(admissions, departments, "inner")
     seq = sequence_admissions(known)
     gap = F.datediff("admission_date", "previous_discharge_date")
-    return seq.select(
-        "admission_id", "patient_id", *SITE_AND_NAME, "admission_date", "discharge_date",
-        "previous_discharge_date", gap.alias("days_since_previous_discharge"),
-        C.is_readmission(gap, days).alias("is_30_day_readmission"),
-        "department_id")
+    return (seq.withColumn("days_since_previous_discharge", gap)
+            .withColumn("is_30_day_readmission", C.is_readmission(gap, days)))
+
+
+READMISSION_FLAG_COLUMNS = ["admission_id", "patient_id", *SITE_AND_NAME, "admission_date", "discharge_date",
+                            "previous_discharge_date", "days_since_previous_discharge", "is_30_day_readmission"]
+
+
+def readmission_flags(admissions: DataFrame, departments: DataFrame,
+                      days: int = C.READMISSION_DAYS) -> DataFrame:
+    """Flagged admissions with the department id kept for later roll-ups."""
+    return flagged_admissions(admissions, departments, days).select(*READMISSION_FLAG_COLUMNS, "department_id")
 
 
 def readmission_flags_report(admissions: DataFrame, departments: DataFrame,
@@ -103,3 +110,16 @@ def patient_admission_history(admissions: DataFrame, patients: DataFrame,
         "discharge_date", "admission_sequence", "previous_discharge_date",
         F.datediff("admission_date", "previous_discharge_date").alias("days_since_previous_discharge"))
         .orderBy("patient_id", "admission_sequence"))
+
+
+def readmission_rate_by_diagnosis(admissions: DataFrame, departments: DataFrame,
+                                  days: int = C.READMISSION_DAYS) -> DataFrame:
+    """30-day readmissions per exact diagnosis code of the later stay, highest rate first."""
+    flags = flagged_admissions(admissions, departments, days)
+    per_code = flags.groupBy("diagnosis_code").agg(
+        F.count(F.lit(1)).alias("total_admissions"),
+        F.sum("is_30_day_readmission").cast("long").alias("readmissions_30_day"))
+    rate = F.lit(100.0) * F.col("readmissions_30_day") / F.col("total_admissions")
+    return (per_code.select("diagnosis_code", "total_admissions", "readmissions_30_day",
+                            rate.cast("double").alias("readmission_rate_percent"))
+            .orderBy(F.desc("readmission_rate_percent"), "diagnosis_code"))

@@ -148,10 +148,18 @@ def apply_changes(current: DataFrame, batch: DataFrame, buckets: int) -> DataFra
 
 
 def census_partials(state_rows: DataFrame) -> DataFrame:
-    """Open admissions per (bucket, department) among live state rows."""
+    """Open admissions per (bucket, department) among live state rows.
+
+    Every bucket present in ``state_rows`` gets at least one row (a null
+    department with 0), so rewriting a bucket whose last open stay closed
+    replaces its old partials.
+    """
     open_rows = state_rows.where(~F.col("deleted") & F.col("discharge_date").isNull())
-    return open_rows.groupBy("bucket", "department_id").agg(
+    partials = open_rows.groupBy("bucket", "department_id").agg(
         F.count_distinct("admission_id").alias("open_admissions"))
+    placeholders = state_rows.select("bucket").distinct().select(
+        "bucket", F.lit(None).cast("long").alias("department_id"), F.lit(0).cast("long").alias("open_admissions"))
+    return partials.unionByName(placeholders)
 
 
 def _overwrite_buckets(df: DataFrame, path: str) -> None:
