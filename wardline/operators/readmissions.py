@@ -14,7 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions import clinical as C
-from wardline.operators.departments import SITE_AND_NAME, attach_department, roll_up_to_site_and_name
+from wardline.operators.departments import (
+    SITE_AND_NAME,
+    attach_department,
+    known_departments_only,
+    roll_up_to_site_and_name,
+)
 from wardline.operators.sequence import ordered_sequence
 
 # Order of a patient's admissions after the admission date.
@@ -40,8 +45,8 @@ def flagged_admissions(admissions: DataFrame, departments: DataFrame,
     Unknown departments leave before sequencing; the sequence spans all
     departments, and a readmission belongs to the later stay.
     """
-    known = attach_department(admissions, departments, "inner")
-    seq = sequence_admissions(known)
+    known = known_departments_only(admissions, departments)
+    seq = attach_department(sequence_admissions(known), departments, "inner")
     gap = F.datediff("admission_date", "previous_discharge_date")
     return (seq.withColumn("days_since_previous_discharge", gap)
             .withColumn("is_30_day_readmission", C.is_readmission(gap, days)))
@@ -102,8 +107,8 @@ def patient_admission_history(admissions: DataFrame, patients: DataFrame,
     discharge and the gap since it (negative for overlapping stays).
     Patient records are not deduplicated here: facts keep their own ids.
     """
-    known = attach_department(admissions, departments, "inner")
-    seq = sequence_admissions(known, position="admission_sequence")
+    known = known_departments_only(admissions, departments)
+    seq = attach_department(sequence_admissions(known, position="admission_sequence"), departments, "inner")
     with_patient = seq.join(patients.select("patient_id", "nhs_number"), "patient_id", "inner")
     return (with_patient.select(
         "patient_id", "nhs_number", "admission_id", *SITE_AND_NAME, "admission_date",

@@ -16,6 +16,7 @@ parameters gives the same tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -40,6 +41,19 @@ def write_counted(df: DataFrame, write) -> int:
     return int(obs.get["rows"])
 
 
+def write_tables_concurrently(writes: dict) -> list[tuple[str, int]]:
+    """Run one counted write per table as concurrent Spark jobs; returns (table, rows) in input order.
+
+    The tables of a layer are independent, so submitting their jobs together
+    lets small tables run beside large ones instead of after them.
+    """
+    if not writes:
+        return []
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        futures = {name: pool.submit(job) for name, job in writes.items()}
+        return [(name, futures[name].result()) for name in writes]
+
+
 def counts_frame(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
     """A small result table of (table_name, row_count) rows, one per table written."""
     return spark.createDataFrame(counts, COUNT_SCHEMA)
@@ -48,11 +62,12 @@ def counts_frame(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFram
 def extract_source_to_raw(spark: SparkSession, sources: dict[str, DataFrame], raw_root: str,
                           load_date) -> DataFrame:
     """Land each source table, whole and unfiltered, as a CSV snapshot under ``load_date``."""
-    counts = []
+    writes = {}
     for table in schemas.SOURCE_TABLE_ORDER:
         df = sources[table].select(*[f.name for f in schemas.SOURCE_TABLES[table].fields])
-        rows = write_counted(df, lambda d, t=table: files.land_raw_snapshot(d, raw_root, t, load_date))
-        counts.append((table, rows))
+        writes[table] = (lambda d=df, t=table: write_counted(
+            d, lambda out: files.land_raw_snapshot(out, raw_root, t, load_date)))
+    counts = write_tables_concurrently(writes)
     result = counts_frame(spark, counts)
     return result.select("table_name", F.lit(files.day_text(load_date)).cast("date").alias("load_date"),
                          "row_count")
@@ -117,11 +132,11 @@ def raw_to_bronze(spark: SparkSession, raw_root: str, bronze_root: str, load_dat
     that does not fit its type fails the job.  Rows are counted as they are
     written.
     """
-    counts = []
+    writes = {}
     for table in schemas.SOURCE_TABLE_ORDER:
         df = files.read_raw_snapshot(spark, raw_root, table, load_date, schemas.SOURCE_TABLES[table])
-        rows = write_counted(df, lambda d, t=table: files.parquet_sink(d, bronze_root, t))
-        counts.append((table, rows))
+        writes[table] = (lambda d=df, t=table: write_counted(d, lambda out: files.parquet_sink(out, bronze_root, t)))
+    counts = write_tables_concurrently(writes)
     return counts_frame(spark, counts)
 
 
@@ -138,9 +153,9 @@ def silver_tables(layer: dict[str, DataFrame], as_of) -> dict[str, DataFrame]:
 def bronze_to_silver(spark: SparkSession, bronze_root: str, silver_root: str, as_of) -> DataFrame:
     """Refine the bronze tables into silver tables, replacing the previous silver tables."""
     bronze = {t: files.parquet_scan(spark, bronze_root, t) for t in SILVER_TABLES}
-    counts = []
-    for table, df in silver_tables(bronze, as_of).items():
-        counts.append((table, write_counted(df, lambda d, t=table: files.parquet_sink(d, silver_root, t))))
+    counts = write_tables_concurrently({
+        table: (lambda d=df, t=table: write_counted(d, lambda out: files.parquet_sink(out, silver_root, t)))
+        for table, df in silver_tables(bronze, as_of).items()})
     return counts_frame(spark, counts)
 
 
@@ -161,9 +176,9 @@ def gold_tables(silver: dict[str, DataFrame], as_of) -> dict[str, DataFrame]:
 def silver_to_gold(spark: SparkSession, silver_root: str, gold_root: str, as_of) -> DataFrame:
     """Build and store the three gold tables, replacing the previous ones."""
     silver = {t: files.parquet_scan(spark, silver_root, t) for t in SILVER_TABLES}
-    counts = []
-    for table, df in gold_tables(silver, as_of).items():
-        counts.append((table, write_counted(df, lambda d, t=table: files.parquet_sink(d, gold_root, t))))
+    counts = write_tables_concurrently({
+        table: (lambda d=df, t=table: write_counted(d, lambda out: files.parquet_sink(out, gold_root, t)))
+        for table, df in gold_tables(silver, as_of).items()})
     return counts_frame(spark, counts)
 
 
@@ -191,8 +206,8 @@ def publish_layer(spark: SparkSession, layer_root: str, target_root: str,
     Tables at the target that the layer lacks are left alone.  Rows are
     counted as they are copied.
     """
-    counts = []
+    writes = {}
     for table in tables or layer_tables(spark, layer_root):
         df = files.parquet_scan(spark, layer_root, table)
-        counts.append((table, write_counted(df, lambda d, t=table: files.parquet_sink(d, target_root, t))))
-    return counts_frame(spark, counts)
+        writes[table] = (lambda d=df, t=table: write_counted(d, lambda out: files.parquet_sink(out, target_root, t)))
+    return counts_frame(spark, write_tables_concurrently(writes))
