@@ -11,6 +11,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,16 +39,20 @@ def quarantine_facts(spark: SparkSession, facts: dict[str, DataFrame], patients:
 
     Writes ``valid_<table>`` (the table's columns) and ``quarantined_<table>``
     (the columns plus ``reasons``) under ``out_root``.  Valid plus
-    quarantined rows are the distinct input rows.
+    quarantined rows are the distinct input rows.  The flagged rows are
+    checkpointed once so both writes read them instead of recomputing the
+    joins; the tables are processed as concurrent jobs.
     """
-    summaries = []
-    for table, df in facts.items():
-        flagged = quality.flag_invalid_facts(df, table, patients, departments)
-        checkpoint_root(spark)
-        flagged = flagged.checkpoint()
+    checkpoint_root(spark)
+
+    def store(table: str, df: DataFrame) -> DataFrame:
+        flagged = quality.flag_invalid_facts(df, table, patients, departments).checkpoint()
         flagged.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(
             f"{out_root}/valid_{table}")
         flagged.where(F.size("reasons") > 0).write.mode("overwrite").parquet(f"{out_root}/quarantined_{table}")
-        stored = spark.read.parquet(f"{out_root}/quarantined_{table}")
-        summaries.append(quality.quarantine_summary(stored, table))
+        return quality.quarantine_summary(spark.read.parquet(f"{out_root}/quarantined_{table}"), table)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(facts))) as pool:
+        futures = [pool.submit(store, table, df) for table, df in facts.items()]
+        summaries = [f.result() for f in futures]
     return reduce(lambda a, b: a.unionByName(b), summaries)
