@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardline import schemas
 from wardline.operators import quality
 from wardline.plans.layers import counts_frame, write_counted
+from wardline.sources import jdbc
 
 FACT_TABLES = ["admissions", "appointments"]
 DIMENSION_TABLES = ["departments", "patients"]
@@ -93,8 +94,7 @@ def full_refresh_jdbc(spark: SparkSession, tables: dict[str, DataFrame], url: st
     props = dict(properties or {})
     check_constraints(tables, enforce)
     for table in FACT_TABLES + DIMENSION_TABLES:
-        empty = spark.createDataFrame([], schemas.SOURCE_TABLES[table])
-        empty.write.option("truncate", "true").mode("overwrite").jdbc(url, table, properties=props)
+        jdbc.jdbc_truncate(spark, url, table, schemas.SOURCE_TABLES[table], props)
     counts = []
     for table in DIMENSION_TABLES + FACT_TABLES:
         columns = [f.name for f in schemas.SOURCE_TABLES[table].fields]
@@ -110,23 +110,5 @@ def append_rows(batch: DataFrame, target_path: str, columns: list[str]) -> None:
     batch.select(*columns).write.mode("append").parquet(target_path)
 
 
-def jdbc_table_scan(spark: SparkSession, url: str, table: str, key: str | None = None,
-                    lower: int | None = None, upper: int | None = None, partitions: int = 8,
-                    properties: dict[str, str] | None = None) -> DataFrame:
-    """Read a whole JDBC table; with a numeric key, executors read ``partitions`` key ranges in parallel."""
-    props = dict(properties or {})
-    if key is not None and lower is not None and upper is not None:
-        return spark.read.jdbc(url, table, column=key, lowerBound=lower, upperBound=upper,
-                               numPartitions=partitions, properties=props)
-    return spark.read.jdbc(url, table, properties=props)
-
-
-def jdbc_bulk_insert(df: DataFrame, url: str, table: str, columns: list[str], batch_size: int = 10_000,
-                     max_connections: int = 8, properties: dict[str, str] | None = None) -> None:
-    """Append the listed columns to a JDBC table in batches, one connection per partition."""
-    (df.select(*columns).coalesce(max_connections).write.option("batchsize", batch_size)
-     .mode("append").jdbc(url, table, properties=dict(properties or {})))
-
-
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
