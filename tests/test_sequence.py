@@ -54,3 +54,29 @@ def test_rows_are_partitioned_by_key_and_bucket(spark):
         ordered_sequence(df, ["k"], "s", ["id"], position="pos").explain()
     plan = out.getvalue()
     assert "hashpartitioning(k#" in plan and "Python" not in plan and "CartesianProduct" not in plan
+
+
+def test_copies_keep_their_own_positions(spark):
+    from wardline.operators import sequence as S
+    rows = made_up_rows(600)
+    # Made-up repeats: one row copied many times, beyond one expansion chunk.
+    rows = rows + [rows[0]] * 25 + [rows[5]] * 3
+    df = spark.createDataFrame(rows, "k long, id long, s date, e date")
+    old_chunk = S._COPY_CHUNK
+    S._COPY_CHUNK = 7
+    try:
+        got = S.ordered_sequence_with_copies(
+            df, ["k"], "s", ["id", "e"], position="pos", previous={"prev_e": "e"},
+            following={"next_s": "s"},
+            max_before={"max_e": F.coalesce(F.col("e"), F.lit("9999-12-31").cast("date"))})
+        got_rows = sorted(got.select("k", "id", "s", "e", "pos", "prev_e", "next_s", "max_e").collect(),
+                          key=lambda r: (r.k, r.pos))
+    finally:
+        S._COPY_CHUNK = old_chunk
+    w = Window.partitionBy("k").orderBy("s", "id", F.col("e").asc_nulls_last())
+    expected = df.select(
+        "k", "id", "s", "e", F.row_number().over(w).alias("pos"), F.lag("e").over(w).alias("prev_e"),
+        F.lead("s").over(w).alias("next_s"),
+        F.max(F.coalesce(F.col("e"), F.lit("9999-12-31").cast("date")))
+        .over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("max_e"))
+    assert got_rows == sorted(expected.collect(), key=lambda r: (r.k, r.pos))

@@ -39,18 +39,18 @@ def patient_age_bands(patients: DataFrame, as_of, bands=C.AGE_BANDS) -> DataFram
 def patient_demographics(patients: DataFrame, as_of, bands=C.AGE_BANDS) -> DataFrame:
     """Deduplicated patients per gender and age band, every band shown for every gender.
 
-    The genders are those of the kept records, taken before unbanded records
-    drop out, so a gender whose records all lack a band still shows four
-    zero rows.  The grid is built by exploding the band labels per gender,
-    not by a cross join.
+    One aggregate per (gender, band), unbanded records included, feeds both
+    the list of genders and the counts, so a gender whose records all lack
+    a band still shows four zero rows.  The grid is built by exploding the
+    band labels per gender, not by a cross join.
     """
     aged = silver_patients(patients, as_of).select(
         "gender", "patient_id", C.age_band("age", bands).alias("age_band"))
+    counts = aged.groupBy("gender", "age_band").agg(F.count("patient_id").alias("patient_count"))
     labels = F.array(*[F.lit(label) for _, _, label in bands])
-    grid = aged.select("gender").distinct().select("gender", F.explode(labels).alias("age_band"))
-    counts = (aged.where(F.col("age_band").isNotNull())
-              .groupBy("gender", "age_band").agg(F.count("patient_id").alias("patient_count")))
-    return (grid.join(counts, ["gender", "age_band"], "left")
+    grid = counts.select("gender").distinct().select("gender", F.explode(labels).alias("age_band"))
+    banded = counts.where(F.col("age_band").isNotNull())
+    return (grid.join(banded, ["gender", "age_band"], "left")
             .select("gender", "age_band",
                     F.coalesce(F.col("patient_count"), F.lit(0).cast("long")).alias("patient_count")))
 

@@ -20,7 +20,7 @@ from wardline.operators.departments import (
     known_departments_only,
     roll_up_to_site_and_name,
 )
-from wardline.operators.sequence import ordered_sequence
+from wardline.operators.sequence import ordered_sequence_with_copies
 
 # Order of a patient's admissions after the admission date.
 ADMISSION_ORDER = ["admission_id", "discharge_date", "department_id", "admission_type", "diagnosis_code"]
@@ -31,11 +31,12 @@ def sequence_admissions(admissions: DataFrame, *, position: str | None = None,
     """Number each patient's admissions and attach the previous row's discharge date.
 
     The previous discharge is that of the row just before, null for a first
-    stay or after an open stay (no earlier discharge is looked for).
+    stay or after an open stay (no earlier discharge is looked for).  Exact
+    repeated rows each take their own position.
     """
     previous = {previous_discharge: "discharge_date"} if previous_discharge else None
-    return ordered_sequence(admissions, ["patient_id"], "admission_date", ADMISSION_ORDER,
-                            position=position, previous=previous)
+    return ordered_sequence_with_copies(admissions, ["patient_id"], "admission_date", ADMISSION_ORDER,
+                                        position=position, previous=previous)
 
 
 def flagged_admissions(admissions: DataFrame, departments: DataFrame,

@@ -34,7 +34,8 @@ def ordered_sequence(df: DataFrame, key: Sequence[str], bucket: str, order: Sequ
                      position: str | None = None,
                      previous: Mapping[str, str] | None = None,
                      following: Mapping[str, str] | None = None,
-                     max_before: Mapping[str, Column] | None = None) -> DataFrame:
+                     max_before: Mapping[str, Column] | None = None,
+                     weight: str | None = None) -> DataFrame:
     """Add sequence columns to ``df`` for rows ordered within each ``key``.
 
     Rows of a key are ordered by ``bucket`` and then ``order``, each ascending
@@ -47,6 +48,8 @@ def ordered_sequence(df: DataFrame, key: Sequence[str], bucket: str, order: Sequ
                 (null for the last row).
     max_before: {output: expression} - the maximum of the expression over all
                 earlier rows (null for the first row; nulls are ignored).
+    weight:     optional column giving how many sequence positions a row
+                stands for; ``position`` is then the row's first position.
 
     Plan: one exchange of the rows on (key, bucket); the per-bucket summary
     is read off the windowed rows (first row of each bucket), so the rows
@@ -67,8 +70,11 @@ def ordered_sequence(df: DataFrame, key: Sequence[str], bucket: str, order: Sequ
     for name, expr in max_before.items():
         rows = rows.withColumn(p + "mx_" + name, expr)
     cols = [F.col(c) for c in rows.columns]
+    w = F.col(weight) if weight else F.lit(1).cast("long")
     cols.append(F.row_number().over(in_bucket).alias(p + "rank"))
-    cols.append(F.count(F.lit(1)).over(whole).alias(p + "n"))
+    cols.append(F.count(F.lit(1)).over(whole).alias(p + "rows"))
+    cols.append(F.sum(w).over(whole).alias(p + "n"))
+    cols.append(F.coalesce(F.sum(w).over(before), F.lit(0)).alias(p + "cw"))
     for name, src in previous.items():
         cols.append(F.lag(F.col(src)).over(in_bucket).alias(p + "p_" + name))
         cols.append(F.last(F.col(src)).over(whole).alias(p + "last_" + name))
@@ -96,13 +102,72 @@ def ordered_sequence(df: DataFrame, key: Sequence[str], bucket: str, order: Sequ
     out = rows.join(summary, on=[*key, bucket], how="inner")
     rank = F.col(p + "rank")
     if position:
-        out = out.withColumn(position, (F.col(p + "offset") + rank).cast("int"))
+        out = out.withColumn(position, (F.col(p + "offset") + F.col(p + "cw") + F.lit(1)).cast("int"))
     for name in previous:
         out = out.withColumn(name, F.when(rank == 1, F.col(p + "cp_" + name))
                              .otherwise(F.col(p + "p_" + name)))
     for name in following:
-        out = out.withColumn(name, F.when(rank == F.col(p + "n"), F.col(p + "cf_" + name))
+        out = out.withColumn(name, F.when(rank == F.col(p + "rows"), F.col(p + "cf_" + name))
                              .otherwise(F.col(p + "f_" + name)))
     for name in max_before:
         out = out.withColumn(name, F.greatest(F.col(p + "m_" + name), F.col(p + "cm_" + name)))
     return out.drop(*[c for c in out.columns if c.startswith(p)])
+
+
+# Copies of one row are expanded in chunks of at most this many.
+_COPY_CHUNK = 10_000
+
+
+def ordered_sequence_with_copies(df: DataFrame, key: Sequence[str], bucket: str, order: Sequence[str], *,
+                                 position: str | None = None,
+                                 previous: Mapping[str, str] | None = None,
+                                 following: Mapping[str, str] | None = None,
+                                 max_before: Mapping[str, Column] | None = None) -> DataFrame:
+    """:func:`ordered_sequence` for tables with exact repeated rows, each repeat kept.
+
+    Identical rows are first collapsed into one row with a copy count (an
+    aggregate combined on the map side), so a row repeated a huge number of
+    times never lands in one task.  The sequence runs over the distinct
+    rows, and the copies are expanded again at the end, in chunks spread
+    over tasks.  Copies of a row sit next to each other in the order, so a
+    copy's previous (following) row is its twin, except for the first
+    (last) copy.
+    """
+    previous = dict(previous or {})
+    following = dict(following or {})
+    max_before = dict(max_before or {})
+    p = "_cp_"
+    columns = df.columns
+    counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias(p + "copies"))
+    own = {name: expr for name, expr in max_before.items()}
+    for name, expr in own.items():
+        counted = counted.withColumn(p + "own_" + name, expr)
+    seq = ordered_sequence(counted, key, bucket, order,
+                           position=p + "pos0" if position else None,
+                           previous={p + "prev_" + n: c for n, c in previous.items()},
+                           following={p + "next_" + n: c for n, c in following.items()},
+                           max_before={p + "mb_" + n: F.col(p + "own_" + n) for n in own},
+                           weight=p + "copies")
+    copies = F.col(p + "copies")
+    # Rows repeated up to a chunk are expanded where they are; rows repeated
+    # more are first cut into chunks, which are spread over tasks.
+    light = seq.where(copies <= _COPY_CHUNK).select(
+        "*", F.explode(F.sequence(F.lit(1).cast("long"), copies)).alias(p + "copy"))
+    chunks = F.sequence(F.lit(0).cast("long"), ((copies - 1) / F.lit(_COPY_CHUNK)).cast("long"))
+    heavy = (seq.where(copies > _COPY_CHUNK).select("*", F.explode(chunks).alias(p + "chunk"))
+             .repartition(p + "chunk", *key))
+    first = F.col(p + "chunk") * F.lit(_COPY_CHUNK) + F.lit(1)
+    last = F.least(copies, (F.col(p + "chunk") + F.lit(1)) * F.lit(_COPY_CHUNK))
+    heavy = heavy.select("*", F.explode(F.sequence(first, last)).alias(p + "copy")).drop(p + "chunk")
+    out = light.unionByName(heavy)
+    copy = F.col(p + "copy")
+    if position:
+        out = out.withColumn(position, (F.col(p + "pos0") + copy - F.lit(1)).cast("int"))
+    for name, src in previous.items():
+        out = out.withColumn(name, F.when(copy == 1, F.col(p + "prev_" + name)).otherwise(F.col(src)))
+    for name, src in following.items():
+        out = out.withColumn(name, F.when(copy == copies, F.col(p + "next_" + name)).otherwise(F.col(src)))
+    for name in own:
+        out = out.withColumn(name, F.when(copy == 1, F.col(p + "mb_" + name))
+                             .otherwise(F.greatest(F.col(p + "mb_" + name), F.col(p + "own_" + name))))
+    return out.drop(*[c for c in out.columns if c.startswith(p)])
