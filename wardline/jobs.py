@@ -31,214 +31,265 @@ EXTRACT_DAY = dt.date(2025, 3, 31)
 
 
 def admission_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Gold table: admissions per site and department name with mean stay and open stays."""
     return kpis.admission_kpis(T.admissions(spark, root), T.departments(spark, root))
 
 
 def admission_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Admission metrics per site and department name, sorted by site then name."""
     return kpis.admission_metrics(T.admissions(spark, root), T.departments(spark, root))
 
 
 def waiting_list_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Gold table: appointments per site and department name with 18-week breaches and mean wait."""
     return kpis.waiting_list_kpis(T.appointments(spark, root), T.departments(spark, root))
 
 
 def waiting_list_pressure(spark: SparkSession, root: str) -> DataFrame:
+    """Waiting-list pressure per site and department name, most breaches first."""
     return kpis.waiting_list_pressure(T.appointments(spark, root), T.departments(spark, root))
 
 
 def top_waiting_list_pressure(spark: SparkSession, root: str) -> DataFrame:
+    """The ten site and department pairs with most 18-week breaches, ranked."""
     return kpis.top_waiting_list_pressure(T.appointments(spark, root), T.departments(spark, root))
 
 
 def department_pressure(spark: SparkSession, root: str) -> DataFrame:
+    """Pressure score per department row, highest first."""
     return kpis.department_pressure(T.departments(spark, root), T.admissions(spark, root),
                                     T.appointments(spark, root))
 
 
 def top_pressure_departments(spark: SparkSession, root: str) -> DataFrame:
+    """The ten departments under most pressure, ranked."""
     return kpis.top_pressure_departments(T.departments(spark, root), T.admissions(spark, root),
                                          T.appointments(spark, root))
 
 
 def admissions_by_department_id(spark: SparkSession, root: str) -> DataFrame:
+    """Admissions and open stays per department id, unknown ids included."""
     return kpis.admissions_by_department_id(T.admissions(spark, root))
 
 
 def waiting_by_department_id(spark: SparkSession, root: str) -> DataFrame:
+    """Appointments, breaches and mean wait per department id, unknown ids included."""
     return kpis.waiting_by_department_id(T.appointments(spark, root))
 
 
 def admissions_enriched(spark: SparkSession, root: str) -> DataFrame:
+    """Every admission with its department's site, name and specialty."""
     return dep.admissions_enriched(T.admissions(spark, root), T.departments(spark, root))
 
 
 def appointments_enriched(spark: SparkSession, root: str) -> DataFrame:
+    """Every appointment with its department's site, name and specialty."""
     return dep.appointments_enriched(T.appointments(spark, root), T.departments(spark, root))
 
 
 def department_key_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Site and name pairs shared by several department ids."""
     return dep.department_key_collisions(T.departments(spark, root))
 
 
 def dedup_patients(spark: SparkSession, root: str) -> DataFrame:
+    """One patient record per national number, the lowest patient id."""
     return pat.dedup_patients(T.patients(spark, root))
 
 
 def silver_patients(spark: SparkSession, root: str, as_of=EXTRACT_DAY) -> DataFrame:
+    """Deduplicated patients with their age as of ``as_of``."""
     return pat.silver_patients(T.patients(spark, root), as_of)
 
 
 def patient_age_bands(spark: SparkSession, root: str, as_of=EXTRACT_DAY) -> DataFrame:
+    """Age and age band of every deduplicated patient as of ``as_of``."""
     return pat.patient_age_bands(T.patients(spark, root), as_of)
 
 
 def patient_demographics(spark: SparkSession, root: str, as_of=EXTRACT_DAY) -> DataFrame:
+    """Gold table: deduplicated patients per gender and age band."""
     return pat.patient_demographics(T.patients(spark, root), as_of)
 
 
 def duplicate_nhs_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """National numbers held by several patient records."""
     return pat.duplicate_nhs_numbers(T.patients(spark, root))
 
 
 def patient_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per patient record: admissions, open stays, last admission, appointments, long waits."""
     return pat.patient_activity_summary(T.patients(spark, root), T.admissions(spark, root),
                                         T.appointments(spark, root))
 
 
 def top_patients_by_admissions(spark: SparkSession, root: str) -> DataFrame:
+    """The hundred patient ids with most distinct admissions, ranked."""
     return pat.top_patients_by_admissions(T.admissions(spark, root))
 
 
 def readmission_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Admissions with a known department flagged as 30-day readmissions."""
     return readm.readmission_flags_report(T.admissions(spark, root), T.departments(spark, root))
 
 
 def readmission_rate(spark: SparkSession, root: str) -> DataFrame:
+    """30-day readmission rate per site and department name, highest first."""
     return readm.readmission_rate(T.admissions(spark, root), T.departments(spark, root))
 
 
 def readmission_trend_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """30-day readmissions per month of the later admission."""
     return readm.readmission_trend_by_month(T.admissions(spark, root), T.departments(spark, root))
 
 
 def patient_admission_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every admission of a known patient, numbered, with the previous discharge and gap."""
     return readm.patient_admission_history(T.admissions(spark, root), T.patients(spark, root),
                                            T.departments(spark, root))
 
 
 def silver_admissions(spark: SparkSession, root: str) -> DataFrame:
+    """Every admission row with its length of stay."""
     return activity.silver_admissions(T.admissions(spark, root))
 
 
 def silver_appointments(spark: SparkSession, root: str) -> DataFrame:
+    """Every appointment row with its 18-week breach flag."""
     return activity.silver_appointments(T.appointments(spark, root))
 
 
 def admission_stay_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Admissions with a known department, their stay length and open flag."""
     return activity.admission_stay_flags(T.admissions(spark, root), T.departments(spark, root))
 
 
 def appointment_wait_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Appointments with a known department and a 0/1 breach flag."""
     return activity.appointment_wait_flags(T.appointments(spark, root), T.departments(spark, root))
 
 
 def monthly_admissions_by_department(spark: SparkSession, root: str) -> DataFrame:
+    """Admissions, discharges and mean stay per site, name and month."""
     return activity.monthly_admissions_by_department(T.admissions(spark, root), T.departments(spark, root))
 
 
 def appointment_status_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Appointments and mean wait per site, name and exact status."""
     return activity.appointment_status_summary(T.appointments(spark, root), T.departments(spark, root))
 
 
 def breach_trend_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """18-week breaches per site, name and month."""
     return activity.breach_trend_by_month(T.appointments(spark, root), T.departments(spark, root))
 
 
 def dna_rate_by_department(spark: SparkSession, root: str, as_of=EXTRACT_DAY) -> DataFrame:
+    """Share of appointments up to ``as_of`` not attended, per site and name."""
     return activity.dna_rate_by_department(T.appointments(spark, root), T.departments(spark, root), as_of)
 
 
 def future_waiting_list(spark: SparkSession, root: str, as_of=EXTRACT_DAY) -> DataFrame:
+    """Appointments scheduled after ``as_of`` per site and name."""
     return activity.future_waiting_list(T.appointments(spark, root), T.departments(spark, root), as_of)
 
 
 def long_stay_inpatients(spark: SparkSession, root: str, as_of=EXTRACT_DAY, min_days: int = 21) -> DataFrame:
+    """Stays open on ``as_of`` that began at least ``min_days`` earlier."""
     return activity.long_stay_inpatients(T.admissions(spark, root), as_of, min_days)
 
 
 def length_of_stay_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile stay per site and name."""
     return approximate.length_of_stay_quantiles(T.admissions(spark, root), T.departments(spark, root))
 
 
 def waiting_days_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile wait per site and name."""
     return approximate.waiting_days_quantiles(T.appointments(spark, root), T.departments(spark, root))
 
 
 def approx_distinct_patients_by_department(spark: SparkSession, root: str) -> DataFrame:
+    """Admissions and estimated distinct patients per site and name."""
     return approximate.approx_distinct_patients_by_department(T.admissions(spark, root),
                                                               T.departments(spark, root))
 
 
 def approx_top_diagnoses(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty most frequent diagnosis codes, ranked."""
     return approximate.approx_top_diagnoses(T.admissions(spark, root))
 
 
 def table_shapes(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, columns and null cells of each source table."""
     return quality.table_shapes(T.source_tables(spark, root))
 
 
 def duplicate_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, distinct rows and repeats of each source table."""
     return quality.duplicate_row_counts(T.source_tables(spark, root))
 
 
 def null_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Null count of every column of every source table."""
     return quality.null_counts(T.source_tables(spark, root))
 
 
 def primary_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Key values that are null or held by several rows."""
     return quality.primary_key_violations(T.source_tables(spark, root))
 
 
 def not_null_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Rows with a null in a required column."""
     return quality.not_null_violations(T.source_tables(spark, root))
 
 
 def max_length_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Text values longer than their declared length."""
     return quality.max_length_violations(T.source_tables(spark, root))
 
 
 def orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows and ids whose department or patient id matches nothing."""
     return quality.orphan_references(T.admissions(spark, root), T.appointments(spark, root),
                                      T.patients(spark, root), T.departments(spark, root))
 
 
 def dedup_admission_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The change feed with each change once (first received copy)."""
     return chg.dedup_admission_changes(T.admission_changes(spark, root))
 
 
 def admission_change_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every change as a version of its admission with its valid span."""
     return chg.admission_change_history(T.admission_changes(spark, root))
 
 
 def late_change_report(spark: SparkSession, root: str, late_after_seconds: int = 3600) -> DataFrame:
+    """Per day of change: changes, late ones, re-delivered ones, longest delay."""
     return chg.late_change_report(T.admission_changes(spark, root), late_after_seconds)
 
 
 def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Admission ids inserted, deleted or updated by applying the change feed."""
     admissions = T.admissions(spark, root)
     after = chg.merge_admission_changes(admissions, T.admission_changes(spark, root))
     return chg.snapshot_diff(admissions, after)
 
 
 def admission_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Each patient's overlapping or back-to-back admissions merged into spells."""
     return intervals.admission_spells(T.admissions(spark, root))
 
 
 def overlapping_stays(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of one patient's admissions that share a day."""
     return intervals.overlapping_stays(T.admissions(spark, root))
 
 
 def daily_bed_occupancy(spark: SparkSession, root: str, from_date=None, to_date=None) -> DataFrame:
+    """Midnight census per department and day (default: the admission-date span)."""
     return intervals.daily_bed_occupancy(T.admissions(spark, root), T.departments(spark, root),
                                          from_date, to_date)
 
@@ -332,8 +383,10 @@ def csv_inferred_scan(spark: SparkSession, root: str, load_date=EXTRACT_DAY) ->
 
 
 def readmission_rate_by_diagnosis(spark: SparkSession, root: str) -> DataFrame:
+    """30-day readmissions per diagnosis code of the later stay."""
     return readm.readmission_rate_by_diagnosis(T.admissions(spark, root), T.departments(spark, root))
 
 
 def emergency_admission_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of admissions of type Emergency per site and name."""
     return activity.emergency_admission_share(T.admissions(spark, root), T.departments(spark, root))
