@@ -127,11 +127,11 @@ def ordered_sequence_with_copies(df: DataFrame, key: Sequence[str], bucket: str,
 
     Identical rows are first collapsed into one row with a copy count (an
     aggregate combined on the map side), so a row repeated a huge number of
-    times never lands in one task.  The sequence runs over the distinct
-    rows, and the copies are expanded again at the end, in chunks spread
-    over tasks.  Copies of a row sit next to each other in the order, so a
-    copy's previous (following) row is its twin, except for the first
-    (last) copy.
+    times is never shuffled as many rows.  The sequence runs over the
+    distinct rows, and the copies are expanded again at the end by the task
+    that holds the row, in chunks so that no array grows with the repeat
+    count.  Copies of a row sit next to each other in the order, so a copy's
+    previous (following) row is its twin, except for the first (last) copy.
     """
     previous = dict(previous or {})
     following = dict(following or {})
@@ -149,17 +149,12 @@ def ordered_sequence_with_copies(df: DataFrame, key: Sequence[str], bucket: str,
                            max_before={p + "mb_" + n: F.col(p + "own_" + n) for n in own},
                            weight=p + "copies")
     copies = F.col(p + "copies")
-    # Rows repeated up to a chunk are expanded where they are; rows repeated
-    # more are first cut into chunks, which are spread over tasks.
-    light = seq.where(copies <= _COPY_CHUNK).select(
-        "*", F.explode(F.sequence(F.lit(1).cast("long"), copies)).alias(p + "copy"))
+    # Copies are expanded in chunks so no single array holds a huge repeat count.
     chunks = F.sequence(F.lit(0).cast("long"), ((copies - 1) / F.lit(_COPY_CHUNK)).cast("long"))
-    heavy = (seq.where(copies > _COPY_CHUNK).select("*", F.explode(chunks).alias(p + "chunk"))
-             .repartition(p + "chunk", *key))
+    spread = seq.select("*", F.explode(chunks).alias(p + "chunk"))
     first = F.col(p + "chunk") * F.lit(_COPY_CHUNK) + F.lit(1)
     last = F.least(copies, (F.col(p + "chunk") + F.lit(1)) * F.lit(_COPY_CHUNK))
-    heavy = heavy.select("*", F.explode(F.sequence(first, last)).alias(p + "copy")).drop(p + "chunk")
-    out = light.unionByName(heavy)
+    out = spread.select("*", F.explode(F.sequence(first, last)).alias(p + "copy")).drop(p + "chunk")
     copy = F.col(p + "copy")
     if position:
         out = out.withColumn(position, (F.col(p + "pos0") + copy - F.lit(1)).cast("int"))
