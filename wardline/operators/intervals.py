@@ -7,9 +7,9 @@ All three avoid comparing every stay of a patient with every other:
 * overlapping pairs use the sorted order: a non-empty stay overlaps exactly
   the later-starting stays that start before it ends, which form one
   contiguous run of positions, so only the overlapping pairs are produced;
-* the bed census is a difference array (+1 on admission, -1 on discharge)
-  summed over each department's calendar, after merging each admission's
-  rows into disjoint intervals so an admission counts once.
+* the bed census is a difference array (+1 on admission, -1 on discharge):
+  per admission first, so repeated rows count once, then per department
+  over its calendar.
 
 Per-patient orderings run through :func:`ordered_sequence`, which splits
 each patient's stays by admission date across tasks.
@@ -119,24 +119,40 @@ def daily_bed_occupancy(admissions: DataFrame, departments: DataFrame, from_date
     """Midnight census per department and day from ``from_date`` to ``to_date`` inclusive.
 
     A stay occupies a bed at the end of day d when admitted on or before d
-    and not discharged by d.  Each (admission, department)'s rows are first
-    merged into disjoint intervals, so repeated or overlapping copies of an
-    admission count once.  Without dates, the range is the first to the
-    last admission date in the table.  Every department appears on every
-    day, zero included; unknown departments are not counted.
+    and not discharged by d.  Each (admission, department) first gets its
+    own difference array (+1 on admission, -1 on discharge, summed per day);
+    a running sum over its event days shows when the admission enters and
+    leaves the census, so repeated or overlapping rows of one admission
+    count once.  Those entries and exits, summed per department and day and
+    run over the calendar, give the census.  Every window runs over days (a
+    bounded number per admission or department), never over raw rows.
+    Without dates, the range is the first to the last admission date in the
+    table.  Every department appears on every day, zero included; unknown
+    departments are not counted.
     """
     known = admissions.join(departments.select("department_id"), "department_id", "left_semi")
     rows = (known.select("admission_id", "department_id", "admission_date", "discharge_date").distinct()
             .where(F.col("discharge_date").isNull() | (F.col("discharge_date") > F.col("admission_date"))))
-    merged = merge_intervals(rows, ["admission_id", "department_id"], "admission_date", "discharge_date",
-                             ["discharge_date"], member="admission_id")
+    steps = rows.select("admission_id", "department_id", F.explode(F.array(
+        F.struct(F.col("admission_date").alias("day"), F.lit(1).alias("delta")),
+        F.struct(F.col("discharge_date").alias("day"), F.lit(-1).alias("delta")))).alias("_e"))
+    steps = steps.where(F.col("_e.day").isNotNull()).groupBy(
+        "admission_id", "department_id", F.col("_e.day").alias("_day")).agg(F.sum("_e.delta").alias("_delta"))
+    per_admission = Window.partitionBy("admission_id", "department_id").orderBy("_day")
     lo = C.as_date(from_date) if from_date is not None else admissions.agg(F.min("admission_date")).scalar()
     hi = C.as_date(to_date) if to_date is not None else admissions.agg(F.max("admission_date")).scalar()
-    ins = merged.select("department_id", F.greatest(F.col("run_start"), lo).alias("_day"),
-                        F.lit(1).cast("long").alias("_delta"))
-    outs = merged.where(F.col("run_end").isNotNull()).select(
-        "department_id", F.greatest(F.col("run_end"), lo).alias("_day"), F.lit(-1).cast("long").alias("_delta"))
-    deltas = (ins.unionByName(outs).where(F.col("_day") <= hi)
+    transitions = steps.select(
+        "admission_id", "department_id", "_day",
+        F.sum("_delta").over(per_admission.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        .alias("_running"))
+    transitions = transitions.select(
+        "department_id", "_day",
+        ((F.col("_running") > 0).cast("int")
+         - F.coalesce(F.lag(F.col("_running") > 0).over(per_admission), F.lit(False)).cast("int"))
+        .cast("long").alias("_delta"))
+    deltas = (transitions.where(F.col("_delta") != 0)
+              .select("department_id", F.greatest(F.col("_day"), lo).alias("_day"), "_delta")
+              .where(F.col("_day") <= hi)
               .groupBy("department_id", "_day").agg(F.sum("_delta").alias("_delta")))
     calendar = departments.select("department_id", F.explode(F.sequence(lo, hi)).alias("census_date"))
     daily = calendar.join(deltas.withColumnRenamed("_day", "census_date"), ["department_id", "census_date"], "left")
