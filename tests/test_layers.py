@@ -89,3 +89,14 @@ def test_full_refresh_replaces_older_rows(spark, sources, scratch):
         assert spark.read.parquet(f"{db}/{r.table_name}").count() == r.row_count == sources[r.table_name].count()
     with pytest.raises(targets.ConstraintViolation):
         targets.full_refresh_parquet(spark, sources, f"{scratch}/db2", enforce=True)
+
+
+def test_registered_source_tables_are_typed_and_queryable(spark, sources, scratch):
+    db = f"{scratch}/db"
+    targets.create_source_tables(spark, db)
+    names = targets.register_source_tables(spark, db, prefix="ward_")
+    assert names == ["ward_departments", "ward_patients", "ward_admissions", "ward_appointments"]
+    assert spark.table("ward_admissions").schema == schemas.ADMISSIONS
+    sources["departments"].write.mode("append").parquet(f"{db}/departments")
+    spark.catalog.refreshTable("ward_departments")
+    assert spark.sql("SELECT count(*) AS n FROM ward_departments").first().n == sources["departments"].count()

@@ -36,6 +36,22 @@ def create_source_tables(spark: SparkSession, root: str) -> list[str]:
     return paths
 
 
+def register_source_tables(spark: SparkSession, root: str, prefix: str = "") -> list[str]:
+    """Drop and recreate catalog tables over the four typed Parquet source tables under ``root``.
+
+    The tables are external (their data stays at ``root``), typed by the
+    declared schemas, so SQL users can query them by name.
+    """
+    names = []
+    for table in schemas.SOURCE_TABLE_ORDER:
+        path = f"{root.rstrip('/')}/{table}"
+        name = f"{prefix}{table}"
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=path, source="parquet", schema=schemas.SOURCE_TABLES[table])
+        names.append(name)
+    return names
+
+
 def constraint_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Violations per table and constraint kind (key, not null, max length), zero rows when clean."""
     from pyspark.sql import functions as F
