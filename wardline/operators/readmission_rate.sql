@@ -15,7 +15,7 @@ WITH known AS (
 SELECT hospital_site, department_name,
        CAST(count(*) AS BIGINT) AS total_admissions,
        CAST(sum(flag) AS BIGINT) AS readmissions_30_day,
-       sum(flag) * 100.0 / count(*) AS readmission_rate_percent
+       CAST(sum(flag) AS DOUBLE) * 100.0 / count(*) AS readmission_rate_percent
 FROM flagged
 GROUP BY hospital_site, department_name
 ORDER BY readmission_rate_percent DESC

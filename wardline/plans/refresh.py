@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,13 +27,9 @@ def refresh_paths(root: str) -> dict[str, str]:
 
 
 def _stage_result(spark: SparkSession, marker: str) -> DataFrame | None:
-    try:
-        done = spark.read.schema(layers.COUNT_SCHEMA).json(marker)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return None
-        raise
-    return done if done.take(1) else None
+    if not files.path_exists(spark, f"{marker}/_SUCCESS"):
+        return None
+    return spark.read.schema(layers.COUNT_SCHEMA).json(marker)
 
 
 def run_stage(spark: SparkSession, marker: str, stage) -> DataFrame:

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,6 +50,13 @@ MISSING_TOKENS = ["#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-na
                   "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked of the path's Hadoop file system (no Spark job)."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jvm_path))
+
+
 def day_text(day) -> str:
     if isinstance(day, (dt.date, dt.datetime)):
         return day.strftime("%Y-%m-%d")
@@ -103,12 +109,10 @@ def read_raw_snapshot(spark: SparkSession, raw_root: str, table: str, load_date,
 
 def snapshot_dates(spark: SparkSession, raw_root: str, table: str) -> list[str]:
     """Load dates that hold a snapshot of ``table``, oldest first (from file names only)."""
-    try:
-        files = spark.read.format("text").load(f"{raw_root.rstrip('/')}/{table}").inputFiles()
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return []
-        raise
+    folder = f"{raw_root.rstrip('/')}/{table}"
+    if not path_exists(spark, folder):
+        return []
+    files = spark.read.format("text").load(folder).inputFiles()
     dates = set()
     for name in files:
         for part in name.split("/"):

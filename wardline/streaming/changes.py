@@ -24,13 +24,13 @@ idempotent, so a batch replayed after a failure changes nothing twice.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline import schemas
 from wardline.functions import clinical as C
 from wardline.operators import changes as chg
+from wardline.sources import files
 
 ROW_COLUMNS = schemas.ADMISSION_ROW_COLUMNS
 CHANGE_COLUMNS = chg.CHANGE_COLUMNS
@@ -49,12 +49,9 @@ def read_feed(spark: SparkSession, feed_dir: str, files_per_batch: int | None =
 
 
 def _read_optional(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
+    if not files.path_exists(spark, f"{path}/_SUCCESS"):
+        return None
+    return spark.read.parquet(path)
 
 
 def _run(stream_writer, checkpoint_dir: str) -> None:
