@@ -40,18 +40,50 @@ def merge_intervals(rows: DataFrame, key: list[str], start: str, end: str, order
     (a null end is unbounded); otherwise it starts a new run.  Returns one
     row per run: ``key``, ``run_start``, ``run_end`` (null when open),
     ``members`` (distinct ``member`` values) and ``first_member``.
+
+    One pass, split by start day.  All rows of a day share their start d,
+    so with carry = the latest end of all earlier days, the day's run
+    starts are its first rows up to and including the first one ending on
+    or after d - and only when d > carry.  Each row's run is then the
+    position of the last run start at or before it; the day-level facts
+    (carry, the day's last run start, the last run start of earlier days)
+    come from one window over one summary row per (key, day), whose length
+    is bounded by the calendar.
     """
     end_key = F.coalesce(F.col(end), _open_end())
-    step1 = ordered_sequence(rows, key, start, order, position="_pos",
-                             max_before={"_max_end_before": end_key})
-    starts_run = F.col("_max_end_before").isNull() | (F.col(start) > F.col("_max_end_before"))
-    flagged = step1.withColumn("_run_pos", F.when(starts_run, F.col("_pos")))
-    step2 = ordered_sequence(flagged, key, start, order,
-                             max_before={"_run_before": F.col("_run_pos")})
-    labelled = step2.withColumn("_run", F.coalesce(F.col("_run_pos"), F.col("_run_before")))
+    ordered = [F.col(c).asc_nulls_last() for c in order]
+    in_day = Window.partitionBy(*key, start).orderBy(*ordered)
+    whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    j = F.row_number().over(in_day)
+    rows = rows.select(
+        *rows.columns, end_key.alias("_end_key"), j.alias("_j"),
+        F.count(F.lit(1)).over(whole_day).alias("_n"),
+        F.max(end_key).over(whole_day).alias("_day_end"),
+        F.min(F.when(end_key >= F.col(start), j)).over(whole_day).alias("_m"))
+
+    across = Window.partitionBy(*key).orderBy(start)
+    before = across.rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.where(F.col("_j") == 1).select(*key, start, "_n", "_day_end", "_m")
+    days = days.select(*key, start, "_n", "_m",
+                       F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+                       F.max("_day_end").over(before).alias("_carry"))
+    has_start = F.col("_carry").isNull() | (F.col(start) > F.col("_carry"))
+    days = days.withColumn("_has_start", has_start).withColumn(
+        "_last_start", F.when(F.col("_has_start"),
+                              F.col("_offset") + F.coalesce(F.col("_m"), F.col("_n"))))
+    days = days.select(*key, start, "_offset", "_has_start", "_last_start",
+                       F.max("_last_start").over(before).alias("_start_before"))
+
+    labelled = rows.join(days.drop("_n", "_m"), on=[*key, start], how="inner")
+    last_in_day = F.coalesce(F.col("_m"), F.col("_n"))
+    own = F.col("_offset") + F.col("_j")
+    run = (F.when(F.col("_has_start") & (F.col("_j") <= last_in_day), own)
+           .when(F.col("_has_start"), F.col("_offset") + last_in_day)
+           .otherwise(F.col("_start_before")))
+    labelled = labelled.withColumn("_pos", own).withColumn("_run", run)
     runs = labelled.groupBy(*key, "_run").agg(
         F.min(F.struct("_pos", F.col(start).alias("s"), F.col(member).alias("m"))).alias("_first"),
-        F.max(end_key).alias("_end"),
+        F.max("_end_key").alias("_end"),
         F.count_distinct(member).alias("members"))
     return runs.select(
         *key,
