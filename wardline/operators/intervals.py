@@ -11,8 +11,10 @@ All three avoid comparing every stay of a patient with every other:
   per admission first, so repeated rows count once, then per department
   over its calendar.
 
-Per-patient orderings run through :func:`ordered_sequence`, which splits
-each patient's stays by admission date across tasks.
+Per-patient orderings are split by admission date: rows are partitioned
+by (patient, day) and only one summary row per (patient, day) travels to
+the per-patient windows, so a patient with a huge number of stays is
+spread across tasks.
 """
 
 from __future__ import annotations
