@@ -39,7 +39,7 @@ def ordered_sequence(df: DataFrame, key: Sequence[str], bucket: str, order: Sequ
     """Add sequence columns to ``df`` for rows ordered within each ``key``.
 
     Rows of a key are ordered by ``bucket`` and then ``order``, each ascending
-    with nulls last.  ``bucket`` must not be null.
+    with nulls last.  Rows with a null key or bucket are left out.
 
     position:   name of a 1-based row number column.
     previous:   {output: column} - the column's value on the row just before
@@ -66,7 +66,12 @@ def ordered_sequence(df: DataFrame, key: Sequence[str], bucket: str, order: Sequ
     before = in_bucket.rowsBetween(Window.unboundedPreceding, -1)
     whole = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    rows = df
+    # A row needs a key and a bucket (the join back would drop it anyway);
+    # stating it here gives both branches below the same filter.
+    present = F.col(bucket).isNotNull()
+    for k in key:
+        present = present & F.col(k).isNotNull()
+    rows = df.where(present)
     for name, expr in max_before.items():
         rows = rows.withColumn(p + "mx_" + name, expr)
     cols = [F.col(c) for c in rows.columns]
@@ -88,7 +93,9 @@ def ordered_sequence(df: DataFrame, key: Sequence[str], bucket: str, order: Sequ
 
     across = Window.partitionBy(*key).orderBy(F.col(bucket).asc_nulls_last())
     across_before = across.rowsBetween(Window.unboundedPreceding, -1)
-    summary = rows.where(F.col(p + "rank") == 1)
+    # Reading the bucket weight here keeps the summary branch's input the
+    # same as the row branch's, so adaptive execution can reuse one exchange.
+    summary = rows.where((F.col(p + "rank") == 1) & F.col(p + "n").isNotNull())
     carried = [*[F.col(k) for k in key], F.col(bucket),
                F.coalesce(F.sum(p + "n").over(across_before), F.lit(0)).alias(p + "offset")]
     for name in previous:
