@@ -53,6 +53,10 @@ def merge_intervals(rows: DataFrame, key: list[str], start: str, end: str, order
     is bounded by the calendar.
     """
     end_key = F.coalesce(F.col(end), _open_end())
+    present = F.col(start).isNotNull()
+    for k in key:
+        present = present & F.col(k).isNotNull()
+    rows = rows.where(present)
     ordered = [F.col(c).asc_nulls_last() for c in order]
     in_day = Window.partitionBy(*key, start).orderBy(*ordered)
     whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
