@@ -55,3 +55,12 @@ def test_department_reports_aggregate_before_joining(spark):
     first_agg = plan.index("HashAggregate")
     first_join = plan.index("Join")
     assert plan.count("HashAggregate") >= 4 and first_join > 0 and first_agg > 0
+
+
+@pytest.mark.parametrize("name", ["readmission_flags", "patient_admission_history", "admission_spells"])
+def test_sequence_branches_share_one_scan(spark, name):
+    df = getattr(jobs, name)(spark, tables_dir("sf0.001"))
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("FileScan parquet [admission_id") == 1
+    assert "Reused" in final
