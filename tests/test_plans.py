@@ -22,7 +22,7 @@ LAZY_QUERIES = [
     "readmission_trend_by_month", "dna_rate_by_department", "future_waiting_list", "long_stay_inpatients",
     "admission_stay_flags", "appointment_wait_flags", "readmission_flags", "duplicate_nhs_numbers",
     "department_key_collisions", "top_patients_by_admissions", "appointment_status_summary",
-    "readmission_rate_by_diagnosis", "emergency_admission_share",
+    "readmission_rate_by_diagnosis", "emergency_admission_share", "bed_days_by_department_month",
 ]
 
 

@@ -390,3 +390,9 @@ def readmission_rate_by_diagnosis(spark: SparkSession, root: str) -> DataFrame:
 def emergency_admission_share(spark: SparkSession, root: str) -> DataFrame:
     """Share of admissions of type Emergency per site and name."""
     return activity.emergency_admission_share(T.admissions(spark, root), T.departments(spark, root))
+
+
+def bed_days_by_department_month(spark: SparkSession, root: str, from_date=None, to_date=None) -> DataFrame:
+    """Occupied bed-days per department and month (default: the admission-date span)."""
+    return intervals.bed_days_by_department_month(T.admissions(spark, root), T.departments(spark, root),
+                                                  from_date, to_date)

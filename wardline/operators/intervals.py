@@ -199,3 +199,12 @@ def daily_bed_occupancy(admissions: DataFrame, departments: DataFrame, from_date
     return daily.select("department_id", "census_date",
                         F.sum(F.coalesce(F.col("_delta"), F.lit(0).cast("long"))).over(running)
                         .cast("long").alias("occupied_beds"))
+
+
+def bed_days_by_department_month(admissions: DataFrame, departments: DataFrame, from_date=None,
+                                 to_date=None) -> DataFrame:
+    """Occupied bed-days per department and calendar month: the midnight census summed over days."""
+    census = daily_bed_occupancy(admissions, departments, from_date, to_date)
+    return census.groupBy("department_id", C.month_start("census_date").alias("census_month")).agg(
+        F.sum("occupied_beds").cast("long").alias("bed_days"),
+        F.count(F.lit(1)).alias("census_days"))
