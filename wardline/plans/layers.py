@@ -74,9 +74,8 @@ def extract_source_to_raw(spark: SparkSession, sources: dict[str, DataFrame], ra
 
 
 # Columns of the validation report, in the order they are first seen across the tables.
-REPORT_COLUMNS = [c for t in schemas.SOURCE_TABLE_ORDER for c in
-                  [f.name for f in schemas.SOURCE_TABLES[t].fields]]
-REPORT_COLUMNS = list(dict.fromkeys(REPORT_COLUMNS))
+REPORT_COLUMNS = list(dict.fromkeys(
+    f.name for t in schemas.SOURCE_TABLE_ORDER for f in schemas.SOURCE_TABLES[t].fields))
 
 
 def profile_extract(text: DataFrame, table: str) -> DataFrame:
