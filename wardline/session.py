@@ -41,12 +41,18 @@ def build_session(app_name: str = "wardline", master: str | None = None,
     return spark
 
 
+def runs_in_one_process(master: str) -> bool:
+    """Whether a master setting runs the executors inside the driver (``local``, ``local[8]``)."""
+    return master == "local" or master.startswith("local[")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state.
 
     On a cluster this is ``spark.checkpoint.dir``, which must name storage all
-    executors share.  Only when the session names none (a laptop or a test) is
-    a fresh local folder created and registered as the checkpoint folder.
+    executors share; a cluster session without it raises ValueError, because
+    each executor would write to its own disk.  Only a session with a
+    ``local`` master gets a fresh local folder when it names none.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
@@ -56,6 +62,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not current:
             spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not runs_in_one_process(spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to storage that all executors share")
     local = tempfile.mkdtemp(prefix="wardline-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
