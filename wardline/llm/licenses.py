@@ -103,23 +103,25 @@ def _compressors() -> list[tuple[str, list[str], zstandard.ZstdCompressor, int]]
 
 
 def candidate_blocks(text: str) -> Iterator[str]:
-    """Stretches around a license cue, cut to the length of each template's kind of notice.
+    """Stretches around a license cue that may be a notice.
 
-    A stretch begins at the sentence with the cue and has as many whole
-    sentences as fit a short or a long notice; line ends inside it are white
-    space.
+    A stretch begins where the sentence or the line with the cue does and has
+    one or two whole sentences, for short and long notices; line ends inside it
+    are white space.
     """
     longest = max(length for *_, length in _compressors())
     last = 0
     for cue in CUE.finditer(text):
         if cue.start() < last:
             continue
-        begin = max(text.rfind("\n", 0, cue.start()), text.rfind(". ", 0, cue.start()) + 1, cue.start() - longest) + 1
-        sentences = _SENTENCE_END.split(text[begin:begin + 2 * longest])
-        last = begin + len(sentences[0])
-        yield " ".join(sentences[0].split())
-        if len(sentences) > 1:
-            yield " ".join(" ".join(sentences[:2]).split())
+        first = max(0, cue.start() - longest)
+        before = text[first:cue.start()]
+        sentence = max((m.end() for m in _SENTENCE_END.finditer(before)), default=0)
+        for begin in sorted({first + sentence, first + max(sentence, before.rfind("\n") + 1)}, reverse=True):
+            sentences = _SENTENCE_END.split(text[begin:begin + 2 * longest])
+            last = max(last, begin + len(sentences[0]))
+            for count in range(1, min(2, len(sentences)) + 1):
+                yield " ".join(" ".join(sentences[:count]).split())
 
 
 @lru_cache(maxsize=4096)
