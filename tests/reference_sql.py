@@ -19,7 +19,7 @@ import duckdb
 import wardline
 
 PACKAGE_DIR = Path(wardline.__file__).parent
-TABLES = ["departments", "patients", "admissions", "appointments", "admission_changes"]
+TABLES = ["departments", "patients", "admissions", "appointments", "admission_changes", "wards"]
 
 
 def reference_sql_files() -> dict[str, Path]:

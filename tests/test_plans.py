@@ -23,6 +23,8 @@ LAZY_QUERIES = [
     "admission_stay_flags", "appointment_wait_flags", "readmission_flags", "duplicate_nhs_numbers",
     "department_key_collisions", "top_patients_by_admissions", "appointment_status_summary",
     "readmission_rate_by_diagnosis", "emergency_admission_share", "bed_days_by_department_month",
+    "spell_readmission_rate", "bed_occupancy_rate", "patient_flow_between_departments", "follow_up_after_discharge",
+    "diagnosis_cooccurrence", "activity_dashboard",
 ]
 
 
@@ -53,9 +55,11 @@ def test_filters_reach_the_scan(spark):
 
 def test_department_reports_aggregate_before_joining(spark):
     plan = plan_text(jobs.admission_kpis(spark, tables_dir("sf0.001")))
-    first_agg = plan.index("HashAggregate")
-    first_join = plan.index("Join")
-    assert plan.count("HashAggregate") >= 4 and first_join > 0 and first_agg > 0
+    tree = plan.split("\n\n")[0].splitlines()
+    join = next(i for i, line in enumerate(tree) if "Join" in line)
+    below = tree[join + 1:]
+    # The facts' side of the join starts with their aggregate, not with their scan.
+    assert next(line for line in below if "Aggregate" in line or "Scan" in line).count("Aggregate") == 1
 
 
 @pytest.mark.parametrize("name", ["readmission_flags", "patient_admission_history", "admission_spells"])
@@ -65,3 +69,15 @@ def test_sequence_branches_share_one_scan(spark, name):
     final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert final.count("FileScan parquet [admission_id") == 1
     assert "Reused" in final
+
+
+def test_overlapping_stays_are_positioned_once(spark):
+    df = jobs.overlapping_stays(spark, tables_dir("sf0.001"))
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("FileScan") <= 3 and final.count("Reused") >= 3
+
+
+def test_readmission_rate_shuffles_only_what_it_needs(spark):
+    plan = plan_text(jobs.readmission_rate(spark, tables_dir("sf0.001")))
+    assert "diagnosis_code" not in plan and "admission_type" not in plan

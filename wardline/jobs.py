@@ -14,14 +14,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardline.operators import activity, approximate, changes as chg, intervals, kpis, quality
+from wardline.operators import activity, approximate, changes as chg, intervals, kpi_history, kpis, quality
 from wardline.operators import departments as dep
 from wardline.operators import patients as pat
 from wardline.operators import readmissions as readm
 from wardline import schemas
 from wardline.plans import changes as change_jobs
-from wardline.plans import layers, refresh
+from wardline.plans import layers, refresh, release
 from wardline.session import new_work_dir
 from wardline.sources import files
 from wardline.sources import tables as T
@@ -130,7 +131,7 @@ def top_patients_by_admissions(spark: SparkSession, root: str) -> DataFrame:
 
 def readmission_flags(spark: SparkSession, root: str) -> DataFrame:
     """Admissions with a known department flagged as 30-day readmissions."""
-    return readm.readmission_flags_report(T.admissions(spark, root), T.departments(spark, root))
+    return readm.readmission_flags(T.admissions(spark, root), T.departments(spark, root))
 
 
 def readmission_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -396,3 +397,62 @@ def bed_days_by_department_month(spark: SparkSession, root: str, from_date=None,
     """Occupied bed-days per department and month (default: the admission-date span)."""
     return intervals.bed_days_by_department_month(T.admissions(spark, root), T.departments(spark, root),
                                                   from_date, to_date)
+
+
+def spell_readmission_rate(spark: SparkSession, root: str) -> DataFrame:
+    """30-day readmission rate between continuous spells per site and name, highest first."""
+    return readm.spell_readmission_rate(T.admissions(spark, root), T.departments(spark, root))
+
+
+def bed_occupancy_rate(spark: SparkSession, root: str, from_date=None, to_date=None) -> DataFrame:
+    """Midnight census per department and day as a share of its open beds."""
+    return intervals.bed_occupancy_rate(T.admissions(spark, root), T.departments(spark, root),
+                                        T.read_table(spark, root, "wards"), from_date, to_date)
+
+
+def patient_flow_between_departments(spark: SparkSession, root: str) -> DataFrame:
+    """Moves between departments within hospital spells."""
+    return intervals.patient_flow_between_departments(T.admissions(spark, root))
+
+
+def follow_up_after_discharge(spark: SparkSession, root: str) -> DataFrame:
+    """Every discharge with the patient's first attended appointment on a later day."""
+    return activity.follow_up_after_discharge(T.admissions(spark, root), T.appointments(spark, root))
+
+
+def diagnosis_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    """Diagnosis categories that occur together in patients, with their lift."""
+    return activity.diagnosis_cooccurrence(T.admissions(spark, root))
+
+
+def activity_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly activity per department with all subtotals."""
+    return activity.activity_dashboard(T.admissions(spark, root), T.appointments(spark, root), T.departments(spark, root))
+
+
+def replay_daily_admission_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Admission KPIs at the end of each day of the change feed, stored as a history table."""
+    history = kpi_history.replay_daily_admission_kpis(T.admissions(spark, root), T.admission_changes(spark, root),
+                                                      T.departments(spark, root))
+    return kpi_history.store_kpi_history(history, new_work_dir(spark, "kpi-history"))
+
+
+def pseudonymised_release(spark: SparkSession, root: str, secret: bytes | None = None) -> DataFrame:
+    """Store a research copy of the patient data without direct identifiers; returns its admissions."""
+    return release.pseudonymised_release(T.patients(spark, root), T.admissions(spark, root), T.appointments(spark, root),
+                                         new_work_dir(spark, "release"), secret)
+
+
+def copy_patients_to_raw(spark: SparkSession, root: str) -> DataFrame:
+    """Copy the patients table alone to a new raw folder and read the copy back."""
+    return layers.copy_patients_to_raw(T.patients(spark, root), new_work_dir(spark, "raw"))
+
+
+def report_day_default(spark: SparkSession, root: str) -> DataFrame:
+    """The day and the number of rows of every report that takes a day, run without one."""
+    reports = [patient_demographics, silver_patients, patient_age_bands, dna_rate_by_department, future_waiting_list,
+               long_stay_inpatients]
+    return quality.union_all([
+        report(spark, root).agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(report.__name__).alias("query_name"), F.lit(EXTRACT_DAY).alias("as_of"), "row_count")
+        for report in reports])

@@ -7,7 +7,7 @@ partial aggregates are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions import clinical as C
@@ -157,3 +157,68 @@ def emergency_admission_share(admissions: DataFrame, departments: DataFrame,
     share = F.lit(100.0) * F.col("emergency_admissions") / F.col("total_admissions")
     return merged.select(*SITE_AND_NAME, "total_admissions", "emergency_admissions",
                          share.cast("double").alias("emergency_share_percent"))
+
+
+def follow_up_after_discharge(admissions: DataFrame, appointments: DataFrame) -> DataFrame:
+    """For every discharge, the patient's first completed appointment on a later day.
+
+    Both tables are first reduced to one row per patient and day; the next
+    appointment is looked up in that order of days, whose length is bounded by
+    the calendar.
+    """
+    discharges = (admissions.where(F.col("discharge_date").isNotNull())
+                  .select("admission_id", "patient_id", "department_id", "discharge_date").distinct())
+    attended = (appointments.where(F.col("status") == "Completed")
+                .groupBy("patient_id", F.col("appointment_date").alias("day"))
+                .agg(F.min("appointment_id").alias("appointment_id")))
+    left = discharges.select("patient_id", F.col("discharge_date").alias("day")).distinct()
+    days = (attended.unionByName(left, allowMissingColumns=True)
+            .groupBy("patient_id", "day").agg(F.min("appointment_id").alias("appointment_id")))
+    visit = F.when(F.col("appointment_id").isNotNull(), F.struct("appointment_id", "day"))
+    later = Window.partitionBy("patient_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    following = days.select("patient_id", F.col("day").alias("discharge_date"),
+                            F.last(visit, ignorenulls=True).over(later).alias("visit"))
+    return discharges.join(following, ["patient_id", "discharge_date"], "left").select(
+        "admission_id", "patient_id", "department_id", "discharge_date",
+        F.col("visit.appointment_id").alias("follow_up_appointment_id"), F.col("visit.day").alias("follow_up_date"),
+        F.datediff("visit.day", "discharge_date").alias("days_to_follow_up"))
+
+
+def diagnosis_cooccurrence(admissions: DataFrame) -> DataFrame:
+    """Pairs of diagnosis categories that patients have both of, with their lift.
+
+    A category is the first three characters of the code in upper case.  Each
+    patient's categories are distinct before they are paired, so many stays
+    with the same diagnoses give one pair.
+    """
+    has = admissions.select("patient_id", F.upper(F.substring("diagnosis_code", 1, 3)).alias("category")).distinct()
+    sizes = has.groupBy("category").agg(F.count(F.lit(1)).alias("size"))
+    patients = admissions.select("patient_id").distinct().agg(F.count(F.lit(1))).scalar()
+    first = has.select("patient_id", F.col("category").alias("first_category"))
+    second = has.select("patient_id", F.col("category").alias("second_category"))
+    pairs = (first.join(second, "patient_id").where(F.col("first_category") < F.col("second_category"))
+             .groupBy("first_category", "second_category").agg(F.count(F.lit(1)).alias("patients")))
+    return (pairs.join(sizes.select(F.col("category").alias("first_category"), F.col("size").alias("a")), "first_category")
+            .join(sizes.select(F.col("category").alias("second_category"), F.col("size").alias("b")), "second_category")
+            .select("first_category", "second_category", "patients",
+                    (F.col("patients").cast("double") * patients / (F.col("a").cast("double") * F.col("b"))).alias("lift")))
+
+
+def activity_dashboard(admissions: DataFrame, appointments: DataFrame, departments: DataFrame) -> DataFrame:
+    """Monthly activity per department with all subtotals, each id and patient counted once per group.
+
+    Six levels: site, department and month; site and month; month; site and
+    department; site; everything.  A column a level does not group by is null.
+    """
+    stays = admissions.select("department_id", C.month_start("admission_date").alias("month"), "patient_id", "admission_id")
+    visits = appointments.select("department_id", C.month_start("appointment_date").alias("month"), "patient_id",
+                                 "appointment_id", F.when(F.col("waiting_days") > C.BREACH_DAYS, F.col("appointment_id")).alias("late_id"))
+    events = attach_department(stays.unionByName(visits, allowMissingColumns=True), departments, "inner")
+    site, name, month = F.col("hospital_site"), F.col("department_name"), F.col("month")
+    return (events.groupingSets([[site, name, month], [site, month], [month], [site, name], [site], []], site, name, month)
+            .agg(F.count_distinct("admission_id").alias("admissions"),
+                 F.count_distinct("appointment_id").alias("appointments"),
+                 F.count_distinct("late_id").alias("over_18_weeks"),
+                 F.count_distinct("patient_id").alias("patients"), F.count(F.lit(1)).alias("rows"))
+            .where(F.col("rows") > 0)
+            .select("hospital_site", "department_name", "month", "admissions", "appointments", "over_18_weeks", "patients"))

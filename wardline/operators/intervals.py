@@ -27,21 +27,21 @@ from wardline.operators.sequence import ordered_sequence
 
 # Stands in for "no end" (an open stay) wherever a comparable date is needed.
 OPEN_END = "9999-12-31"
+PARTNERS_PER_STEP = 1000
 
 
 def _open_end():
     return F.lit(OPEN_END).cast("date")
 
 
-def merge_intervals(rows: DataFrame, key: list[str], start: str, end: str, order: list[str],
-                    member: str) -> DataFrame:
-    """Merge each key's intervals into maximal runs of overlapping or touching intervals.
+def label_runs(rows: DataFrame, key: list[str], start: str, end: str, order: list[str]) -> DataFrame:
+    """Number each key's intervals and say which maximal run of overlapping or touching ones they are in.
 
     Rows are ordered by ``start`` then ``order``.  A row joins the current run
     when its start is on or before the latest end seen so far in the key
-    (a null end is unbounded); otherwise it starts a new run.  Returns one
-    row per run: ``key``, ``run_start``, ``run_end`` (null when open),
-    ``members`` (distinct ``member`` values) and ``first_member``.
+    (a null end is unbounded); otherwise it starts a new run.  Adds ``_pos``
+    (position in the key), ``_run`` (position of the run's first row) and
+    ``_end_key`` (the end, a far date when open).
 
     One pass, split by start day.  All rows of a day share their start d,
     so with carry = the latest end of all earlier days, the day's run
@@ -86,9 +86,19 @@ def merge_intervals(rows: DataFrame, key: list[str], start: str, end: str, order
     run = (F.when(F.col("_has_start") & (F.col("_j") <= last_in_day), own)
            .when(F.col("_has_start"), F.col("_offset") + last_in_day)
            .otherwise(F.col("_start_before")))
-    labelled = labelled.withColumn("_pos", own).withColumn("_run", run)
-    runs = labelled.groupBy(*key, "_run").agg(
-        F.min(F.struct("_pos", F.col(start).alias("s"), F.col(member).alias("m"))).alias("_first"),
+    return labelled.withColumn("_pos", own).withColumn("_run", run)
+
+
+def merge_intervals(rows: DataFrame, key: list[str], start: str, end: str, order: list[str],
+                    member: str, first: str | None = None) -> DataFrame:
+    """Merge each key's intervals into the runs of ``label_runs``.
+
+    Returns one row per run: ``key``, ``run_start``, ``run_end`` (null when
+    open), ``members`` (distinct ``member`` values) and ``first_member``, the
+    value of ``first`` (by default ``member``) on the run's first row.
+    """
+    runs = label_runs(rows, key, start, end, order).groupBy(*key, "_run").agg(
+        F.min(F.struct("_pos", F.col(start).alias("s"), F.col(first or member).alias("m"))).alias("_first"),
         F.max("_end_key").alias("_end"),
         F.count_distinct(member).alias("members"))
     return runs.select(
@@ -117,6 +127,25 @@ def admission_spells(admissions: DataFrame) -> DataFrame:
                        F.col("first_member").alias("first_admission_id"))
 
 
+def patient_flow_between_departments(admissions: DataFrame) -> DataFrame:
+    """Moves between departments within spells: per ordered pair, moves and distinct patients.
+
+    A move is a stay that joined a spell in another department than the
+    patient's stay just before.
+    """
+    stays = admissions.select("patient_id", "admission_id", "admission_date", "discharge_date", "department_id").distinct()
+    placed = label_runs(stays, ["patient_id"], "admission_date", "discharge_date",
+                        ["admission_id", "discharge_date", "department_id"])
+    to = placed.select("patient_id", "_run", "_pos", F.col("department_id").alias("to_department_id"))
+    before = placed.select("patient_id", "_run", (F.col("_pos") + 1).alias("_pos"),
+                           F.col("department_id").alias("from_department_id"))
+    moves = (to.join(before, ["patient_id", "_run", "_pos"])
+             .where(F.col("from_department_id") != F.col("to_department_id"))
+             .groupBy("from_department_id", "to_department_id", "patient_id").agg(F.count(F.lit(1)).alias("moves")))
+    return moves.groupBy("from_department_id", "to_department_id").agg(
+        F.sum("moves").alias("moves"), F.count(F.lit(1)).alias("patients"))
+
+
 def overlapping_stays(admissions: DataFrame) -> DataFrame:
     """Pairs of a patient's admissions whose stays share at least one day.
 
@@ -131,8 +160,9 @@ def overlapping_stays(admissions: DataFrame) -> DataFrame:
     stays = (admissions.select("patient_id", "admission_id", "admission_date", "discharge_date").distinct()
              .where(F.col("discharge_date").isNull() | (F.col("discharge_date") > F.col("admission_date")))
              .withColumn("_end", F.coalesce(F.col("discharge_date"), _open_end())))
-    positioned = ordered_sequence(stays, ["patient_id"], "admission_date",
-                                  ["admission_id", "discharge_date"], position="_pos")
+    positioned = (ordered_sequence(stays, ["patient_id"], "admission_date",
+                                   ["admission_id", "discharge_date"], position="_pos")
+                  .select("patient_id", "_pos", "admission_id", "admission_date", "_end"))
     # Number of the patient's stays starting strictly before each day that is a start or an end.
     starts = stays.groupBy("patient_id", F.col("admission_date").alias("_day")).agg(
         F.count(F.lit(1)).alias("_starting"))
@@ -143,11 +173,18 @@ def overlapping_stays(admissions: DataFrame) -> DataFrame:
     started_before = days.select("patient_id", "_day",
                                  F.coalesce(F.sum("_starting").over(per_patient), F.lit(0)).alias("_k"))
     reach = positioned.join(started_before.withColumnRenamed("_day", "_end"), ["patient_id", "_end"], "inner")
-    partners = (reach.where(F.col("_k") > F.col("_pos"))
-                .select("patient_id", F.col("admission_id").alias("_a"),
-                        F.explode(F.sequence(F.col("_pos") + 1, F.col("_k").cast("int"))).alias("_pos")))
-    others = positioned.select("patient_id", "_pos", F.col("admission_id").alias("_b"))
-    pairs = partners.join(others, ["patient_id", "_pos"], "inner").where(F.col("_a") != F.col("_b"))
+    # Partners are listed in steps, so an early open stay never makes one array of all later ones.
+    steps = (reach.where(F.col("_k") > F.col("_pos")).withColumn("_k", F.col("_k").cast("int"))
+             .select("patient_id", "_k", F.col("admission_id").alias("_a"), F.col("admission_date").alias("_a_start"),
+                     F.col("_end").alias("_a_end"),
+                     F.explode(F.sequence(F.col("_pos") + 1, F.col("_k"), F.lit(PARTNERS_PER_STEP))).alias("_from")))
+    partners = steps.select("patient_id", "_a", "_a_start", "_a_end", F.explode(F.sequence(
+        F.col("_from"), F.least(F.col("_k"), F.col("_from") + PARTNERS_PER_STEP - 1))).alias("_pos"))
+    # Both sides use the same columns of the positioned stays, so Spark computes those once.
+    others = positioned.select("patient_id", "_pos", F.col("admission_id").alias("_b"),
+                               F.col("admission_date").alias("_b_start"), F.col("_end").alias("_b_end"))
+    pairs = partners.join(others, ["patient_id", "_pos"], "inner").where(
+        (F.col("_a") != F.col("_b")) & (F.col("_a_start") < F.col("_b_end")) & (F.col("_b_start") < F.col("_a_end")))
     return pairs.select("patient_id", F.least("_a", "_b").alias("first_admission_id"),
                         F.greatest("_a", "_b").alias("second_admission_id")).distinct()
 
@@ -201,6 +238,32 @@ def daily_bed_occupancy(admissions: DataFrame, departments: DataFrame, from_date
                         .cast("long").alias("occupied_beds"))
 
 
+def bed_occupancy_rate(admissions: DataFrame, departments: DataFrame, wards: DataFrame, from_date=None,
+                       to_date=None) -> DataFrame:
+    """The midnight census beside the beds of the department's wards open that day, and their ratio.
+
+    Capacity is a difference array as well: a ward adds its beds on the day it
+    opens and takes them back on the day it closes.
+    """
+    census = daily_bed_occupancy(admissions, departments, from_date, to_date)
+    used = wards.where(F.col("closed_on").isNull() | (F.col("closed_on") > F.col("opened_on")))
+    steps = used.select("department_id", F.explode(F.array(
+        F.struct(F.col("opened_on").alias("day"), F.col("beds").cast("long").alias("beds")),
+        F.struct(F.col("closed_on").alias("day"), (-F.col("beds")).cast("long").alias("beds")))).alias("_e"))
+    steps = (steps.where(F.col("_e.day").isNotNull())
+             .groupBy("department_id", F.col("_e.day").alias("day")).agg(F.sum("_e.beds").alias("beds")))
+    # Days of change before the range have no census row, so both are summed in one order of days.
+    days = (census.select("department_id", F.col("census_date").alias("day"), "occupied_beds", F.lit(0).cast("long").alias("beds"))
+            .unionByName(steps, allowMissingColumns=True).groupBy("department_id", "day")
+            .agg(F.max("occupied_beds").alias("occupied_beds"), F.sum("beds").alias("beds")))
+    upto = Window.partitionBy("department_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    capacity = F.coalesce(F.sum("beds").over(upto), F.lit(0)).cast("long")
+    return (days.withColumn("bed_capacity", capacity).where(F.col("occupied_beds").isNotNull())
+            .select("department_id", F.col("day").alias("census_date"), "occupied_beds", "bed_capacity",
+                    F.when(F.col("bed_capacity") > 0, 100.0 * F.col("occupied_beds") / F.col("bed_capacity"))
+                    .alias("occupancy_percent")))
+
+
 def bed_days_by_department_month(admissions: DataFrame, departments: DataFrame, from_date=None,
                                  to_date=None) -> DataFrame:
     """Occupied bed-days per department and calendar month: the midnight census summed over days."""

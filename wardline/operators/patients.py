@@ -44,8 +44,12 @@ def patient_demographics(patients: DataFrame, as_of, bands=C.AGE_BANDS) -> DataF
     a band still shows four zero rows.  The grid is built by exploding the
     band labels per gender, not by a cross join.
     """
-    aged = silver_patients(patients, as_of).select(
-        "gender", "patient_id", C.age_band("age", bands).alias("age_band"))
+    return demographics_of_distinct(dedup_patients(patients), as_of, bands)
+
+
+def demographics_of_distinct(patients: DataFrame, as_of, bands=C.AGE_BANDS) -> DataFrame:
+    """The same for patients that are deduplicated already, such as the silver table."""
+    aged = patients.select("gender", "patient_id", C.age_band(C.age_in_years(as_of), bands).alias("age_band"))
     counts = aged.groupBy("gender", "age_band").agg(F.count("patient_id").alias("patient_count"))
     labels = F.array(*[F.lit(label) for _, _, label in bands])
     grid = counts.select("gender").distinct().select("gender", F.explode(labels).alias("age_band"))

@@ -1,10 +1,9 @@
 """Batch jobs over the change feed and the fact tables that write their results.
 
 * ``merge_changes_into_table`` applies the change feed to an admissions
-  table and replaces the stored table with the result.  When the target is
-  the table being read, the result is first checkpointed to the session's
-  checkpoint folder, which cuts the lineage back to the files being
-  replaced.
+  table and replaces the stored table with the result.  The stored table may
+  be the one that is read: a stop at any moment leaves it as it was or lets
+  the next run complete it.
 * ``quarantine_facts`` splits admissions and appointments into valid rows
   and quarantined rows with their reasons, and stores all four tables.
 """
@@ -20,16 +19,19 @@ from pyspark.sql import functions as F
 from wardline.operators import changes as chg
 from wardline.operators import quality
 from wardline.session import checkpoint_root
+from wardline.sources import files
 
 
-def merge_changes_into_table(spark: SparkSession, admissions: DataFrame, changes: DataFrame,
-                             target_path: str, reads_target: bool = False) -> DataFrame:
-    """Write the merged admissions to ``target_path`` (replacing it) and return the stored table."""
-    merged = chg.merge_admission_changes(admissions, changes)
-    if reads_target:
-        checkpoint_root(spark)
-        merged = merged.checkpoint()
-    merged.write.mode("overwrite").parquet(target_path)
+def merge_changes_into_table(spark: SparkSession, admissions: DataFrame | None, changes: DataFrame,
+                             target_path: str) -> DataFrame:
+    """Write the merged admissions to ``target_path`` (replacing it) and return the stored table.
+
+    Without ``admissions`` the changes are merged into the stored table itself.
+    """
+    if admissions is None:
+        files.finish_replacement(spark, target_path)
+        admissions = spark.read.parquet(target_path)
+    files.replace_parquet(chg.merge_admission_changes(admissions, changes), target_path)
     return spark.read.parquet(target_path)
 
 

@@ -11,11 +11,12 @@ gold   -> publish each table copied to its publication location
 Each job reads, transforms and writes in one lazy plan per table; row counts
 are taken with ``observe`` during the write, so no table is scanned twice.
 Every write replaces only its own table, so rerunning any job with the same
-parameters gives the same tables.
+parameters gives the same tables.  Row counts are logged.
 """
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -27,6 +28,8 @@ from wardline import schemas
 from wardline.operators import activity, kpis, patients as pat
 from wardline.sources import files
 
+log = logging.getLogger(__name__)
+
 SILVER_TABLES = ["departments", "patients", "admissions", "appointments"]
 GOLD_TABLES = ["admission_kpis", "waiting_list_kpis", "patient_demographics"]
 COUNT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
@@ -51,7 +54,10 @@ def write_tables_concurrently(writes: dict) -> list[tuple[str, int]]:
         return []
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
         futures = {name: pool.submit(job) for name, job in writes.items()}
-        return [(name, futures[name].result()) for name in writes]
+        counts = [(name, futures[name].result()) for name in writes]
+    for name, rows in counts:
+        log.info("%s: %d rows written", name, rows)
+    return counts
 
 
 def counts_frame(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
@@ -61,9 +67,9 @@ def counts_frame(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFram
 
 def extract_source_to_raw(spark: SparkSession, sources: dict[str, DataFrame], raw_root: str,
                           load_date) -> DataFrame:
-    """Land each source table, whole and unfiltered, as a CSV snapshot under ``load_date``."""
+    """Land each given source table, whole and unfiltered, as a CSV snapshot under ``load_date``."""
     writes = {}
-    for table in schemas.SOURCE_TABLE_ORDER:
+    for table in [t for t in schemas.SOURCE_TABLE_ORDER if t in sources]:
         df = sources[table].select(*[f.name for f in schemas.SOURCE_TABLES[table].fields])
         writes[table] = (lambda d=df, t=table: write_counted(
             d, lambda out: files.land_raw_snapshot(out, raw_root, t, load_date)))
@@ -73,6 +79,17 @@ def extract_source_to_raw(spark: SparkSession, sources: dict[str, DataFrame], ra
                          "row_count")
 
 
+def copy_patients_to_raw(patients: DataFrame, raw_root: str) -> DataFrame:
+    """Copy the patients table alone, as CSV at ``adf_extract/patients.csv``; returns the copy read back.
+
+    Dated snapshots of any table stay as they are.
+    """
+    columns = [f.name for f in schemas.PATIENTS.fields]
+    path = f"{raw_root.rstrip('/')}/adf_extract/patients.csv"
+    files.csv_sink(patients.select(*columns), path)
+    return files.empty_text_as_null(files.csv_scan(patients.sparkSession, path, schemas.PATIENTS))
+
+
 # Columns of the validation report, in the order they are first seen across the tables.
 REPORT_COLUMNS = list(dict.fromkeys(
     f.name for t in schemas.SOURCE_TABLE_ORDER for f in schemas.SOURCE_TABLES[t].fields))
@@ -161,14 +178,12 @@ def bronze_to_silver(spark: SparkSession, bronze_root: str, silver_root: str, as
 def gold_tables(silver: dict[str, DataFrame], as_of) -> dict[str, DataFrame]:
     """The three gold tables from silver tables.
 
-    Silver patients are already deduplicated; demographics only needs their
-    ages, which deduplicating again leaves unchanged.
+    Silver patients are already deduplicated, so demographics counts them as they are.
     """
     return {
         "admission_kpis": kpis.admission_kpis(silver["admissions"], silver["departments"]),
         "waiting_list_kpis": kpis.waiting_list_kpis(silver["appointments"], silver["departments"]),
-        "patient_demographics": pat.patient_demographics(
-            silver["patients"].select(*pat.PATIENT_COLUMNS), as_of),
+        "patient_demographics": pat.demographics_of_distinct(silver["patients"], as_of),
     }
 
 
@@ -182,31 +197,31 @@ def silver_to_gold(spark: SparkSession, silver_root: str, gold_root: str, as_of)
 
 
 def layer_tables(spark: SparkSession, layer_root: str) -> list[str]:
-    """Names of the tables (sub-folders holding data files) of a Parquet layer.
+    """Names of the tables of a layer: its folders, without those that hold working files."""
+    return [name for name in files.child_names(spark, layer_root) if not name.startswith(("_", "."))]
 
-    Only file names are listed; no data is read.
-    """
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(layer_root)
-    marker = "/" + layer_root.rstrip("/").split("://", 1)[-1].lstrip("/") + "/"
-    found = set()
-    for uri in listing.inputFiles():
-        path = "/" + uri.split("://", 1)[-1].lstrip("/")
-        if marker in path:
-            rel = path.split(marker, 1)[1]
-            if "/" in rel:
-                found.add(rel.split("/", 1)[0])
-    return sorted(found)
+
+def _publish_snapshots(spark: SparkSession, layer_root: str, target_root: str, table: str) -> int:
+    """Copy all dated CSV snapshots of one raw table, text as stored."""
+    columns = [f.name for f in schemas.SOURCE_TABLES[table].fields]
+    snapshots = files.csv_text_scan(spark, f"{layer_root.rstrip('/')}/{table}", [*columns, "load_date"])
+    return write_counted(snapshots, lambda df: df.write.mode("overwrite").options(**files.CSV_WRITE_OPTIONS)
+                         .partitionBy("load_date").csv(f"{target_root.rstrip('/')}/{table}"))
 
 
 def publish_layer(spark: SparkSession, layer_root: str, target_root: str,
                   tables: list[str] | None = None) -> DataFrame:
     """Copy each table of a layer to the target under the same name, replacing it there.
 
-    Tables at the target that the layer lacks are left alone.  Rows are
-    counted as they are copied.
+    A raw table is copied with all its dated CSV snapshots, any other as
+    Parquet.  Tables at the target that the layer lacks are left alone.  Rows
+    are counted as they are copied.
     """
     writes = {}
     for table in tables or layer_tables(spark, layer_root):
+        if table in schemas.SOURCE_TABLES and files.snapshot_dates(spark, layer_root, table):
+            writes[table] = lambda t=table: _publish_snapshots(spark, layer_root, target_root, t)
+            continue
         df = files.parquet_scan(spark, layer_root, table)
         writes[table] = (lambda d=df, t=table: write_counted(d, lambda out: files.parquet_sink(out, target_root, t)))
     return counts_frame(spark, write_tables_concurrently(writes))

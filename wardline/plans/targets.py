@@ -9,15 +9,18 @@ breaks a constraint leaves the targets as they were.
 
 from __future__ import annotations
 
-from functools import reduce
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardline import schemas
 from wardline.operators import quality
 from wardline.plans.layers import counts_frame, write_counted
 from wardline.sources import jdbc
 
+log = logging.getLogger(__name__)
+
 FACT_TABLES = ["admissions", "appointments"]
 DIMENSION_TABLES = ["departments", "patients"]
 
@@ -54,11 +57,10 @@ def register_source_tables(spark: SparkSession, root: str, prefix: str = "") ->
 
 def constraint_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Violations per table and constraint kind (key, not null, max length), zero rows when clean."""
-    from pyspark.sql import functions as F
     kinds = {"primary_key": quality.primary_key_violations(tables),
              "not_null": quality.not_null_violations(tables),
              "max_length": quality.max_length_violations(tables)}
-    return union_all([df.groupBy("table_name").agg(F.count(F.lit(1)).alias("violations"))
+    return quality.union_all([df.groupBy("table_name").agg(F.count(F.lit(1)).alias("violations"))
                       .select("table_name", F.lit(kind).alias("constraint"), "violations")
                       for kind, df in kinds.items()])
 
@@ -69,10 +71,11 @@ def check_constraints(tables: dict[str, DataFrame], enforce: bool, report_path:
     if report_path:
         report.coalesce(1).write.mode("overwrite").parquet(report_path)
         report = report.sparkSession.read.parquet(report_path)
-    if enforce:
-        sample = report.take(5)
-        if sample:
-            raise ConstraintViolation(f"constraints broken: {sample}")
+    broken = report.collect()  # one row per table and kind of constraint at most
+    for row in broken:
+        log.warning("%s breaks %s: %d violations", *row)
+    if enforce and broken:
+        raise ConstraintViolation(f"constraints broken: {broken}")
 
 
 def full_refresh_parquet(spark: SparkSession, tables: dict[str, DataFrame], root: str,
@@ -114,7 +117,7 @@ def full_refresh_jdbc(spark: SparkSession, tables: dict[str, DataFrame], url: st
     counts = []
     for table in DIMENSION_TABLES + FACT_TABLES:
         columns = [f.name for f in schemas.SOURCE_TABLES[table].fields]
-        rows = write_counted(tables[table].select(*columns).coalesce(max_connections),
+        rows = write_counted(tables[table].select(*columns).repartition(max_connections),
                              lambda df, t=table: df.write.option("batchsize", batch_size)
                              .mode("append").jdbc(url, t, properties=props))
         counts.append((table, rows))
@@ -124,7 +127,3 @@ def full_refresh_jdbc(spark: SparkSession, tables: dict[str, DataFrame], url: st
 def append_rows(batch: DataFrame, target_path: str, columns: list[str]) -> None:
     """Append the listed columns of ``batch`` to a Parquet table; existing rows are untouched."""
     batch.select(*columns).write.mode("append").parquet(target_path)
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -52,11 +52,24 @@ MISSING_TOKENS = ["#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-na
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, asked of the path's Hadoop file system (no Spark job)."""
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    jvm_path, fs = _hadoop_path(spark, path)
     return bool(fs.exists(jvm_path))
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """The path and its file system, so that any store Spark can read works."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path, jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def child_names(spark: SparkSession, path: str, folders: bool = True) -> list[str]:
+    """Names of the folders (or files) directly below a folder; none if it does not exist."""
+    jvm_path, fs = _hadoop_path(spark, path)
+    if not fs.exists(jvm_path):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(jvm_path) if s.isDirectory() == folders)
+
+
 def day_text(day) -> str:
     if isinstance(day, (dt.date, dt.datetime)):
         return day.strftime("%Y-%m-%d")
@@ -108,33 +121,67 @@ def read_raw_snapshot(spark: SparkSession, raw_root: str, table: str, load_date,
 
 
 def snapshot_dates(spark: SparkSession, raw_root: str, table: str) -> list[str]:
-    """Load dates that hold a snapshot of ``table``, oldest first (from file names only)."""
+    """Load dates that hold a finished snapshot of ``table``, oldest first (from folder names only)."""
     folder = f"{raw_root.rstrip('/')}/{table}"
-    if not path_exists(spark, folder):
-        return []
-    files = spark.read.format("text").load(folder).inputFiles()
-    dates = set()
-    for name in files:
-        for part in name.split("/"):
-            if part.startswith("load_date="):
-                dates.add(part.split("=", 1)[1])
-    return sorted(dates)
+    return [name.split("=", 1)[1] for name in child_names(spark, folder)
+            if name.startswith("load_date=") and path_exists(spark, f"{folder}/{name}/_SUCCESS")]
 
 
 def parquet_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}"
 
 
+def _staged_path(path: str) -> str:
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/_next_{name}"
+
+
+def replace_parquet(df: DataFrame, path: str) -> None:
+    """Replace a Parquet table so that a stop at any moment loses nothing.
+
+    The new rows are first written whole to a folder beside the table; only
+    then are the old files dropped and the new ones moved in.  A stop before
+    that leaves the old table as it was; after one in between,
+    ``finish_replacement`` moves the rest.  ``df`` may read the table itself.
+    """
+    df.write.mode("overwrite").parquet(_staged_path(path))
+    finish_replacement(df.sparkSession, path)
+
+
+def finish_replacement(spark: SparkSession, path: str) -> None:
+    """Complete a replacement of the table at ``path`` that was stopped; does nothing otherwise."""
+    staged = _staged_path(path)
+    if not path_exists(spark, f"{staged}/_SUCCESS"):
+        return
+    if not path_exists(spark, f"{staged}/_EMPTIED"):
+        spark.createDataFrame([], spark.read.parquet(staged).schema).write.mode("overwrite").parquet(path)
+        _, fs = _hadoop_path(spark, staged)
+        fs.create(_hadoop_path(spark, f"{staged}/_EMPTIED")[0]).close()
+    for name in child_names(spark, staged, folders=False):
+        if not name.startswith(("_", ".")):
+            _rename(spark, f"{staged}/{name}", f"{path}/{name}")
+    _rename(spark, f"{staged}/_SUCCESS", f"{staged}/_MOVED")
+    spark.catalog.refreshByPath(path)
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    jvm_path, fs = _hadoop_path(spark, source)
+    if not fs.rename(jvm_path, _hadoop_path(spark, target)[0]):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def parquet_sink(df: DataFrame, root: str, table: str) -> str:
-    """Replace a layer table's folder with new Parquet files; returns the folder."""
+    """Replace a layer table with new rows; returns its folder."""
     path = parquet_path(root, table)
-    df.write.mode("overwrite").parquet(path)
+    replace_parquet(df, path)
     return path
 
 
 def parquet_scan(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Read one table of a layer."""
-    return spark.read.parquet(parquet_path(root, table))
+    """Read one table of a layer, completing a replacement that was stopped."""
+    path = parquet_path(root, table)
+    finish_replacement(spark, path)
+    return spark.read.parquet(path)
 
 
 def _strict_value(name: str, data_type: T.DataType):

@@ -52,7 +52,7 @@ def read_source_tables(spark: SparkSession, url: str, partitions: int = 8,
 def jdbc_bulk_insert(df: DataFrame, url: str, table: str, columns: list[str], batch_size: int = 10_000,
                      max_connections: int = 8, properties: dict[str, str] | None = None) -> None:
     """Append the listed columns to a table in batches, one connection per partition."""
-    (df.select(*columns).coalesce(max_connections).write.option("batchsize", batch_size)
+    (df.select(*columns).repartition(max_connections).write.option("batchsize", batch_size)
      .mode("append").jdbc(url, table, properties=dict(properties or {})))
 
 

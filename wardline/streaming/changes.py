@@ -1,43 +1,46 @@
 """Streaming jobs over the admission change feed.
 
-The feed is a folder that receives Parquet files of change messages in
-arrival order.  Every job keeps its progress in a checkpoint folder, so a
-stopped job resumes where it left off, and every per-batch write is
-idempotent, so a batch replayed after a failure changes nothing twice.
-
-* ``stream_changes_to_bronze`` appends each change once to a bronze change
-  table partitioned by the UTC day of the change.  A re-delivered copy has
-  the same ``changed_at`` as its original, so only that day's partition is
-  probed for ids already landed (dynamic partition pruning on a semi-join).
-* ``stream_admission_state`` keeps a current-state admissions table.  Rows
-  carry the version (``changed_at``, ``change_id``) of the change that wrote
-  them, and a DELETE leaves a tombstone, so an older change arriving late
-  never overwrites a newer one and replays are harmless.  The table is
-  split into hash buckets of ``admission_id``; a batch rewrites only the
-  buckets it touches (dynamic partition overwrite).  Per-bucket census
-  partials (open admissions per department) are recomputed from the
-  rewritten buckets, which keeps the live census exact.
-* ``stream_hourly_change_counts`` counts distinct changes per UTC hour of
-  ``changed_at`` and op with a watermark wide enough for the feed's
-  lateness; each batch upserts the absolute counts of the hours it touched.
+The feed is a folder that receives Parquet files of change messages, in any
+order.  Every job keeps its progress in a checkpoint folder, which belongs to the
+job's tables: both are kept, moved and dropped together.
+
+Every table a stream writes is a log.  A micro-batch writes one new folder named
+after its batch id (``batch_id=<n>``), so a batch that is run again after a stop
+overwrites its own unfinished folder and changes nothing else, and a batch costs
+as much as its own changes, not as the table.  Readers merge the log.
+
+* ``stream_changes_to_bronze`` lands each change once, split by the UTC day of
+  the change.  Copies of a change agree in that day, so only the batch's own days
+  are probed for changes already landed.
+* ``stream_hourly_change_counts`` lands the batch in bronze and counts the
+  touched days again from there, however late a change arrives.
+* ``stream_admission_state`` logs the latest change per admission of each batch.
+  The current table is the snapshot with the log merged in.  Now and then the log
+  is folded into one change per admission.
+* ``stream_readmission_alerts`` works out the alerts of the batch's patients
+  again, from all discharges known by then.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wardline import schemas
 from wardline.functions import clinical as C
 from wardline.operators import changes as chg
+from wardline.operators.readmissions import readmission_alerts
 from wardline.sources import files
 
-ROW_COLUMNS = schemas.ADMISSION_ROW_COLUMNS
 CHANGE_COLUMNS = chg.CHANGE_COLUMNS
-# Hash buckets of the admission state table; size so one bucket is a few hundred MB.
-DEFAULT_STATE_BUCKETS = 64
-# The feed promises changes arrive at most three days late; keep a margin.
-DEFAULT_ALLOWED_LATENESS = "4 days"
+# Batches after which the state's change log is folded into one change per admission.
+BATCHES_PER_FOLD = 100
+
+BRONZE_SCHEMA = T.StructType([*schemas.ADMISSION_CHANGES.fields, T.StructField("batch_id", T.LongType()),
+                              T.StructField("change_date", T.DateType())])
 
 
 def read_feed(spark: SparkSession, feed_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -48,205 +51,200 @@ def read_feed(spark: SparkSession, feed_dir: str, files_per_batch: int | None =
     return reader.parquet(feed_dir)
 
 
-def _read_optional(spark: SparkSession, path: str) -> DataFrame | None:
-    if not files.path_exists(spark, f"{path}/_SUCCESS"):
-        return None
-    return spark.read.parquet(path)
-
-
-def _run(stream_writer, checkpoint_dir: str) -> None:
-    query = stream_writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+def _run(feed: DataFrame, checkpoint_dir: str, apply_batch: Callable[[DataFrame, int], None]) -> None:
+    """Process what has arrived and stop; a later call continues from the checkpoint."""
+    query = (feed.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint_dir)
+             .trigger(availableNow=True).start())
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
+def _write_batch(rows: DataFrame, table_dir: str, batch_id: int, *partitions: str) -> None:
+    if partitions:  # one file per folder and task would be many small ones
+        rows = rows.repartition(*partitions)
+    rows.write.mode("overwrite").partitionBy(*partitions).parquet(f"{table_dir}/batch_id={batch_id}")
+
+
+def _read_log(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
+    """All batches of a table; empty before the first one."""
+    if not files.child_names(spark, table_dir):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table_dir)
+
+
 # Landing changes in bronze.
 
-def append_new_changes(batch: DataFrame, bronze_dir: str) -> None:
-    """Append the batch's changes that bronze does not hold yet, first received copy only."""
-    spark = batch.sparkSession
+def change_days(batch: DataFrame) -> list:
+    """The UTC days of the batch's changes: a few values, used to prune what is read."""
+    return [row[0] for row in batch.select(C.utc_date("changed_at")).distinct().collect()]
+
+
+def landed_changes(spark: SparkSession, bronze_dir: str, days: list) -> DataFrame:
+    """Changes of the given days in bronze, with the batch that landed them."""
+    return _read_log(spark, bronze_dir, BRONZE_SCHEMA).where(F.col("change_date").isin(days))
+
+
+def append_new_changes(batch: DataFrame, batch_id: int, bronze_dir: str) -> list:
+    """Land the batch's changes that bronze does not hold yet; returns their days.
+
+    A copy received earlier than the landed one is landed as well, and readers
+    prefer it.
+    """
+    days = change_days(batch)
     first = chg.dedup_admission_changes(batch).withColumn("change_date", C.utc_date("changed_at"))
-    existing = _read_optional(spark, bronze_dir)
-    if existing is not None:
-        days = first.select("change_date").distinct()
-        landed = existing.join(days, "change_date", "left_semi").select("change_id")
-        first = first.join(landed, "change_id", "left_anti")
-    first.write.mode("append").partitionBy("change_date").parquet(bronze_dir)
+    landed = (landed_changes(batch.sparkSession, bronze_dir, days).where(F.col("batch_id") < batch_id)
+              .select(F.col("change_id").alias("landed_id"), F.col("received_at").alias("landed_at")))
+    fresh = first.join(landed, (F.col("change_id") == F.col("landed_id")) & (F.col("landed_at") <= F.col("received_at")),
+                       "left_anti")
+    _write_batch(fresh, bronze_dir, batch_id, "change_date")
+    return days
 
 
 def stream_changes_to_bronze(spark: SparkSession, feed_dir: str, bronze_dir: str, checkpoint_dir: str,
                              files_per_batch: int | None = None) -> DataFrame:
     """Land every change of the feed once in the bronze change table; returns that table."""
-    writer = read_feed(spark, feed_dir, files_per_batch).writeStream.foreachBatch(
-        lambda batch, _: append_new_changes(batch, bronze_dir))
-    _run(writer, checkpoint_dir)
+    _run(read_feed(spark, feed_dir, files_per_batch), checkpoint_dir,
+         lambda batch, batch_id: append_new_changes(batch, batch_id, bronze_dir))
     return read_bronze_changes(spark, bronze_dir)
 
 
 def read_bronze_changes(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    return spark.read.parquet(bronze_dir).select(*CHANGE_COLUMNS)
+    """One row per change: the copy received first."""
+    return chg.dedup_admission_changes(_read_log(spark, bronze_dir, BRONZE_SCHEMA))
 
 
-# Current admission state.
+# Hourly change counts.
 
-def _bucket(n: int):
-    return F.pmod(F.xxhash64("admission_id"), F.lit(n)).cast("int")
+HOUR_SCHEMA = "window_start timestamp, window_end timestamp, op string, changes long, batch_id long"
 
 
-def _version_struct(changed_at, change_id, received_rank):
-    return F.struct(changed_at.alias("at"), change_id.alias("id"), received_rank.alias("rx"))
+def update_hour_counts(batch: DataFrame, batch_id: int, bronze_dir: str, result_dir: str) -> None:
+    """Land the batch, then count every day it touches again from bronze."""
+    spark = batch.sparkSession
+    days = append_new_changes(batch, batch_id, bronze_dir)
+    known = landed_changes(spark, bronze_dir, days).where(F.col("batch_id") <= batch_id)
+    hour = C.utc_hour_start("changed_at")
+    counts = (known.groupBy(hour.alias("window_start"), "op").agg(F.count_distinct("change_id").alias("changes"))
+              .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "op", "changes"))
+    _write_batch(counts, result_dir, batch_id)
 
 
-def _received_rank(received_at):
-    """Orders copies of one change so the copy received first ranks highest."""
-    return -F.unix_micros(received_at)
+def read_hour_counts(spark: SparkSession, result_dir: str) -> DataFrame:
+    """The latest count per hour and op; counts only grow, so it is the largest."""
+    log = _read_log(spark, result_dir, T.StructType.fromDDL(HOUR_SCHEMA))
+    return log.groupBy("window_start", "window_end", "op").agg(F.max("changes").alias("changes"))
 
 
-def initial_state(admissions: DataFrame, buckets: int) -> DataFrame:
-    """The snapshot as state rows: distinct rows, no version, not deleted."""
-    return admissions.select(*ROW_COLUMNS).distinct().select(
-        *ROW_COLUMNS,
-        F.lit(None).cast("timestamp").alias("version_at"),
-        F.lit(None).cast("long").alias("version_id"),
-        F.lit(None).cast("long").alias("version_rx"),
-        F.lit(False).alias("deleted"),
-        _bucket(buckets).alias("bucket"))
+def stream_hourly_change_counts(spark: SparkSession, feed_dir: str, bronze_dir: str, result_dir: str,
+                                checkpoint_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Distinct changes per UTC hour of ``changed_at`` and op; returns the result table."""
+    _run(read_feed(spark, feed_dir, files_per_batch), checkpoint_dir,
+         lambda batch, batch_id: update_hour_counts(batch, batch_id, bronze_dir, result_dir))
+    return read_hour_counts(spark, result_dir)
 
 
-def apply_changes(current: DataFrame, batch: DataFrame, buckets: int) -> DataFrame:
-    """New state rows of the buckets the batch touches.
+# Current admission state.
 
-    For each admission with changes in the batch, its latest change wins
-    over the stored rows unless a stored row carries a newer version.  A
-    version is (changed_at, change_id), and between two copies of one
-    change the one received first wins, so the result does not depend on
-    the order in which batches arrive or are replayed.
-    """
-    winners = chg.latest_changes(batch).select(
-        *ROW_COLUMNS, "op",
-        F.col("changed_at").alias("version_at"), F.col("change_id").alias("version_id"),
-        _received_rank(F.col("received_at")).alias("version_rx"),
-        _bucket(buckets).alias("bucket"))
-    touched = current.join(winners.select("bucket").distinct(), "bucket", "left_semi")
-    stored_version = touched.groupBy("admission_id").agg(
-        F.max(_version_struct(F.col("version_at"), F.col("version_id"), F.col("version_rx"))).alias("_stored"))
-    challengers = winners.join(stored_version, "admission_id", "left")
-    newer = (F.col("_stored").isNull() | F.col("_stored").getField("at").isNull()
-             | (_version_struct(F.col("version_at"), F.col("version_id"), F.col("version_rx"))
-                > F.col("_stored")))
-    accepted = challengers.where(newer)
-    replaced = touched.join(accepted.select("admission_id"), "admission_id", "left_anti")
-    incoming = accepted.select(
-        *[F.when(F.col("op") == "DELETE", F.lit(None)).otherwise(F.col(c)).alias(c) if c != "admission_id"
-          else F.col(c) for c in ROW_COLUMNS],
-        "version_at", "version_id", "version_rx", (F.col("op") == "DELETE").alias("deleted"), "bucket")
-    return replaced.unionByName(incoming)
-
-
-def census_partials(state_rows: DataFrame) -> DataFrame:
-    """Open admissions per (bucket, department) among live state rows.
-
-    Every bucket present in ``state_rows`` gets at least one row (a null
-    department with 0), so rewriting a bucket whose last open stay closed
-    replaces its old partials.
-    """
-    open_rows = state_rows.where(~F.col("deleted") & F.col("discharge_date").isNull())
-    partials = open_rows.groupBy("bucket", "department_id").agg(
-        F.count_distinct("admission_id").alias("open_admissions"))
-    placeholders = state_rows.select("bucket").distinct().select(
-        "bucket", F.lit(None).cast("long").alias("department_id"), F.lit(0).cast("long").alias("open_admissions"))
-    return partials.unionByName(placeholders)
+STATE_LOG_SCHEMA = T.StructType([*schemas.ADMISSION_CHANGES.fields, T.StructField("batch_id", T.LongType())])
 
 
-def _overwrite_buckets(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
+def start_state(spark: SparkSession, admissions: DataFrame, state_dir: str) -> None:
+    """Store the snapshot the state starts from, unless an earlier run has."""
+    snapshot = f"{state_dir}/snapshot"
+    files.finish_replacement(spark, snapshot)
+    if not files.path_exists(spark, snapshot):
+        files.replace_parquet(admissions.select(*schemas.ADMISSION_ROW_COLUMNS).distinct(), snapshot)
 
 
-def upsert_state_batch(batch: DataFrame, state_dir: str, census_dir: str | None, buckets: int) -> None:
-    """Apply one micro-batch of changes to the state (and census partials) tables."""
-    spark = batch.sparkSession
-    current = spark.read.parquet(state_dir)
-    new_rows = apply_changes(current, batch, buckets).checkpoint()
-    _overwrite_buckets(new_rows, state_dir)
-    if census_dir:
-        _overwrite_buckets(census_partials(new_rows), census_dir)
-
-
-def _initialise_state(spark: SparkSession, admissions: DataFrame, state_dir: str,
-                      census_dir: str | None, buckets: int) -> None:
-    marker = f"{state_dir}_initialised"
-    if _read_optional(spark, marker) is not None:
-        return
-    state = initial_state(admissions, buckets)
-    state.write.mode("overwrite").partitionBy("bucket").parquet(state_dir)
-    if census_dir:
-        census = census_partials(spark.read.parquet(state_dir))
-        census.write.mode("overwrite").partitionBy("bucket").parquet(census_dir)
-    spark.range(1).write.mode("overwrite").parquet(marker)
+def _last_fold(spark: SparkSession, state_dir: str, before: int | None = None) -> int:
+    """Last batch that a finished fold covers, -1 without one."""
+    done = [int(name.split("=")[1]) for name in files.child_names(spark, f"{state_dir}/folded")
+            if files.path_exists(spark, f"{state_dir}/folded/{name}/_SUCCESS")]
+    return max([n for n in done if before is None or n < before], default=-1)
+
+
+def state_changes(spark: SparkSession, state_dir: str, upto: int | None = None) -> DataFrame:
+    """The logged changes of the state table: the last fold and the batches after it."""
+    fold = _last_fold(spark, state_dir, upto)
+    log = _read_log(spark, f"{state_dir}/changes", STATE_LOG_SCHEMA).where(F.col("batch_id") > fold)
+    if upto is not None:
+        log = log.where(F.col("batch_id") <= upto)
+    log = log.select(*CHANGE_COLUMNS)
+    return log if fold < 0 else log.unionByName(spark.read.parquet(f"{state_dir}/folded/upto={fold}"))
+
+
+def log_latest_changes(batch: DataFrame, batch_id: int, state_dir: str, batches_per_fold: int = BATCHES_PER_FOLD) -> None:
+    """Log the batch's latest change per admission, deletions included.
+
+    Changes keep their version (``changed_at``, ``change_id``), so an older
+    change that arrives late never wins over a newer one.
+    """
+    _write_batch(chg.latest_changes(batch).select(*CHANGE_COLUMNS), f"{state_dir}/changes", batch_id)
+    if (batch_id + 1) % batches_per_fold == 0:
+        folded = chg.latest_changes(state_changes(batch.sparkSession, state_dir, batch_id))
+        folded.select(*CHANGE_COLUMNS).write.mode("overwrite").parquet(f"{state_dir}/folded/upto={batch_id}")
 
 
 def stream_admission_state(spark: SparkSession, admissions: DataFrame, feed_dir: str, state_dir: str,
-                           checkpoint_dir: str, census_dir: str | None = None,
-                           buckets: int = DEFAULT_STATE_BUCKETS,
-                           files_per_batch: int | None = None) -> DataFrame:
-    """Keep the current-state admissions table up to date from the feed; returns the live rows."""
-    _initialise_state(spark, admissions, state_dir, census_dir, buckets)
-    writer = read_feed(spark, feed_dir, files_per_batch).writeStream.foreachBatch(
-        lambda batch, _: upsert_state_batch(batch, state_dir, census_dir, buckets))
-    _run(writer, checkpoint_dir)
+                           checkpoint_dir: str, files_per_batch: int | None = None,
+                           batches_per_fold: int = BATCHES_PER_FOLD) -> DataFrame:
+    """Keep the current-state admissions table up to date from the feed; returns its rows."""
+    start_state(spark, admissions, state_dir)
+    _run(read_feed(spark, feed_dir, files_per_batch), checkpoint_dir,
+         lambda batch, batch_id: log_latest_changes(batch, batch_id, state_dir, batches_per_fold))
     return current_admissions(spark, state_dir)
 
 
 def current_admissions(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The live admissions rows of a state table (tombstones left out)."""
-    return spark.read.parquet(state_dir).where(~F.col("deleted")).select(*ROW_COLUMNS)
+    """The admissions as of all changes logged so far."""
+    return chg.merge_admission_changes(spark.read.parquet(f"{state_dir}/snapshot"), state_changes(spark, state_dir))
 
 
-def department_census(spark: SparkSession, census_dir: str, departments: DataFrame) -> DataFrame:
-    """Open admissions per department from the census partials, zero included."""
-    totals = spark.read.parquet(census_dir).groupBy("department_id").agg(
-        F.sum("open_admissions").cast("long").alias("open_admissions"))
+def department_census(admissions: DataFrame, departments: DataFrame) -> DataFrame:
+    """Distinct open admissions per department, zero included."""
+    totals = (admissions.where(F.col("discharge_date").isNull()).select("department_id", "admission_id").distinct()
+              .groupBy("department_id").agg(F.count("admission_id").alias("open_admissions")))
     return (departments.select("department_id").join(totals, "department_id", "left")
             .select("department_id", F.coalesce("open_admissions", F.lit(0).cast("long")).alias("open_admissions")))
 
 
 def live_department_census(spark: SparkSession, admissions: DataFrame, departments: DataFrame,
-                           feed_dir: str, state_dir: str, census_dir: str, checkpoint_dir: str,
-                           buckets: int = DEFAULT_STATE_BUCKETS,
+                           feed_dir: str, state_dir: str, checkpoint_dir: str,
                            files_per_batch: int | None = None) -> DataFrame:
-    """Run the state stream with census upkeep; returns open admissions per department."""
-    stream_admission_state(spark, admissions, feed_dir, state_dir, checkpoint_dir, census_dir, buckets,
-                           files_per_batch)
-    return department_census(spark, census_dir, departments)
+    """Bring the state table up to date; returns open admissions per department."""
+    current = stream_admission_state(spark, admissions, feed_dir, state_dir, checkpoint_dir, files_per_batch)
+    return department_census(current, departments)
 
 
-# Hourly change counts.
+# Readmission alerts.
 
-def upsert_hour_counts(batch: DataFrame, result_dir: str) -> None:
-    """Replace the counts of the (hour, op) groups in the batch with their new totals."""
-    spark = batch.sparkSession
-    fresh = batch.select("window_start", "window_end", "op", "changes")
-    existing = _read_optional(spark, result_dir)
-    if existing is not None:
-        kept = existing.join(fresh.select("window_start", "op"), ["window_start", "op"], "left_anti")
-        fresh = kept.unionByName(fresh).checkpoint()
-    fresh.write.mode("overwrite").parquet(result_dir)
+ALERT_COLUMNS = ["change_id", "admission_id", "patient_id", "department_id", "admission_date", "previous_discharge_date"]
+ALERT_SCHEMA = ("change_id long, admission_id long, patient_id long, department_id long, admission_date date, "
+                "previous_discharge_date date, batch_id long")
 
 
-def stream_hourly_change_counts(spark: SparkSession, feed_dir: str, result_dir: str, checkpoint_dir: str,
-                                allowed_lateness: str = DEFAULT_ALLOWED_LATENESS,
-                                files_per_batch: int | None = None) -> DataFrame:
-    """Distinct changes per UTC hour of ``changed_at`` and op; returns the result table."""
-    feed = read_feed(spark, feed_dir, files_per_batch)
-    distinct = (feed.withWatermark("changed_at", allowed_lateness)
-                .dropDuplicates(["change_id", "changed_at"]))
-    counts = (distinct.groupBy(F.window("changed_at", "1 hour"), "op")
-              .agg(F.count(F.lit(1)).alias("changes"))
-              .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                      "op", "changes"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        lambda batch, _: upsert_hour_counts(batch, result_dir))
-    _run(writer, checkpoint_dir)
-    return spark.read.parquet(result_dir).select("window_start", "window_end", "op", "changes")
+def update_alerts(batch: DataFrame, batch_id: int, admissions: DataFrame, bronze_dir: str, alerts_dir: str) -> None:
+    """Land the batch, then write the alerts of its patients as far as they are known."""
+    spark = batch.sparkSession
+    append_new_changes(batch, batch_id, bronze_dir)
+    patients = batch.select("patient_id").where(F.col("patient_id").isNotNull()).distinct()
+    known = _read_log(spark, bronze_dir, BRONZE_SCHEMA).where(F.col("batch_id") <= batch_id)
+    alerts = readmission_alerts(admissions.join(patients, "patient_id", "left_semi"),
+                                known.join(patients, "patient_id", "left_semi"))
+    _write_batch(alerts.select(*ALERT_COLUMNS), alerts_dir, batch_id)
+
+
+def read_alerts(spark: SparkSession, alerts_dir: str) -> DataFrame:
+    """One row per alert with the latest discharge found; later batches can only find later ones."""
+    rest = [c for c in ALERT_COLUMNS if c != "previous_discharge_date"]
+    log = _read_log(spark, alerts_dir, T.StructType.fromDDL(ALERT_SCHEMA))
+    return log.groupBy(*rest).agg(F.max("previous_discharge_date").alias("previous_discharge_date"))
+
+
+def stream_readmission_alerts(spark: SparkSession, admissions: DataFrame, feed_dir: str, bronze_dir: str,
+                              alerts_dir: str, checkpoint_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Newly admitted patients who left hospital 0 to 30 days before; returns the alerts."""
+    _run(read_feed(spark, feed_dir, files_per_batch), checkpoint_dir,
+         lambda batch, batch_id: update_alerts(batch, batch_id, admissions, bronze_dir, alerts_dir))
+    return read_alerts(spark, alerts_dir)
