@@ -204,21 +204,40 @@ def diagnosis_cooccurrence(admissions: DataFrame) -> DataFrame:
                     (F.col("patients").cast("double") * patients / (F.col("a").cast("double") * F.col("b"))).alias("lift")))
 
 
+DASHBOARD_KEYS = ["hospital_site", "department_name", "month"]
+DASHBOARD_LEVELS = [DASHBOARD_KEYS, ["hospital_site", "month"], ["month"], ["hospital_site", "department_name"],
+                    ["hospital_site"], []]
+
+
 def activity_dashboard(admissions: DataFrame, appointments: DataFrame, departments: DataFrame) -> DataFrame:
     """Monthly activity per department with all subtotals, each id and patient counted once per group.
 
     Six levels: site, department and month; site and month; month; site and
     department; site; everything.  A column a level does not group by is null.
+
+    An id's distinct places (site, department, month) are few.  In each level it
+    counts in the first of its places within a group, so the subtotals are
+    plain sums over the months of departments instead of distinct counts over
+    every row at six levels.
     """
-    stays = admissions.select("department_id", C.month_start("admission_date").alias("month"), "patient_id", "admission_id")
-    visits = appointments.select("department_id", C.month_start("appointment_date").alias("month"), "patient_id",
-                                 "appointment_id", F.when(F.col("waiting_days") > C.BREACH_DAYS, F.col("appointment_id")).alias("late_id"))
-    events = attach_department(stays.unionByName(visits, allowMissingColumns=True), departments, "inner")
-    site, name, month = F.col("hospital_site"), F.col("department_name"), F.col("month")
-    return (events.groupingSets([[site, name, month], [site, month], [month], [site, name], [site], []], site, name, month)
-            .agg(F.count_distinct("admission_id").alias("admissions"),
-                 F.count_distinct("appointment_id").alias("appointments"),
-                 F.count_distinct("late_id").alias("over_18_weeks"),
-                 F.count_distinct("patient_id").alias("patients"), F.count(F.lit(1)).alias("rows"))
-            .where(F.col("rows") > 0)
-            .select("hospital_site", "department_name", "month", "admissions", "appointments", "over_18_weeks", "patients"))
+    stays = admissions.select("department_id", C.month_start("admission_date").alias("month"), F.array(
+        F.struct(F.lit("admissions").alias("kind"), F.col("admission_id").alias("id")),
+        F.struct(F.lit("patients").alias("kind"), F.col("patient_id").alias("id"))).alias("ids"))
+    late = F.when(C.over_18_weeks(), F.col("appointment_id"))
+    visits = appointments.select("department_id", C.month_start("appointment_date").alias("month"), F.array(
+        F.struct(F.lit("appointments").alias("kind"), F.col("appointment_id").alias("id")),
+        F.struct(F.lit("over_18_weeks").alias("kind"), late.alias("id")),
+        F.struct(F.lit("patients").alias("kind"), F.col("patient_id").alias("id"))).alias("ids"))
+    places = (attach_department(stays.unionByName(visits), departments, "inner")
+              .select(*DASHBOARD_KEYS, F.inline("ids")).where(F.col("id").isNotNull()).distinct())
+    firsts = [(F.row_number().over(Window.partitionBy("kind", "id", *level).orderBy(*DASHBOARD_KEYS)) == 1).cast("int")
+              .alias(f"first_{i}") for i, level in enumerate(DASHBOARD_LEVELS)]
+    months = (places.repartition("kind", "id").select("kind", *DASHBOARD_KEYS, *firsts)
+              .groupBy("kind", *DASHBOARD_KEYS).agg(*[F.sum(f"first_{i}").alias(f"n_{i}") for i in range(len(firsts))]))
+    levels = F.array(*[F.struct(F.lit(i).alias("level"), *[
+        (F.col(k) if k in level else F.lit(None).cast("date" if k == "month" else "string")).alias(k) for k in DASHBOARD_KEYS],
+        F.col(f"n_{i}").alias("n")) for i, level in enumerate(DASHBOARD_LEVELS)])
+    kinds = ["admissions", "appointments", "over_18_weeks", "patients"]
+    return (months.select("kind", F.inline(levels)).groupBy("level", *DASHBOARD_KEYS)
+            .agg(*[F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("n"))), F.lit(0)).alias(k) for k in kinds])
+            .drop("level"))
