@@ -67,4 +67,7 @@ def test_ngram_counts_do_not_depend_on_the_step(monkeypatch):
     codes = np.random.default_rng(2).integers(97, 123, 5000)
     whole = linear.ngram_counts(codes)
     monkeypatch.setattr(linear, "CODES_PER_STEP", 700)
-    assert (linear.ngram_counts(codes) == whole).all() and whole.sum() == 3 * 5000 - 3
+    for one, other in zip(linear.ngram_counts(codes), whole):
+        assert (one == other).all()
+    assert whole[1].sum() == 3 * 5000 - 3 and len(set(whole[0])) == len(whole[0])
+    assert [len(x) for x in linear.ngram_counts(codes[:0])] == [0, 0]

@@ -46,7 +46,7 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     found, documents = np.zeros(SLOTS, dtype=np.int64), 0
     for batch in batches:
         for text in batch.column(0):
-            found += ngram_counts(letter_codes(text.as_py() or "")) > 0
+            found[ngram_counts(letter_codes(text.as_py() or ""))[0]] += 1
             documents += 1
     slots = np.flatnonzero(found)
     yield pa.RecordBatch.from_arrays([pa.array(np.r_[-1, slots]), pa.array(np.r_[documents, found[slots]])],
@@ -65,14 +65,15 @@ def inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
 SPARSE = "struct<slots: array<int>, counts: array<int>>"
 
 
-def _sparse_counts(texts: pa.Array) -> pa.Array:
-    slots, counts = [], []
-    for text in texts:
-        all_counts = ngram_counts(letter_codes(text.as_py() or ""))
-        slots.append(np.flatnonzero(all_counts).astype(np.int32))
-        counts.append(np.minimum(all_counts[slots[-1]], 2 ** 31 - 1).astype(np.int32))
+def sparse_column(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.Array:
+    """N-gram counts of several texts as an Arrow column of type ``SPARSE``."""
     kind = pa.list_(pa.int32())
-    return pa.StructArray.from_arrays([pa.array(slots, kind), pa.array(counts, kind)], names=["slots", "counts"])
+    return pa.StructArray.from_arrays([pa.array([part[i].astype(np.int32) for part in found], kind) for i in (0, 1)],
+                                      names=["slots", "counts"])
+
+
+def _sparse_counts(texts: pa.Array) -> pa.Array:
+    return sparse_column([ngram_counts(letter_codes(t.as_py() or "")) for t in texts])
 
 
 @dataclass(frozen=True)
@@ -84,7 +85,7 @@ class LanguageModel:
         codes = letter_codes(text or "")
         if self.model is None or not len(codes):
             return UNDETERMINED, 0.0
-        chances = self.model.probabilities(ngram_counts(codes))
+        chances = self.model.probabilities(*ngram_counts(codes))
         best = int(chances.argmax())
         return self.languages[best], float(chances[best])
 
@@ -110,8 +111,7 @@ def train_language_model(labelled: DataFrame, sample_documents: int = SAMPLE_DOC
               .dropDuplicates(["draw", "lang"]).select("lang", "draw", arrow_udf(_sparse_counts, SPARSE)("text").alias("n"))
               .orderBy("draw", "lang").limit(sample_documents).toArrow())
     labels = np.array([languages.index(lang) for lang in sample["lang"].to_pylist()])
-    examples = [(np.array(n["slots"]), np.array(n["counts"])) for n in (x.as_py() for x in sample["n"])]
-    examples = [(s.astype(np.int64), c) for s, c in examples]
+    examples = [(np.array(n["slots"], dtype=np.int64), np.array(n["counts"])) for n in (x.as_py() for x in sample["n"])]
     held = np.arange(len(labels)) % HOLD_BACK == HOLD_BACK - 1
     fitted = train([e for e, h in zip(examples, held) if not h], np.eye(len(languages))[labels[~held]], idf)
     return LanguageModel(languages, calibrate(fitted, [e for e, h in zip(examples, held) if h], labels[held]))

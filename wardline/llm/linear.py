@@ -11,33 +11,31 @@ from dataclasses import dataclass
 
 import numpy as np
 
-SLOTS = 1 << 15
+SLOTS = 1 << 15  # at most 2**16
+HASH_SHIFT = np.uint32(32 - (SLOTS - 1).bit_length())
 CODES_PER_STEP = 1 << 20
 
 
-def ngram_counts(codes: np.ndarray, longest: int = 3, slots: int = SLOTS) -> np.ndarray:
-    """Counts of all 1- to ``longest``-grams of a sequence of character codes, hashed to ``slots``."""
-    counts = np.zeros(slots, dtype=np.int64)
-    shift = np.uint32(32 - (slots - 1).bit_length())
+def ngram_counts(codes: np.ndarray, longest: int = 3) -> tuple[np.ndarray, np.ndarray]:
+    """The occupied slots and counts of all 1- to ``longest``-grams of a sequence of character codes."""
+    hashed = [np.zeros(0, dtype=np.uint16)]
     for start in range(0, len(codes), CODES_PER_STEP):
         part = codes[start:start + CODES_PER_STEP + longest - 1].astype(np.uint32)
         owned = min(CODES_PER_STEP, len(codes) - start)
         mixed = np.zeros(len(part), dtype=np.uint32)
-        for n in range(1, longest + 1):
-            size = len(part) - n + 1
-            if size <= 0:
-                break
-            mixed = (mixed[:size] ^ part[n - 1:]) * np.uint32(2654435761) + np.uint32(n)
-            counts += np.bincount(mixed[:owned] >> shift, minlength=slots)
-    return counts
-
-
-def weighted(counts: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The occupied slots and their TF-IDF values, scaled to length one."""
-    slots = np.flatnonzero(counts)
-    values = np.log1p(counts[slots]) * idf[slots]
+        for n in range(1, min(longest, len(part)) + 1):
+            mixed = (mixed[:len(part) - n + 1] ^ part[n - 1:]) * np.uint32(2654435761) + np.uint32(n)
+            hashed.append((mixed[:owned] >> HASH_SHIFT).astype(np.uint16))
+    ordered = np.sort(np.concatenate(hashed), kind="stable")  # a radix sort for 16 bits
+    starts = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]]) if len(ordered) else np.zeros(0, np.int64)
+    return ordered[starts].astype(np.int64), np.diff(np.r_[starts, len(ordered)])
+
+
+def weighted(slots: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """TF-IDF values of the slots, scaled to length one."""
+    values = np.log1p(counts) * idf[slots]
     norm = np.sqrt((values ** 2).sum())
-    return slots, values / norm if norm > 0 else values
+    return values / norm if norm > 0 else values
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
@@ -47,17 +45,17 @@ def softmax(scores: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LinearModel:
-    """Weights by class and slot, with the temperature that divides the scores."""
+    """Weights by slot and class, with the temperature that divides the scores."""
 
     weights: np.ndarray
     idf: np.ndarray
     temperature: float = 1.0
 
     def scores(self, slots: np.ndarray, values: np.ndarray) -> np.ndarray:
-        return self.weights[:, slots] @ values
+        return values @ self.weights[slots]
 
-    def probabilities(self, counts: np.ndarray) -> np.ndarray:
-        return softmax(self.scores(*weighted(counts, self.idf)) / self.temperature)
+    def probabilities(self, slots: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return softmax(self.scores(slots, weighted(slots, counts, self.idf)) / self.temperature)
 
 
 def train(examples: list[tuple[np.ndarray, np.ndarray]], targets: np.ndarray, idf: np.ndarray, *,
@@ -72,11 +70,7 @@ def train(examples: list[tuple[np.ndarray, np.ndarray]], targets: np.ndarray, id
         return np.where(np.abs(pull) <= l1, 0.0,
                         (np.sign(pull) * l1 - pull) / ((beta + np.sqrt(seen)) / alpha + l2))
 
-    prepared = []
-    for slots, counts in examples:
-        values = np.log1p(counts) * idf[slots]
-        norm = np.sqrt((values ** 2).sum())
-        prepared.append((slots, values / norm if norm > 0 else values))
+    prepared = [(slots, weighted(slots, counts, idf)) for slots, counts in examples]
     order = np.random.default_rng(seed)
     for _ in range(epochs):
         for i in order.permutation(len(prepared)):
@@ -86,7 +80,7 @@ def train(examples: list[tuple[np.ndarray, np.ndarray]], targets: np.ndarray, id
             seen = n[:, slots]
             z[:, slots] += gradient - (np.sqrt(seen + gradient ** 2) - np.sqrt(seen)) / alpha * w
             n[:, slots] = seen + gradient ** 2
-    return LinearModel(weights_at(np.arange(len(idf))), idf)
+    return LinearModel(np.ascontiguousarray(weights_at(np.arange(len(idf))).T), idf)
 
 
 def calibrate(model: LinearModel, examples: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> LinearModel:
@@ -96,12 +90,7 @@ def calibrate(model: LinearModel, examples: list[tuple[np.ndarray, np.ndarray]],
     """
     if not len(examples):
         return model
-    scores = []
-    for slots, counts in examples:
-        values = np.log1p(counts) * model.idf[slots]
-        norm = np.sqrt((values ** 2).sum())
-        scores.append(model.scores(slots, values / norm if norm > 0 else values))
-    scores = np.array(scores)
+    scores = np.array([model.scores(slots, weighted(slots, counts, model.idf)) for slots, counts in examples])
 
     def loss(temperature: float) -> float:
         scaled = scores / temperature

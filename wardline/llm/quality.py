@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from wardline.llm.language import HASH_RANGE, SPARSE
+from wardline.llm.language import HASH_RANGE, SPARSE, sparse_column
 from wardline.llm.linear import SLOTS, LinearModel, ngram_counts, train
 
 GOOD, BAD, NO_OPINION = 1, 0, -1
 SAMPLE_DOCUMENTS = 6000
 EM_STEPS = 200
+SHAPE_GRAMS = 4
 
 
 LETTER, CAPITAL, DIGIT, SENTENCE_END = 1, 2, 4, 8
@@ -136,13 +137,7 @@ def _votes(texts: pa.Array) -> pa.Array:
 
 
 def _shape_counts(texts: pa.Array) -> pa.Array:
-    slots, counts = [], []
-    for text in texts:
-        found = ngram_counts(shape_codes(text.as_py() or ""), 4)
-        slots.append(np.flatnonzero(found).astype(np.int32))
-        counts.append(np.minimum(found[slots[-1]], 2 ** 31 - 1).astype(np.int32))
-    kind = pa.list_(pa.int32())
-    return pa.StructArray.from_arrays([pa.array(slots, kind), pa.array(counts, kind)], names=["slots", "counts"])
+    return sparse_column([ngram_counts(shape_codes(t.as_py() or ""), SHAPE_GRAMS) for t in texts])
 
 
 @dataclass(frozen=True)
@@ -154,7 +149,7 @@ class QualityModel:
         """Probability that a text is good; 0 for a null text or one without words."""
         if self.scorer is None or not (text or "").strip():
             return 0.0
-        return float(self.scorer.probabilities(ngram_counts(shape_codes(text), 4))[1])
+        return float(self.scorer.probabilities(*ngram_counts(shape_codes(text), SHAPE_GRAMS))[1])
 
 
 def train_quality_model(docs: DataFrame, text_col: str = "text", sample_documents: int = SAMPLE_DOCUMENTS) -> QualityModel:
