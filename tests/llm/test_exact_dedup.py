@@ -44,8 +44,17 @@ def test_repeated_rows_and_null_ids(spark):
         (0, 1, True), (0, 3, False), (1, 3, True), (1, 3, True)]
 
 
+def test_one_row_of_each_text_stays(spark):
+    rows = [(1, "a"), (2, "a"), (2, "a"), (2, "b"), (None, "c"), (None, "c"), (None, None), (3, "")]
+    docs = with_clashing_columns(documents(spark, rows))
+    left = exact_dedup.drop_duplicates(docs)
+    assert left.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in left.collect()) == [(0, "c"), (2, "a"), (2, "b"), (3, "")]
+
+
 def test_empty_table(spark):
     assert exact_dedup.find_duplicates(documents(spark, [])).count() == 0
+    assert exact_dedup.drop_duplicates(documents(spark, [])).count() == 0
 
 
 def test_arrivals_are_held_against_the_history(spark):

@@ -20,6 +20,12 @@ PAGES = {
     "unclosed": ("<body><article><p>One<p>Two <b>bold<p class='ad'>Buy<p>Three<!-- open comment", "One\n\nTwo bold\n\nThree"),
     "form and notice": ("<body><div class='cookie-notice'>We use cookies on this site</div><article><p>Real.</p><form>Join us now "
                         "<button>Go</button></form></article></body>", "Real."),
+    "layout names": ("<body><div class='page has-sidebar'><article><p>Real text.</p></article><div class='sidebar'>Other</div></div></body>",
+                     "Real text."),
+    "landmark in a comment": ("<head><script>var a='<main>';</script></head><body><!-- <article> --><div class='content'><p>Real text.</p>"
+                              "</div></body>", "Real text."),
+    "short end after rare elements": ("<body><article><p>First of all.</p><section><div><dl><dt>Term</dt></dl></div></section></article>"
+                                      "<footer>Imprint</footer></body>", "First of all.\n\nTerm"),
     "nothing": ("<body><nav>Only a menu</nav></body>", ""),
     "empty": ("", ""),
     "plain": ("just words 1 < 2", "just words 1 < 2"),

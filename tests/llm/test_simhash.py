@@ -62,6 +62,13 @@ def test_rows_that_stay_keep_all_their_columns(spark):
     assert sorted(r["doc_id"] for r in left.collect()) == [1, 3]
 
 
+def test_texts_that_share_an_id_or_have_none(spark):
+    rows = [(1, "a b c d"), (2, "a b c d"), (2, "something else"), (None, "no id"), (3, "no id"), (None, "x y z"), (None, "X y z")]
+    left = simhash.drop_near_duplicates(documents(spark, rows)).collect()
+    assert sorted((r["doc_id"] or 0, r["text"].lower()) for r in left) == [
+        (0, "no id"), (0, "x y z"), (1, "a b c d"), (2, "something else")]
+
+
 def test_empty_table_and_odd_distance(spark):
     assert simhash.near_duplicates(documents(spark, [])).count() == 0
     with pytest.raises(ValueError):

@@ -27,6 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from wardline.llm.storage import stored
+
 # A prime just above 2**28; digest words have 28 bits, so products stay below 2**63.
 PRIME = 268435459
 SEEDS_PER_TRY = 4096
@@ -160,12 +162,22 @@ def mark_duplicates(arrivals: DataFrame, history: DigestIndex, id_col: str = "do
 
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` without the documents whose text another one keeps; all columns stay."""
-    dropped = (find_duplicates(docs, id_col, text_col).where(~F.col("kept"))
+    """One row of ``docs`` for every distinct text, that with the largest id; all columns stay.
+
+    Of rows that repeat both id and text, any one stays.
+    """
+    found = stored(find_duplicates(docs, id_col, text_col).where(F.col("group_size") > 1), "exact-duplicates")
+    dropped = (found.where(~F.col("kept"))
                .select(F.col("doc_id").alias("dropped_id"), F.col("text_sha256").alias("dropped_sha256"))
                .distinct())
-    return docs.join(dropped, docs[id_col].eqNullSafe(dropped["dropped_id"])
+    left = docs.join(dropped, docs[id_col].eqNullSafe(dropped["dropped_id"])
                      & (text_digest(docs[text_col]) == dropped["dropped_sha256"]), "left_anti")
+    repeated = found.where("kept").groupBy("text_sha256").count().where(F.col("count") > 1)
+    if repeated.isEmpty():
+        return left
+    # Only now are whole rows shuffled: ids that repeat with the same text are a fault of the input.
+    return (left.select(F.struct("*").alias("row"), text_digest(left[text_col]).alias("digest"))
+            .dropDuplicates(["digest"]).select("row.*"))
 
 
 # The same result by plain grouping, for DuckDB.

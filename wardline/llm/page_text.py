@@ -37,6 +37,8 @@ _MARKUP = re.compile(
 _LABELS = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.IGNORECASE)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names such as "has-sidebar" describe the layout around a part, not the part itself.
+_LAYOUT = re.compile(r"\b(?:has|no|with|without)[-_]+[\w-]+", re.IGNORECASE)
 
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer "
@@ -76,11 +78,18 @@ class _Open:
 def _article_mark(page: str) -> str | None:
     """How this page marks its article: by the element, by ``main``, by a label, or not at all."""
     low = page.lower()
-    if "<article" in low:
-        return "article"
-    if "<main" in low:
-        return "main"
-    return None
+    possible = [name for name in ("article", "main") if "<" + name in low]
+    if not possible:
+        return None
+    # The string may also stand in a comment or a script, so look for the element itself.
+    seen = set()
+    for found in _MARKUP.finditer(page):
+        name = (found["name"] or "").lower()
+        if name in possible and not found["close"]:
+            if name == possible[0]:
+                return name
+            seen.add(name)
+    return "main" if seen else None
 
 
 def page_blocks(page: str) -> Iterator[Block]:
@@ -133,7 +142,7 @@ def page_blocks(page: str) -> Iterator[Block]:
         labels = set()
         if attributes and name not in ("html", "body"):
             for _, value in _LABELS.findall(attributes):
-                labels.update(p.lower() for p in _PART.findall(value))
+                labels.update(p.lower() for p in _PART.findall(_LAYOUT.sub(" ", value)))
         article = top.article or name == mark
         side = top.side or name in SIDE_TAGS or bool(labels & SIDE_LABELS) or bool(attributes and _HIDDEN.search(attributes))
         if not article and not side:
@@ -156,6 +165,10 @@ class PageWeights:
     words: dict[str, float] = field(default_factory=dict)
     tags: dict[str, float] = field(default_factory=dict)
     other_tag: float = 1.0
+    other_inner_tag: float = 0.05  # inside an article
+
+    def cost(self, tag: str) -> float:
+        return self.tags.get(tag, self.other_inner_tag if tag.startswith("in") else self.other_tag)
 
 
 def fit_weights(labelled: Iterable[list[tuple[str, bool]]]) -> PageWeights:
@@ -163,7 +176,8 @@ def fit_weights(labelled: Iterable[list[tuple[str, bool]]]) -> PageWeights:
 
     A place's word weight is the log odds that a word there belongs to the main
     text.  A tag's cost is the log odds that the main text does not go on
-    across it, and never below a twentieth of a word.
+    across it, and never below a twentieth of a word.  Tags that the labelled
+    pages don't have inside an article cost what all tags there do together.
     """
     inside, outside, through, across = Counter(), Counter(), Counter(), Counter()
     for parts in labelled:
@@ -180,8 +194,13 @@ def fit_weights(labelled: Iterable[list[tuple[str, bool]]]) -> PageWeights:
                     (through if kept and before else across)[tag] += 1
                 before = kept
     words = {p: max(-3.0, min(3.0, math.log((inside[p] + 1) / (outside[p] + 1)))) for p in inside | outside}
-    tags = {t: max(0.05, min(6.0, math.log((across[t] + 1) / (through[t] + 1)))) for t in through | across}
-    return PageWeights(words, tags)
+
+    def cost(names: Iterable[str]) -> float:
+        stops, goes_on = (sum(counted[t] for t in names) for counted in (across, through))
+        return max(0.05, min(6.0, math.log((stops + 1) / (goes_on + 1))))
+
+    tags = {t: cost([t]) for t in through | across}
+    return PageWeights(words, tags, other_inner_tag=cost([t for t in tags if t.startswith("in")]))
 
 
 @lru_cache(maxsize=1)
@@ -196,7 +215,7 @@ def main_text(page: str | None, weights: PageWeights | None = None) -> str:
     best = total = 0.0
     first = chosen_from = chosen_to = 0
     for i, block in enumerate(blocks):
-        total -= sum(weights.tags.get(tag, weights.other_tag) for tag in block.tags)
+        total -= sum(map(weights.cost, block.tags))
         if total <= 0:
             total, first = 0.0, i
         total += weights.words.get(block.place, 0.0) * len(block.text.split())

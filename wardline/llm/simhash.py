@@ -113,7 +113,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that come first, by id, in their group; all columns stay."""
-    groups = near_duplicates(docs, shingle_words, max_bits, id_col, text_col)
-    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, docs[id_col] == dropped["dropped_id"], "left_anti")
+    """The rows of ``docs`` that come first, by id, in their group; all columns stay.
+
+    Different texts may share an id or have none (which comes first): they are
+    told apart by a hash.  Rows that repeat both id and text stay or go together.
+    """
+    def key(text: Column) -> Column:
+        return F.struct(docs[id_col].alias("id"), F.xxhash64(text).alias("text"))
+
+    keyed = docs.select(key(docs[text_col]).alias("key"), docs[text_col].alias("text"))
+    groups = near_duplicates(keyed, shingle_words, max_bits, "key", "text")
+    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("dropped_key"))
+    return docs.join(dropped, key(docs[text_col]) == dropped["dropped_key"], "left_anti")
