@@ -56,6 +56,18 @@ def test_gold_table_stopped_while_moved(spark, scratch, monkeypatch, stop):
     assert layers.layer_tables(spark, scratch) == ["kpis"]
 
 
+def test_failed_write_after_a_stopped_move_leaves_the_moved_table(spark, scratch, monkeypatch):
+    path = f"{scratch}/table"
+    with monkeypatch.context() as patched:
+        stop_at_move(patched, 2)
+        with pytest.raises(OSError):
+            files.replace_parquet(spark.range(0, 30, 1, 3), path)
+    broken = spark.range(3).select(F.raise_error(F.lit("stopped")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        files.replace_parquet(broken, path)
+    assert spark.read.parquet(path).count() == 30
+
+
 def test_merge_into_the_table_itself_survives_a_stop(spark, sources, scratch, monkeypatch):
     path, changes = f"{scratch}/admissions", tables.admission_changes(spark, tables_dir("sf0.001"))
     expected = as_multiset(chg.merge_admission_changes(sources["admissions"], changes).collect())

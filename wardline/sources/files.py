@@ -144,6 +144,7 @@ def replace_parquet(df: DataFrame, path: str) -> None:
     that leaves the old table as it was; after one in between,
     ``finish_replacement`` moves the rest.  ``df`` may read the table itself.
     """
+    finish_replacement(df.sparkSession, path)  # the folder beside it may hold the rest of an earlier one
     df.write.mode("overwrite").parquet(_staged_path(path))
     finish_replacement(df.sparkSession, path)
 
