@@ -51,6 +51,13 @@ def test_sources_reach_their_targets(spark):
         assert taken[source] == pytest.approx(target[source], rel=0.02, abs=30)
 
 
+def test_a_document_that_fills_most_of_its_source_is_evened_out(spark):
+    rows = [(i, "w " * 20, "ab"[i % 2]) for i in range(2400)] + [(5000, "w " * 40_000, "a"), (5001, "w " * 40_000, "b")]
+    found = mixing.mix(documents(spark, rows, SCHEMA)).groupBy("source").agg({"taken": "sum", "target": "max"}).collect()
+    for source, *words in found:
+        assert words[0] == pytest.approx(words[1], rel=0.005)
+
+
 def test_same_result_for_other_partitions(spark):
     docs = documents(spark, uneven_sources(), SCHEMA)
     assert sorted(mixing.mix(docs).collect(), key=str) == sorted(mixing.mix(docs.repartition(7).sort("text")).collect(), key=str)

@@ -14,7 +14,10 @@ that were aggregated from the documents beforehand.
 Rates become whole copies by carrying the rounding error from one document to
 the next smaller one, in small groups of documents of one source.  The groups
 split a large source over many tasks, and each ends within a few words of its
-share.  Everything is built from DataFrame functions.
+share.  A document that fills much of its source cannot be evened out by one
+such group.  So the longest documents are settled first, and what they take too
+much or too little is balanced again over all others of the source.  Everything
+is built from DataFrame functions.
 """
 
 from __future__ import annotations
@@ -22,9 +25,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.llm.storage import stored
+
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 NEWTON_STEPS = 64
 GROUP_DOCUMENTS = 200
+# Documents with more than this part of their source's words are settled first; there are fewer than 1,000.
+LONG_SHARE = 0.001
 MAX_COPIES = 3
 
 
@@ -66,6 +73,7 @@ def capped_targets(totals: DataFrame, max_copies: int = MAX_COPIES) -> DataFrame
 
 def tilted_rate(size: Column, target: Column, max_copies: int = MAX_COPIES) -> Column:
     """exp(lambda) with lambda from Newton's method on target * lambda - size * (exp(lambda) - 1)."""
+    target = F.least(target, size * F.lit(float(max_copies)))
     newton = F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.lit(0.0),
                          lambda dual, _: dual + (target - size * F.exp(dual)) / (size * F.exp(dual)))
     return F.when((size > 0) & (target > 0), F.least(F.exp(newton), F.lit(float(max_copies)))).otherwise(F.lit(0.0))
@@ -89,6 +97,14 @@ def _copies(units: Column, rate: Column) -> Column:
     return F.aggregate(units, start, step, lambda state: state["copies"])
 
 
+def _whole_copies(rated: DataFrame) -> DataFrame:
+    """Copies for the documents of each ``part`` of a source: ``units`` and ``copies``, in the same order."""
+    unit = F.struct("words", F.xxhash64("doc_id").alias("mixed"), "doc_id", "size", "repeats")
+    return (rated.groupBy("source", "source_size", "target", "rate", "part")
+            .agg(F.sort_array(F.collect_list(unit), asc=False).alias("units"))
+            .withColumn("copies", _copies(F.col("units"), F.col("rate"))))
+
+
 def mix(docs: DataFrame, weights: DataFrame | None = None, max_copies: int = MAX_COPIES,
         id_col: str = "doc_id", source_col: str = "source", text_col: str = "text") -> DataFrame:
     """How many copies of each document a mix takes whose size is that of ``docs``.
@@ -103,21 +119,28 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, max_copies: int = MAX
     """
     sized = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
                         word_count(F.col(text_col)).alias("size"))
-    rows = sized.groupBy("doc_id", "source", "size").agg(F.count(F.lit(1)).alias("repeats"))
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("documents"))
+    rows = stored(sized.groupBy("doc_id", "source", "size").agg(F.count(F.lit(1)).alias("repeats"))
+                  .withColumn("words", F.col("size") * F.col("repeats")), "mix")
+    totals = rows.groupBy("source").agg(F.sum("words").alias("source_size"), F.count(F.lit(1)).alias("documents"))
     weights = (cycled_weights(totals.select("source")) if weights is None else weights).select(
         F.col("source").alias("weighted"), "weight")
     weighted = totals.join(weights, totals["source"].eqNullSafe(weights["weighted"])).drop("weighted")
     rates = (capped_targets(weighted, max_copies)
              .withColumn("rate", tilted_rate(F.col("source_size"), F.col("target"), max_copies))
              .withColumnRenamed("source", "rated"))
-    unit = F.struct((F.col("size") * F.col("repeats")).alias("words"), F.xxhash64("doc_id").alias("mixed"),
-                    "doc_id", "size", "repeats")
     group = F.pmod(F.xxhash64("doc_id", "size"), F.ceil(F.col("documents") / GROUP_DOCUMENTS))
-    groups = (rows.join(rates, rows["source"].eqNullSafe(rates["rated"])).drop("rated")
-              .groupBy("source", "source_size", "target", "rate", group.alias("part"))
-              .agg(F.sort_array(F.collect_list(unit), asc=False).alias("units")))
-    taken = (groups.withColumn("copies", _copies(F.col("units"), F.col("rate")))
+    is_long = F.col("words") > F.col("source_size") * LONG_SHARE
+    rated = (rows.join(rates, rows["source"].eqNullSafe(rates["rated"])).drop("rated")
+             .withColumn("part", F.when(is_long, -1).otherwise(group)))
+    long = _whole_copies(rated.where("part < 0"))
+    settled = long.select(F.col("source").alias("settled"),
+                          F.expr("aggregate(units, 0L, (n, u) -> n + u.words)").alias("long_words"),
+                          F.expr("aggregate(zip_with(units, copies, (u, c) -> u.words * c), 0L, (n, w) -> n + w)").alias("long_taken"))
+    open_words = F.col("source_size") - F.coalesce("long_words", F.lit(0))
+    open_target = F.col("target") - F.coalesce("long_taken", F.lit(0))
+    others = (rated.where("part >= 0").join(settled, rated["source"].eqNullSafe(settled["settled"]), "left")
+              .withColumn("rate", tilted_rate(open_words, open_target, max_copies)))
+    taken = (long.unionByName(_whole_copies(others))
              .select("source", "source_size", "target", F.explode(F.arrays_zip("units", "copies")).alias("pair"))
              .select("pair.units.doc_id", "source", "pair.units.size", "source_size", "target",
                      F.col("pair.copies").alias("copies"), "pair.units.repeats"))
