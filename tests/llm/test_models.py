@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.conftest import tables_dir
@@ -37,6 +38,15 @@ def test_nothing_to_learn_from(spark):
     assert model.predict("some text") == ("und", 0.0)
 
 
+def test_sampled_counts_come_back_from_arrow():
+    texts = ["one two two", "", "abc", "three", "x"]
+    counts = [linear.ngram_counts(language.letter_codes(t)) for t in texts]
+    column = language.sparse_column(counts)
+    read = language.sparse_examples(pa.chunked_array([column[1:3], column[:0], column[3:], column[:1]]))
+    for (slots, n), i in zip(read, [1, 2, 3, 4, 0], strict=True):
+        assert slots.tolist() == counts[i][0].tolist() and n.tolist() == counts[i][1].tolist()
+
+
 def test_quality_agrees_with_labels(spark):
     root = tables_dir("sf0.01")
     labels = {r["doc_id"]: r["quality"] for r in spark.read.parquet(f"{root}/labels.parquet").collect()}

@@ -72,6 +72,18 @@ def sparse_column(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.Array:
                                       names=["slots", "counts"])
 
 
+def sparse_examples(column: pa.ChunkedArray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The slots and counts of each row of a ``SPARSE`` column, as views of its buffers."""
+    found = []
+    for chunk in column.chunks:
+        slots, counts = chunk.field("slots"), chunk.field("counts")
+        bounds = slots.offsets.to_numpy()
+        shift = counts.offsets[0].as_py() - bounds[0] if len(chunk) else 0
+        slots, counts = slots.values.to_numpy(), counts.values.to_numpy()
+        found += [(slots[a:b], counts[a + shift:b + shift]) for a, b in zip(bounds[:-1], bounds[1:])]
+    return found
+
+
 def _sparse_counts(texts: pa.Array) -> pa.Array:
     return sparse_column([ngram_counts(letter_codes(t.as_py() or "")) for t in texts])
 
@@ -111,7 +123,7 @@ def train_language_model(labelled: DataFrame, sample_documents: int = SAMPLE_DOC
               .dropDuplicates(["draw", "lang"]).select("lang", "draw", arrow_udf(_sparse_counts, SPARSE)("text").alias("n"))
               .orderBy("draw", "lang").limit(sample_documents).toArrow())
     labels = np.array([languages.index(lang) for lang in sample["lang"].to_pylist()])
-    examples = [(np.array(n["slots"], dtype=np.int64), np.array(n["counts"])) for n in (x.as_py() for x in sample["n"])]
+    examples = sparse_examples(sample["n"])
     held = np.arange(len(labels)) % HOLD_BACK == HOLD_BACK - 1
     fitted = train([e for e, h in zip(examples, held) if not h], np.eye(len(languages))[labels[~held]], idf)
     return LanguageModel(languages, calibrate(fitted, [e for e, h in zip(examples, held) if h], labels[held]))

@@ -70,11 +70,11 @@ def train(examples: list[tuple[np.ndarray, np.ndarray]], targets: np.ndarray, id
         return np.where(np.abs(pull) <= l1, 0.0,
                         (np.sign(pull) * l1 - pull) / ((beta + np.sqrt(seen)) / alpha + l2))
 
-    prepared = [(slots, weighted(slots, counts, idf)) for slots, counts in examples]
     order = np.random.default_rng(seed)
     for _ in range(epochs):
-        for i in order.permutation(len(prepared)):
-            slots, values = prepared[i]
+        for i in order.permutation(len(examples)):
+            slots, counts = examples[i]
+            values = weighted(slots, counts, idf)  # computed again each time: all of them would fill the driver
             w = weights_at(slots)
             gradient = (softmax(w @ values) - targets[i])[:, None] * values[None, :]
             seen = n[:, slots]

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from wardline.llm.language import HASH_RANGE, SPARSE, sparse_column
+from wardline.llm.language import HASH_RANGE, SPARSE, sparse_column, sparse_examples
 from wardline.llm.linear import SLOTS, LinearModel, ngram_counts, train
 
 GOOD, BAD, NO_OPINION = 1, 0, -1
@@ -173,8 +173,7 @@ def train_quality_model(docs: DataFrame, text_col: str = "text", sample_document
     if not sample.num_rows:
         return QualityModel(weak, None)
     good = weak.posterior(np.array(sample["votes"].to_pylist()))
-    examples = [(np.array(n["slots"], dtype=np.int64), np.array(n["counts"])) for n in (x.as_py() for x in sample["n"])]
-    return QualityModel(weak, train(examples, np.stack([1 - good, good], axis=1), np.ones(SLOTS)))
+    return QualityModel(weak, train(sparse_examples(sample["n"]), np.stack([1 - good, good], axis=1), np.ones(SLOTS)))
 
 
 def quality_scores(docs: DataFrame, model: QualityModel | None = None, id_col: str = "doc_id",
