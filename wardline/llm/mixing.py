@@ -125,14 +125,15 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, max_copies: int = MAX
     weights = (cycled_weights(totals.select("source")) if weights is None else weights).select(
         F.col("source").alias("weighted"), "weight")
     weighted = totals.join(weights, totals["source"].eqNullSafe(weights["weighted"])).drop("weighted")
-    rates = (capped_targets(weighted, max_copies)
-             .withColumn("rate", tilted_rate(F.col("source_size"), F.col("target"), max_copies))
-             .withColumnRenamed("source", "rated"))
+    # Several steps below read the rates and the settled documents: one row per source, and few more.
+    rates = stored(capped_targets(weighted, max_copies)
+                   .withColumn("rate", tilted_rate(F.col("source_size"), F.col("target"), max_copies))
+                   .withColumnRenamed("source", "rated"), "mix")
     group = F.pmod(F.xxhash64("doc_id", "size"), F.ceil(F.col("documents") / GROUP_DOCUMENTS))
     is_long = F.col("words") > F.col("source_size") * LONG_SHARE
     rated = (rows.join(rates, rows["source"].eqNullSafe(rates["rated"])).drop("rated")
              .withColumn("part", F.when(is_long, -1).otherwise(group)))
-    long = _whole_copies(rated.where("part < 0"))
+    long = stored(_whole_copies(rated.where("part < 0")), "mix")
     settled = long.select(F.col("source").alias("settled"),
                           F.expr("aggregate(units, 0L, (n, u) -> n + u.words)").alias("long_words"),
                           F.expr("aggregate(zip_with(units, copies, (u, c) -> u.words * c), 0L, (n, w) -> n + w)").alias("long_taken"))
