@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from tests.llm.helpers import by_id
@@ -44,6 +46,28 @@ def test_long_pages_are_read_to_the_end():
     assert page_text.main_text("<a href=\"" * 20_000) is not None
 
 
+# Made-up attribute values and broken quotes.
+@pytest.mark.parametrize("image", [
+    f"<img src=\"data:image/png;base64,{'iVBOR/+=' * 12_500}\">",
+    f"<img alt='{'a > b ' * 20_000}' src=x>",
+    "<img alt=\"never closed>",
+    "<img alt='never closed src=\"x\">",
+    "<img alt=\"a > b\"src=\"x\"/>",
+    "<img alt=5\">",
+])
+def test_text_after_any_attribute_value_stays(image):
+    text = "More of the text. " * 200
+    page = f"<body><article>{image}<p class=\"a\">First.</p><p class=\"b\">Second.</p><p>{text}</p></article></body>"
+    assert page_text.main_text(page) == f"First.\n\nSecond.\n\n{text.strip()}"
+
+
+@pytest.mark.parametrize("part", ["<a href=\"", "<a t=\"<b>\" ", "<a t='\" ", "<a b=", "<a "])
+def test_broken_tags_take_linear_time(part):
+    started = time.process_time()
+    page_text.main_text(part * 50_000)
+    assert time.process_time() - started < 5
+
+
 def test_rows_with_nulls_and_clashing_columns(spark):
     pages = spark.createDataFrame([(1, None, "<p>a b</p>"), (2, "u", None), (2, "u", None)], "page_id long, url string, html string")
     found = page_text.extract_pages(pages.selectExpr("*", "'mine' text", "1 n_chars")).collect()

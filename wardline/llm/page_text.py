@@ -29,11 +29,16 @@ from pyspark.sql.functions import arrow_udf
 from wardline.llm.page_examples import LABELLED_PAGES
 
 # A comment, an element whose content is no text, or a tag with its attributes.
-_MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|svg|iframe|object|title)\b[^>]*+(?:(?<=/)>|>.*?(?:</(?P=raw)\s*>|\Z))"
-    r"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>(?:[^>\"']++|\"[^\"]{0,2000}\"|'[^']{0,2000}'|[\"'])*+)>"
-    r"|<[!?][^>]*+>", re.IGNORECASE | re.DOTALL)
+_SKIPPED = (r"<!--.*?(?:-->|\Z)"
+            r"|<(?P<raw>script|style|noscript|template|textarea|svg|iframe|object|title)\b[^>]*+(?:(?<=/)>|>.*?(?:</(?P=raw)\s*>|\Z))"
+            r"|<[!?][^>]*+>")
+_TAG = r"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*+)"
+# A quote opens a value only after "=", and closes it only where the tag can go on or end.
+_VALUE_END = r"(?=\s|/?>|[\w:.@-]++\s*+=\s*+[\"'])"
+_VALUE = rf"\"[^\"]*+\"{_VALUE_END}|'[^']*+'{_VALUE_END}|[^\s>\"'][^\s>]*+"
+_MARKUP = re.compile(_SKIPPED + _TAG + rf"(?P<attributes>(?:[^>=]++|=\s*+(?:{_VALUE})?+)*+)(?:>|(?P<open>\Z))", re.IGNORECASE | re.DOTALL)
+# The same with quotes as plain characters; what no ">" follows is text up to the next comment.
+_UNQUOTED_MARKUP = re.compile(_SKIPPED + _TAG + r"(?P<attributes>[^>]*+)>|(?P<open></?[a-z][^>]*?(?=<!--|\Z))", re.IGNORECASE | re.DOTALL)
 _LABELS = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.IGNORECASE)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -75,6 +80,19 @@ class _Open:
     article: bool
 
 
+def _markup(page: str) -> Iterator[re.Match]:
+    """Everything in a page that is no text, in time linear in its length.
+
+    If its quotes leave a tag open to the end of the page, quotes count as plain
+    characters from there on, so that the text after the tag is not lost.
+    """
+    for found in _MARKUP.finditer(page):
+        if found["open"] is not None:
+            yield from (f for f in _UNQUOTED_MARKUP.finditer(page, found.start()) if f["open"] is None)
+            return
+        yield found
+
+
 def _article_mark(page: str) -> str | None:
     """How this page marks its article: by the element, by ``main``, by a label, or not at all."""
     low = page.lower()
@@ -83,7 +101,7 @@ def _article_mark(page: str) -> str | None:
         return None
     # The string may also stand in a comment or a script, so look for the element itself.
     seen = set()
-    for found in _MARKUP.finditer(page):
+    for found in _markup(page):
         name = (found["name"] or "").lower()
         if name in possible and not found["close"]:
             if name == possible[0]:
@@ -117,7 +135,7 @@ def page_blocks(page: str) -> Iterator[Block]:
                 if last.name == name:
                     return
 
-    for found in _MARKUP.finditer(page):
+    for found in _markup(page):
         if found.start() > at:
             if not parts:
                 start = at
