@@ -28,6 +28,16 @@ PAGES = {
                               "</div></body>", "Real text."),
     "short end after rare elements": ("<body><article><p>First of all.</p><section><div><dl><dt>Term</dt></dl></div></section></article>"
                                       "<footer>Imprint</footer></body>", "First of all.\n\nTerm"),
+    "all in one form": ("<body><form id='aspnetForm'><nav>Menu</nav><aside><article>Teaser of another page</article></aside><article><h1>One</h1>"
+                        "<p>Real text.</p><div class='share'>Share this</div></article><section class='comments'><article><p>I like it very "
+                        "much</p></article></section></form><footer>Imprint</footer></body>", "One\n\nReal text."),
+    "layout element named after its sidebar": ("<body><div class='content-sidebar-wrap'><main class='content'><p>Real text.</p></main>"
+                                               "<div class='sidebar'>Other</div></div></body>", "Real text."),
+    "form without landmarks": ("<body><form><div id='menu'>Menu</div><div><p>Real text.</p><p>And more.</p></div></form></body>",
+                               "Real text.\n\nAnd more."),
+    "layout element without landmarks": ("<body><div id='content-sidebar-wrap'><div id='content'><p>Real text.</p></div>"
+                                         "<div id='sidebar'>Other</div></div></body>", "Real text."),
+    "form beside text": ("<body><p>Real text.</p><form><p>Your name</p></form></body>", "Real text."),
     "nothing": ("<body><nav>Only a menu</nav></body>", ""),
     "empty": ("", ""),
     "plain": ("just words 1 < 2", "just words 1 < 2"),

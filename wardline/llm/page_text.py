@@ -17,7 +17,7 @@ import html
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Set
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -71,15 +71,46 @@ class Block:
     start: int
 
 
+@dataclass(frozen=True)
+class _Side:
+    """An open element marked as a side part, and those around it."""
+
+    start: int
+    around: _Side | None
+    depth: int
+
+
 @dataclass
 class _Open:
     """What the open elements say about the text inside them."""
 
     name: str
-    side: bool
+    side: _Side | None
     article: bool
 
 
+class _Wrappers:
+    """The side marks around the page's own article: those of the articles with the fewest."""
+
+    def __init__(self) -> None:
+        self.depth, self.found = math.inf, []
+
+    def add(self, side: _Side | None) -> None:
+        depth = side.depth if side else 0
+        if depth < self.depth:
+            self.depth, self.found = depth, []
+        if side and depth == self.depth:
+            self.found.append(side)
+
+    def starts(self) -> set[int]:
+        starts = set()
+        for side in self.found:
+            while side and side.start not in starts:
+                starts.add(side.start)
+                side = side.around
+        return starts
+
+
 def _markup(page: str) -> Iterator[re.Match]:
     """Everything in a page that is no text, in time linear in its length.
 
@@ -110,10 +141,29 @@ def _article_mark(page: str) -> str | None:
     return "main" if seen else None
 
 
-def page_blocks(page: str) -> Iterator[Block]:
-    """The text blocks of a page, references decoded and white space collapsed."""
+def page_blocks(page: str) -> list[Block]:
+    """The text blocks of a page, references decoded and white space collapsed.
+
+    A form or a layout element around the page's article is no side part,
+    whatever its name.  On pages that don't mark their article this holds if
+    they have no text outside side parts: for what is around an element
+    labelled as text, or else for forms around paragraphs.
+    """
     mark = _article_mark(page)
-    stack, held = [_Open("", False, False)], Counter()
+    around = {kind: _Wrappers() for kind in ("article", "main", "label", "form")}
+    blocks = list(_read_blocks(page, mark, frozenset(), around))
+    if mark:
+        wrappers = around["article"].starts() | around["main"].starts()
+    elif all(b.place == "side" for b in blocks):
+        wrappers = around["label"].starts() or around["form"].starts()
+    else:
+        wrappers = set()
+    return list(_read_blocks(page, mark, wrappers, around)) if wrappers else blocks
+
+
+def _read_blocks(page: str, mark: str | None, wrappers: Set[int], around: dict[str, _Wrappers]) -> Iterator[Block]:
+    """The blocks if the elements that start at ``wrappers`` are no side parts; notes what is ``around`` articles."""
+    stack, held = [_Open("", None, False)], Counter()
     parts: list[str] = []
     tags: list[str] = []
     at = start = 0
@@ -162,13 +212,20 @@ def page_blocks(page: str) -> Iterator[Block]:
             for _, value in _LABELS.findall(attributes):
                 labels.update(p.lower() for p in _PART.findall(_LAYOUT.sub(" ", value)))
         article = top.article or name == mark
-        side = top.side or name in SIDE_TAGS or bool(labels & SIDE_LABELS) or bool(attributes and _HIDDEN.search(attributes))
-        if not article and not side:
-            side = name == "header" or bool(labels & EDGE_LABELS)
-            article = not mark and not side and bool(labels & TEXT_LABELS)
+        marked = name in SIDE_TAGS or bool(labels & SIDE_LABELS) or bool(attributes and _HIDDEN.search(attributes))
+        marked = marked or not article and (name == "header" or bool(labels & EDGE_LABELS))
+        marked = marked and found.start() not in wrappers
+        side = _Side(found.start(), top.side, top.side.depth + 1 if top.side else 1) if marked else top.side
+        article = article or not mark and not side and bool(labels & TEXT_LABELS)
+        if name == "main" or name == "article" and not marked:
+            around[name].add(side)
+        elif labels & TEXT_LABELS and not marked:
+            around["label"].add(side)
+        elif name in ("p", "h1") and side and not marked and _only_in_a_form(page, side):
+            around["form"].add(side)
         if breaks:
             tags.append(("in" if top.article else "") + ("side" if side and not top.side else name))
-        if name not in VOID_TAGS and (breaks or side != top.side):
+        if name not in VOID_TAGS and (breaks or marked):
             stack.append(_Open(name, side, article))
             held[name] += 1
     if at < len(page):
@@ -178,6 +235,10 @@ def page_blocks(page: str) -> Iterator[Block]:
     yield from block()
 
 
+def _only_in_a_form(page: str, side: _Side) -> bool:
+    return side.around is None and page[side.start:side.start + 5].lower() == "<form"
+
+
 @dataclass(frozen=True)
 class PageWeights:
     words: dict[str, float] = field(default_factory=dict)
