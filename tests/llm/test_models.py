@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from tests.conftest import tables_dir
 from tests.llm.helpers import by_id, documents, with_clashing_columns
 from wardline.llm import language, linear, quality, queries
@@ -38,6 +39,13 @@ def test_nothing_to_learn_from(spark):
     assert model.predict("some text") == ("und", 0.0)
 
 
+def test_documents_stay_where_no_language_is_known(spark):
+    docs = documents(spark, [(1, "some text", None), (2, "ещё", None), (3, None, None), (4, "12 !", None), (5, "", None)],
+                     "doc_id long, text string, lang string")
+    left = corpus_pipeline.identify_language(spark, docs, "")
+    assert left.columns == docs.columns and {r["doc_id"] for r in left.collect()} == {1, 2}
+
+
 def test_sampled_counts_come_back_from_arrow():
     texts = ["one two two", "", "abc", "three", "x"]
     counts = [linear.ngram_counts(language.letter_codes(t)) for t in texts]

@@ -145,6 +145,15 @@ def predicted_language(docs: DataFrame, model: LanguageModel, text: Column) -> C
     return predict(text)
 
 
+def _has_letters(texts: pa.Array) -> pa.Array:
+    return pa.array([len(letter_codes(t.as_py() or "")) > 0 for t in texts], pa.bool_())
+
+
 def drop_undetermined(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that have a language; all columns stay."""
-    return docs.where(predicted_language(docs, model, docs[text_col])["lang"] != UNDETERMINED)
+    """The rows of ``docs`` that have a language; all columns stay.
+
+    Null texts and texts without letters have none.  A model that has learned no
+    language can't name one, so it drops only these as well.
+    """
+    text = docs[text_col]
+    return docs.where(predicted_language(docs, model, text)["lang"] != UNDETERMINED if model.languages else arrow_udf(_has_letters, "boolean")(text))
