@@ -46,6 +46,16 @@ def test_documents_stay_where_no_language_is_known(spark):
     assert left.columns == docs.columns and {r["doc_id"] for r in left.collect()} == {1, 2}
 
 
+def test_copies_do_not_crowd_out_their_language(spark):
+    # Made-up words of two alphabets; a third language has nothing but copies.
+    rows = ([("abc abd bca " * 3 + "ab" * i, "one") for i in range(20)] + [("cab " * 9, "one")] * 5000
+            + [("жзи жзк изж " * 3 + "жз" * i, "two") for i in range(20)] + [("αβγ βγα", "three")] * 5000)
+    model = language.train_language_model(spark.createDataFrame(rows, "text string, lang string"), sample_documents=60)
+    assert [model.predict(t)[0] for t in ("abd bca", "изж", "αβγ")] == ["one", "two", "three"]
+    copies = spark.createDataFrame(rows[-5000:], "text string, lang string")
+    assert language.train_language_model(copies, sample_documents=10).predict("αβγ")[0] == "three"
+
+
 def test_sampled_counts_come_back_from_arrow():
     texts = ["one two two", "", "abc", "three", "x"]
     counts = [linear.ngram_counts(language.letter_codes(t)) for t in texts]

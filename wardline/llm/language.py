@@ -111,14 +111,16 @@ def train_language_model(labelled: DataFrame, sample_documents: int = SAMPLE_DOC
     undetermined.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang")
-    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
-    if not sizes:
+    draw = F.pmod(F.xxhash64("text"), F.lit(HASH_RANGE))
+    drawn = (labelled.select("lang", draw.alias("draw")).groupBy("lang")
+             .agg(F.count_distinct("draw").alias("texts"), F.min("draw").alias("lowest")).collect())
+    if not drawn:
         return LanguageModel([], None)
-    languages = sorted(sizes)
+    languages = sorted(row["lang"] for row in drawn)
     idf = inverse_document_frequencies(labelled.select("text"))
-    share = F.create_map(*[F.lit(x) for lang in languages for x in (
-        lang, min(HASH_RANGE, int(HASH_RANGE * sample_documents / len(languages) / sizes[lang]) + 1))])
-    draw = F.pmod(F.xxhash64("text"), F.lit(HASH_RANGE))
+    # A language's sample has the texts drawn below this, and at least the one drawn lowest.
+    share = F.create_map(*[F.lit(x) for row in drawn for x in (row["lang"], max(
+        row["lowest"] + 1, min(HASH_RANGE, int(HASH_RANGE * sample_documents / len(languages) / row["texts"]) + 1)))])
     sample = (labelled.withColumn("draw", draw).where(F.col("draw") < share[F.col("lang")])
               .dropDuplicates(["draw", "lang"]).select("lang", "draw", arrow_udf(_sparse_counts, SPARSE)("text").alias("n"))
               .orderBy("draw", "lang").limit(sample_documents).toArrow())
