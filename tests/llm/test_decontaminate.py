@@ -48,6 +48,15 @@ def test_hits_match_comparing_every_position(spark, pass_words):
         assert row["contaminated"] == (n_hit > 0 and 20 * n_hit >= n_words)
 
 
+def test_text_that_ends_in_the_shorter_of_two_items(spark):
+    items = [(1, "hello world"), (2, "hello world and all of the people who live on it")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = documents(spark, [(1, "word " * 98 + "hello world")])
+    row = decontaminate.benchmark_overlap(docs, benchmark).first()
+    assert (row["n_words"], row["n_hit"], row["items"], row["contaminated"]) == (100, 2, ["1"], False)
+    assert decontaminate.drop_contaminated(docs, benchmark).count() == 1
+
+
 def test_clean_rows_keep_all_their_columns(spark):
     passage = " ".join(f"w{i}" for i in range(20))
     benchmark = spark.createDataFrame([(1, passage)], "item_id long, text string")

@@ -82,7 +82,8 @@ class PatternSearch:
                 continue
             start = at - m
             for length in self.buckets[block].get(tuple(words[start:at]), ()):
-                owners = self.patterns.get(tuple(words[start:start + length]))
+                # A slice cut short by the end of the text may equal a shorter pattern.
+                owners = start + length <= n and self.patterns.get(tuple(words[start:start + length]))
                 if owners:
                     yield start, start + length, owners
             at += 1
