@@ -26,6 +26,19 @@ def test_notices(text, expected):
     assert [n.license for n in licenses.notices(text)] == expected
 
 
+@pytest.mark.parametrize("name, template", [(name, t) for name, texts in licenses.TEMPLATES.items() for t in texts])
+@pytest.mark.parametrize("around", [
+    "{}", "The License\n\nCopyright (c) 2020 John Smith\n\n{}\n\nUnless required by law, the software comes as it is.",
+    "This project is {} See the file LICENSE for more", "# Copyright 2020\n# {}\n#\n# import os"])
+def test_every_template_in_its_surroundings(name, template, around):
+    assert [n.license for n in licenses.notices(around.format(template))] == [name]
+
+
+def test_notices_with_other_words_before_them():
+    text = "This project is licensed under the MIT License. The images are licensed under a Creative Commons Attribution 4.0 International License."
+    assert [(n.license, n.missing, n.added) for n in licenses.notices(text)] == [("MIT", [], []), ("CC-BY", [], [])]
+
+
 def test_rows(spark):
     docs = documents(spark, list(enumerate(t for t, _ in TEXTS))).selectExpr("*", "'mine' license", "'mine' notice")
     found = sorted((r["doc_id"], r["license"]) for r in licenses.scan_licenses(docs).collect())

@@ -1,19 +1,20 @@
 """Find license notices in texts by conditional compression.
 
-A block that may be a notice is compressed by itself and once more with each
-license template as a raw zstandard dictionary.  The more of the block the
-template contains, the smaller it gets; the templates are ranked by that.  The
-best ones are then compared word by word, and the first whose wording differs
-little enough names the license.
+Around every word that hints at a license, a stretch as long as each license
+template is compared with it word by word.  A stretch whose wording differs
+little is compressed by itself and once more with the template as a raw zstandard
+dictionary.  The more of it the template contains, the smaller it gets, and the
+template that gains most names the license.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
 from dataclasses import dataclass
 from difflib import SequenceMatcher
 from functools import lru_cache
+from itertools import islice
 
 import pyarrow as pa
 import zstandard
@@ -38,6 +39,7 @@ TEMPLATES = {
     ],
     "GPL": [
         "This work is licensed under the GNU General Public License, version 3.",
+        "Licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
         "option) any later version.",
@@ -53,26 +55,28 @@ TEMPLATES = {
     "CC-BY": [
         "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "Licensed under a Creative Commons Attribution 4.0 International License.",
     ],
     "CC-BY-SA": [
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     ],
     "CC-BY-NC": [
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+        "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
     "CC-BY-ND": [
         "Licensed under CC BY-ND 4.0.",
         "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+        "Licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
     ],
 }
 
 CUE = re.compile(r"licen[sc]e|permission is|redistribution|free software|creative commons", re.IGNORECASE)
-_WORD = re.compile(r"[a-z0-9]+(?:[.\-+][a-z0-9]+)*")
-_SENTENCE_END = re.compile(r"(?<=[.:;!?])\s+")
+_WORD = re.compile(r"[A-Za-z0-9]+(?:[.\-+][A-Za-z0-9]+)*")
 LEVEL = 3
-COMPARED = 3  # templates compared word by word, best ones first
 LARGEST_DIFFERENCE = 0.1  # words added or missing, as a share of the template's
 
 FOUND = "array<struct<license: string, block: string, gain: double, missing: array<string>, added: array<string>>>"
@@ -87,67 +91,109 @@ class Notice:
     added: list[str]
 
 
-def _words(text: str) -> list[str]:
-    """Lower-case words; a version number is one word, so another version is no difference."""
-    return ["#" if w.replace(".", "").removeprefix("v").isdigit() else w for w in _WORD.findall(text.lower())]
+@dataclass(frozen=True)
+class _Template:
+    license: str
+    words: list[str]
+    counts: Counter
+    cues: list[int]  # the words in which its cues begin
+    slack: int  # words that may differ
+    compressor: zstandard.ZstdCompressor
+
+
+def _plain(word: str) -> str:
+    """In lower case; a version number is one word, so another version is no difference."""
+    word = word.lower()
+    return "#" if word.replace(".", "").removeprefix("v").isdigit() else word
 
 
 @lru_cache(maxsize=1)
-def _compressors() -> list[tuple[str, list[str], zstandard.ZstdCompressor, int]]:
+def _templates() -> list[_Template]:
     found = []
     for name, texts in TEMPLATES.items():
         for text in texts:
             raw = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            found.append((name, _words(text), zstandard.ZstdCompressor(level=LEVEL, dict_data=raw), len(text)))
+            spans = list(_WORD.finditer(text))
+            words = [_plain(w[0]) for w in spans]
+            cues = sorted({next(i for i, w in enumerate(spans) if w.end() > cue.start()) for cue in CUE.finditer(text)})
+            found.append(_Template(name, words, Counter(words), cues, int(LARGEST_DIFFERENCE * len(words)),
+                                   zstandard.ZstdCompressor(level=LEVEL, dict_data=raw)))
     return found
 
 
-def candidate_blocks(text: str) -> Iterator[str]:
-    """Stretches around a license cue that may be a notice.
-
-    A stretch begins where the sentence or the line with the cue does and has
-    one or two whole sentences, for short and long notices; line ends inside it
-    are white space.
+@lru_cache(maxsize=1)
+def _reach() -> tuple[int, int]:
+    """Most words that a template has before a cue and from it on, with those that may be added."""
+    return (max(t.cues[-1] + t.slack for t in _templates()),
+            max(len(t.words) - t.cues[0] + t.slack for t in _templates()))
+
+
+def _words_around(text: str, at: int) -> tuple[list[tuple[int, int]], int]:
+    """Bounds of the words around a place, as many as a template can need, and which of them is there."""
+    before, after = _reach()
+    size = 16 * (before + 2)
+    while True:
+        first = max(0, at - size)
+        earlier = [m.span() for m in _WORD.finditer(text, first, at)]
+        if not first or len(earlier) > before + 1:  # the first one may be cut
+            break
+        size *= 2
+    if earlier and _WORD.match(text, earlier[-1][0]).end() > at:
+        at = earlier.pop()[0]  # the cue stands inside a word
+    earlier = earlier[-before:]
+    return earlier + [m.span() for m in islice(_WORD.finditer(text, at), after)], len(earlier)
+
+
+def _differences(template: _Template, words: list[str]) -> tuple[int, int, list[str], list[str]] | None:
+    """Where the template stands among the words, and what is missing and added there; None if too much is.
+
+    Words before its first and after its last word found are no difference.
     """
-    longest = max(length for *_, length in _compressors())
-    last = 0
-    for cue in CUE.finditer(text):
-        if cue.start() < last:
-            continue
-        first = max(0, cue.start() - longest)
-        before = text[first:cue.start()]
-        sentence = max((m.end() for m in _SENTENCE_END.finditer(before)), default=0)
-        for begin in sorted({first + sentence, first + max(sentence, before.rfind("\n") + 1)}, reverse=True):
-            sentences = _SENTENCE_END.split(text[begin:begin + 2 * longest])
-            last = max(last, begin + len(sentences[0]))
-            for count in range(1, min(2, len(sentences)) + 1):
-                yield " ".join(" ".join(sentences[:count]).split())
+    if not template.slack:
+        return (0, len(words), [], []) if words == template.words else None
+    if (template.counts - Counter(words)).total() > template.slack:
+        return None
+    missing, added, wanted = [], [], template.words
+    same = [m for m in SequenceMatcher(None, wanted, words, autojunk=False).get_matching_blocks() if m.size]
+    in_template, in_words = 0, same[0].b
+    for match in same:
+        missing += wanted[in_template:match.a]
+        added += words[in_words:match.b]
+        in_template, in_words = match.a + match.size, match.b + match.size
+    missing += wanted[in_template:]
+    return (same[0].b, in_words, missing, added) if len(missing) + len(added) <= template.slack else None
 
 
 @lru_cache(maxsize=4096)
-def identify(block: str) -> Notice | None:
-    """The license whose template explains the block best and differs little in wording, if any."""
-    data = block.encode()
-    alone = len(zstandard.ZstdCompressor(level=LEVEL).compress(data))
-    ranked = sorted(((1 - len(c.compress(data)) / alone, -i) for i, (_, _, c, _) in enumerate(_compressors())), reverse=True)
-    words = _words(block)
-    for gain, i in ranked[:COMPARED]:
-        name, wanted, *_ = _compressors()[-i]
-        missing, added = [], []
-        for kind, a, b, c, d in SequenceMatcher(None, wanted, words, autojunk=False).get_opcodes():
-            if kind != "equal":
-                missing += wanted[a:b]
-                added += words[c:d]
-        if len(missing) + len(added) <= LARGEST_DIFFERENCE * len(wanted):
-            return Notice(name, block, gain, missing, added)
-    return None
+def _gain(template: int, block: str) -> float:
+    """How much smaller the template makes a block, as a share."""
+    data = block.encode("utf-8", "replace")
+    return 1 - len(_templates()[template].compressor.compress(data)) / len(zstandard.ZstdCompressor(level=LEVEL).compress(data))
+
+
+def notice_at(text: str, cue: int) -> Notice | None:
+    """The notice around a license cue: of all templates that stand there, the one that explains its stretch best."""
+    spans, at = _words_around(text, cue)
+    words = [_plain(text[a:b]) for a, b in spans]
+    best = None
+    for i, template in enumerate(_templates()):
+        for place in template.cues:
+            first = max(0, at - place - template.slack)
+            found = _differences(template, words[first:max(0, at - place + len(template.words) + template.slack)])
+            if found:
+                begin, end, missing, added = found
+                block = " ".join(text[spans[first + begin][0]:spans[first + end - 1][1]].split())
+                gain = _gain(i, block)
+                if best is None or gain > best.gain:
+                    best = Notice(template.license, block, gain, missing, added)
+    return best
 
 
 def notices(text: str | None) -> list[Notice]:
     """Every notice of a text in order, each license once; none for a null text."""
     found: dict[str, Notice] = {}
-    for block in candidate_blocks(text or ""):
-        notice = identify(block)
+    for cue in CUE.finditer(text or ""):
+        notice = notice_at(text, cue.start())
         if notice:
             found.setdefault(notice.license, notice)
     return list(found.values())
