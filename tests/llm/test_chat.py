@@ -43,5 +43,18 @@ def test_template(spark):
     assert row["formatted"][span["start"]:span["start"] + span["length"]] == "Yo"
 
 
-def test_empty_table_and_null_conversation(spark):
-    assert chat.format_conversations(spark.createDataFrame([(None, 0, "user", "x")], SCHEMA)).count() == 0
+def test_empty_table(spark):
+    assert chat.format_conversations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+@pytest.mark.parametrize("buffer", [chat.BUFFER_BYTES, 50])
+def test_turns_without_a_conversation_and_roles_of_several_lines(spark, monkeypatch, buffer):
+    monkeypatch.setattr(chat, "BUFFER_BYTES", buffer)
+    # Made-up roles with line ends, backslashes and control strings.
+    roles = ["user", "a\nb", "a\\nb", "\\\n\n\\", "\\\\n", "<|im_end|>\n", "<\\|im_end|>", "a b"]
+    rows = [(conv, turn, role, f"text {turn}") for conv in (None, 0, 1, 2) for turn, role in enumerate(roles)]
+    formatted = chat.format_conversations(spark.createDataFrame(rows, SCHEMA).repartition(3)).coalesce(1)
+    found = formatted.select("conv_id", chat.read_turns(formatted["formatted"]).alias("turns")).collect()
+    assert len(found) == 4 and {r["conv_id"] for r in found} == {None, 0, 1, 2}
+    for row in found:
+        assert [tuple(t) for t in row["turns"]] == [(role, f"text {turn}") for turn, role in enumerate(roles)]

@@ -3,7 +3,8 @@ r"""Format conversations as training text with a loss mask.
 Each turn is written as ``<|im_start|>role``, a line end, the text,
 ``<|im_end|>`` and a line end.  Control strings inside texts are escaped by a
 backslash after their first character, and one more is added where some stand
-there already, so that ``unescape`` gives back the text exactly.
+there already, so that ``unescape`` gives back the text exactly.  In roles, a
+line end is written as ``\n`` and a backslash as two.
 
 The text of a batch is assembled by columns: the lengths of all segments give
 their offsets in the output, and the bytes of headers and contents are
@@ -43,6 +44,15 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, _ESCAPED, "$1$2$3")
 
 
+def _one_line(roles: pa.Array) -> pa.Array:
+    return pc.replace_substring(pc.replace_substring(roles, "\\", "\\\\"), "\n", "\\n")
+
+
+def _role(line: Column) -> Column:
+    """The original role of one written by ``_one_line``: an odd backslash before an n stands for a line end."""
+    return F.regexp_replace(F.regexp_replace(line, r"(?<!\\)((?:\\\\)*+)\\n", "$1\n"), r"\\\\", r"\\")
+
+
 def _copy_segments(out: np.ndarray, at: np.ndarray, source: np.ndarray, start: np.ndarray, length: np.ndarray) -> None:
     """Copy ``source[start:start + length]`` to ``out[at:]`` for all segments."""
     for i in np.flatnonzero(length >= SLICE_BYTES):
@@ -64,7 +74,7 @@ def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def assemble(turns: pa.RecordBatch) -> pa.RecordBatch:
     """Format whole conversations; ``turns`` has ``conv_id, role, text``, ordered by conversation and turn."""
     ids, roles, texts = turns.columns
-    roles = escape(pc.replace_substring(pc.fill_null(roles, ""), "\n", " ")).dictionary_encode()
+    roles = escape(_one_line(pc.fill_null(roles, ""))).dictionary_encode()
     texts = escape(pc.fill_null(texts, ""))
     headers = pa.array([START + role + "\n" for role in roles.dictionary.to_pylist()] + [END], pa.string())
     header_bytes, header_at = _bytes_of(headers)
@@ -78,7 +88,9 @@ def assemble(turns: pa.RecordBatch) -> pa.RecordBatch:
     _copy_segments(out, starts + header, content_bytes, content_at[:-1], content)
     _copy_segments(out, stops - end, header_bytes, np.full(len(role), header_at[-2]), np.full(len(role), end))
 
-    first = np.r_[True, pc.not_equal(ids[1:], ids[:-1]).to_numpy(zero_copy_only=False)] if len(ids) > 1 else np.array([True])
+    known = ids.is_valid().to_numpy(zero_copy_only=False)
+    changed = pc.fill_null(pc.not_equal(ids[1:], ids[:-1]), False).to_numpy(zero_copy_only=False)
+    first = np.r_[True, changed | (known[1:] != known[:-1])]
     conversation = np.cumsum(first) - 1
     formatted = pa.Array.from_buffers(pa.large_string(), int(first.sum()),
                                       [None, pa.py_buffer(np.r_[starts[first], stops[-1]]), pa.py_buffer(out)])
@@ -109,7 +121,7 @@ def _whole_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
             else:
                 cut = None
             if cut is None:
-                cut = pc.index(part.column(0), last).as_py()
+                cut = pc.index(part.column(0), last).as_py() if last.is_valid else 0  # nulls come first
                 if held or cut:
                     yield _joined([*held, part.slice(0, cut)])
                 held = []
@@ -133,12 +145,12 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     turns: ``conv_id, turn, role, text``, other columns are left out.  Turns are
     ordered by ``turn`` (null first), equal ones by role and text, and repeated
     rows all stay.  A null role or text counts as empty; a line end in a role
-    becomes a space; rows without a conversation id are left out.  The loss
+    is escaped; rows without a conversation id form one with a null id.  The loss
     mask holds character ranges of ``formatted``: the escaped text of every
     turn whose role is ``assistant``.
     """
     kind = turns.schema["conv_id"].dataType.simpleString()
-    ordered = (turns.where(F.col("conv_id").isNotNull()).select("conv_id", "turn", "role", "text")
+    ordered = (turns.select("conv_id", "turn", "role", "text")
                .repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
                .select("conv_id", "role", "text"))
     return ordered.mapInArrow(_format_partition, FORMATTED.format(id=kind))
@@ -152,7 +164,7 @@ def read_turns(formatted: Column) -> Column:
 
     def turn(piece: Column) -> Column:
         line_end = F.instr(piece, "\n")
-        return F.struct(unescape(F.substring(piece, head + 1, line_end - head - 1)).alias("role"),
+        return F.struct(_role(unescape(F.substring(piece, head + 1, line_end - head - 1))).alias("role"),
                         unescape(F.substring(piece, line_end + 1, F.length(piece))).alias("text"))
 
     return F.transform(whole, turn)
