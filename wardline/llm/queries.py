@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import chat, decontaminate, exact_dedup, language, licenses, mixing, page_text, quality, simhash
+from wardline.llm import (chat, decontaminate, exact_dedup, hard_negatives, language, licenses, minhash, mixing, page_text, quality,
+                          simhash, spelling)
 from wardline.sources.tables import read_table
 
 # Documents are dealt into four folds by id; this one is held out when languages are learned.
@@ -76,3 +77,18 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Exact duplicates among all documents and the one of each text that stays."""
     return exact_dedup.find_duplicates(read_table(spark, root, "documents"))
+
+
+def contrastive_negatives(vectors: DataFrame, every: int = 100) -> DataFrame:
+    """Hard negatives for the vectors whose id is divisible by ``every``, searched among all."""
+    return hard_negatives.mine_hard_negatives(vectors, vectors.where(F.col("vec_id") % every == 0))
+
+
+def word_forms(docs: DataFrame) -> DataFrame:
+    """The usual spelling of every word of at least six letters that occurs five times or more."""
+    return spelling.spelling_forms(docs).select("word", "form", "root", "n", "n_near", "form_n")
+
+
+def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their three-word shingles."""
+    return minhash.near_duplicates(read_table(spark, root, "documents"), shingle_words=3, percent=85)
