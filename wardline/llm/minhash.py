@@ -4,23 +4,23 @@ One hash function orders all shingles.  A document's sketch is its k smallest
 hashes, so a document with at most k shingles is its own sketch.
 
 1. Documents with equal shingle sets become one.
-2. Inverted lists map retained values to the sets whose sketch holds them.  Similar
-   sets share most of their sketch, so it is enough to list each set under a few of
-   its values: with s values of which c must be shared, any s - c + 1 of them, taken
-   in an order that is the same for all sets, include a shared one.  Values that very
-   many sets retain (common lines and passages) come last in that order.
-3. Sets that meet on a list are compared by the bottom-k sketch of their union, and
-   those that may be similar enough by their full sets.
-
-A list is first compared with one of its members only.  That joins the many versions
-of one text without writing out their pairs.  Afterwards only members that are still in
-different groups are compared with each other.
+2. Similar sets share most of their retained values.  Sets most of whose values no
+   other set retains have no similar one and are done.
+3. Inverted lists map retained values to the other sets.  With s values of which c must
+   be shared, any s - c + 1 of them include a shared one if all sets take them in the
+   same order, so a set is listed under those few that the fewest sets retain.
+4. Every list is compared with its most typical member only: by the bottom-k sketch
+   of their union, then by the full sets.  That joins the many versions of one text
+   without writing out their pairs.
+5. Lists whose members are still in different groups are drawn up anew from the full
+   sets, where c is exact, and only members of different groups are compared.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cache
-from math import ceil, comb
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +34,7 @@ from wardline.llm.storage import stored
 
 SKETCH_VALUES = 64
 # Chance that two sets exactly as similar as asked for share too few retained values.
-MISSED = 1e-12
-# At most this many values are held as common ones; the others are on short lists.
-MOST_COMMON_VALUES = 1 << 20
-SHORT_LIST = 100
+MISSED = 1e-9
 
 
 def shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
@@ -68,11 +65,10 @@ def shared_values(size: int, percent: int) -> int:
     return size
 
 
-def listed_values(n_shingles: int, percent: int, k: int = SKETCH_VALUES) -> int:
-    """Under how many of its retained values a set must be listed to meet every similar one."""
-    if n_shingles * 100 <= k * percent:  # every similar set is its own sketch, too
-        return n_shingles - ceil(n_shingles * percent / 100) + 1
-    return min(n_shingles, k) - shared_values(k, percent) + 1
+def shared_retained(n_shingles: Column, percent: int) -> Column:
+    """How many retained values a set of this size shares with any similar one."""
+    exact = F.ceil(n_shingles * percent / 100)
+    return F.when(n_shingles * 100 <= SKETCH_VALUES * percent, exact).otherwise(F.lit(shared_values(SKETCH_VALUES, percent)))
 
 
 def sketched(text: Column, shingle_words: int) -> Column:
@@ -88,38 +84,29 @@ def sketched(text: Column, shingle_words: int) -> Column:
     return of_texts(text)
 
 
-def inverted_lists(sets: DataFrame, percent: int) -> DataFrame:
-    """The values under which each set is listed: ``value, set_id``.
+def inverted_lists(sets: DataFrame, shared: Column) -> DataFrame:
+    """List each set under the values that lead to all sets sharing ``shared`` values with it.
 
-    sets: ``set_id, n_shingles, sketch``.  The values on more lists than ``SHORT_LIST``
-    (and than a share of all values that bounds their number) are sent to every task.
+    sets: ``node, size, values``.  Returns ``value, node, size, at, met``: ``at`` is the
+    value's position in the common order, ``met`` the number of the set's values that
+    other sets hold.  Sets with too few of these are on no list, nor are values of one set.
     """
-    counts = stored(sets.select(F.explode("sketch").alias("value")).groupBy("value").count().where(F.col("count") > SHORT_LIST), "common-values")
-    longest = max(SHORT_LIST, sets.count() * SKETCH_VALUES // MOST_COMMON_VALUES)
-    common = counts.where(F.col("count") > longest).orderBy("value").toArrow()
-    shared = sets.sparkSession.sparkContext.broadcast((common["value"].to_numpy(), common["count"].to_numpy()))
-
-    @arrow_udf("array<long>")
-    def chosen(sketches: pa.Array, sizes: pa.Array) -> pa.Array:
-        values, counts = shared.value
-        out = []
-        for sketch, size in zip(sketches, sizes.to_pylist()):
-            own = sketch.values.to_numpy()
-            often = np.zeros(len(own), dtype=np.int64)
-            if len(values):
-                at = np.minimum(np.searchsorted(values, own), len(values) - 1)
-                often = np.where(values[at] == own, counts[at], 0)
-            out.append(own[np.lexsort((own, often))][:listed_values(size, percent)])
-        return pa.array(out, pa.list_(pa.int64()))
-
-    return sets.select(F.explode(chosen("sketch", "n_shingles")).alias("value"), "set_id")
-
-
-def _both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
-    """Add ``column`` of both sets of each pair as ``a_values`` and ``b_values``."""
+    held = sets.select("node", F.explode("values").alias("value"))
+    counts = held.groupBy("value").count().where(F.col("count") > 1)
+    ordered = F.array_sort(F.collect_list(F.struct("count", "value")))
+    met = held.join(counts, "value").groupBy("node").agg(ordered.alias("met"))  # at most one set's values
+    own = sets.select("node", "size", F.size("values").alias("all"), shared.alias("shared")).join(met, "node")
+    alone = F.col("all") - F.size("met")  # values of no other set come first in the order
+    return (own.where(F.size("met") >= F.col("shared"))
+            .select("node", "size", F.size("met").alias("n_met"), alone.alias("alone"),
+                    F.posexplode(F.slice("met", F.lit(1), (F.size("met") - F.col("shared") + 1).cast("int"))).alias("at", "entry"))
+            .select("entry.value", "node", "size", (F.col("at") + F.col("alone") + 1).alias("at"), F.col("n_met").alias("met")))
+
+
+def _both(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add size and values of both sets to each pair."""
     for side in ("a", "b"):
-        values = sets.select(F.col("set_id").alias(side), F.col(column).alias(f"{side}_values"), F.col("n_shingles").alias(f"{side}_size"))
-        pairs = pairs.join(values, side)
+        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("size").alias(f"{side}_size"), F.col("values").alias(f"{side}_values")), side)
     return pairs
 
 
@@ -141,48 +128,51 @@ def may_be_similar(percent: int) -> Column:
     return near_in_size & judge("a_values", "b_values", "a_size", "b_size")
 
 
-def full_sets(docs: DataFrame, rows: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
-    """The whole shingle sets (``set_id, n_shingles, shingles``) of the wanted ids, made again from one text each."""
-    texts = rows.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("text_hash").alias("text_hash"))
-
-    @arrow_udf("array<long>")
-    def hashes(column: pa.Array) -> pa.Array:
-        return pa.array([shingle_hashes(t.as_py(), shingle_words) for t in column.cast(pa.binary())], pa.list_(pa.int64()))
-
-    return (docs.withColumn("text_hash", F.xxhash64("text")).join(texts, "text_hash")
-            .dropDuplicates(["set_id"]).select("set_id", hashes("text").alias("shingles"))
-            .withColumn("n_shingles", F.size("shingles").cast("long")))
-
-
-def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, rows: DataFrame, percent: int, shingle_words: int) -> DataFrame:
-    """The pairs (``a, b``) whose full sets are similar enough."""
-    likely = stored(_both(pairs, sets.withColumnRenamed("sketch", "values"), "values").where(may_be_similar(percent)).select("a", "b"), "likely-pairs")
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    full = stored(full_sets(docs, rows, wanted, shingle_words), "full-sets")
+def verified(pairs: DataFrame, sketches: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a, b``) that pass the estimate and whose full sets are similar enough."""
+    likely = stored(_both(pairs, sketches).where(may_be_similar(percent)).select("a", "b"), "likely-pairs")
     common = F.size(F.array_intersect("a_values", "b_values"))
-    return stored(_both(likely, full, "shingles").where(100 * common >= percent * (F.col("a_size") + F.col("b_size") - common))
+    return stored(_both(likely, full).where(100 * common >= percent * (F.col("a_size") + F.col("b_size") - common))
                   .select("a", "b"), "similar-pairs")
 
 
-def similar_sets(sets: DataFrame, docs: DataFrame, rows: DataFrame, percent: int, shingle_words: int) -> DataFrame:
-    """The group of every set that is similar to another: ``node, root``."""
-    lists = stored(inverted_lists(sets, percent), "inverted-lists")
-    first = lists.groupBy("value").agg(F.min("set_id").alias("b"), F.count("set_id").alias("n")).where(F.col("n") > 1)
-    stars = lists.join(first, "value").where(F.col("set_id") != F.col("b")).select(F.col("set_id").alias("a"), "b").distinct()
-    links = verified(stars, sets, docs, rows, percent, shingle_words)
-    groups = connected_components(links)
-    # Lists whose members are still in different groups; the largest group of a list need not be compared with itself.
-    placed = stored(lists.join(first.select("value"), "value", "left_semi").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-                    .select("value", "set_id", F.coalesce("root", "set_id").alias("root")), "placed-lists")
+def pairs_between_groups(lists: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs on one list (``a, b``) that are in different groups and can be similar by their sizes and positions.
+
+    Members of a list's largest group are not compared with each other.
+    """
+    placed = stored(lists.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")), "placed-lists")
     largest = (placed.groupBy("value", "root").count().groupBy("value")
-               .agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("root").alias("roots")).where(F.col("roots") > 1))
-    open_lists = placed.join(largest, "value")
-    probes = open_lists.where(F.col("root") != F.col("largest")).select("value", F.col("set_id").alias("a"), F.col("root").alias("a_root"))
-    apart = F.col("root") != F.col("a_root")
-    once = (F.col("root") == F.col("largest")) | (F.col("set_id") < F.col("a"))
-    rest = probes.join(open_lists, "value").where(apart & once).select("a", F.col("set_id").alias("b"))
-    rest = stored(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs-apart")
-    return connected_components(links.union(verified(rest, sets, docs, rows, percent, shingle_words)))
+               .agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("root").alias("roots"))
+               .where(F.col("roots") > 1).drop("roots"))
+    members = placed.join(largest, "value")
+    probes = members.where(F.col("root") != F.col("largest")).select(
+        "value", *[F.col(c).alias(f"a_{c}") for c in ("node", "root", "size", "at")])
+    once = (F.col("root") == F.col("largest")) | (F.col("node") < F.col("a_node"))
+    still = F.least(F.col("size") - F.col("at"), F.col("a_size") - F.col("a_at")) + 1  # values that can still be shared
+    enough = still * (100 + percent) >= (F.col("size") + F.col("a_size")) * percent
+    return (probes.join(members, "value").where((F.col("root") != F.col("a_root")) & once & enough)
+            .select(F.least("node", "a_node").alias("a"), F.greatest("node", "a_node").alias("b")).distinct())
+
+
+def similar_sets(sketches: DataFrame, full_sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """The group of every set that is similar to another: ``node, root``.
+
+    sketches: ``node, size, values``; ``full_sets`` gives the same with all values for a table of nodes.
+    """
+    lists = stored(inverted_lists(sketches, shared_retained(F.col("size"), percent)), "inverted-lists")
+    typical = (lists.groupBy("value").agg(F.max(F.struct("met", "node"))["node"].alias("b"), F.count("node").alias("n"))
+               .where(F.col("n") > 1).drop("n"))
+    stars = stored(lists.join(typical, "value").select("value", F.col("node").alias("a"), "b"), "stars")
+    full = stored(full_sets(stars.select(F.col("a").alias("node")).distinct()), "full-sets")
+    links = verified(stars.where(F.col("a") != F.col("b")).select("a", "b").distinct(), sketches, full, percent)
+    groups = connected_components(links)
+    placed = stars.join(groups, stars["a"] == groups["node"], "left").select("value", "a", F.coalesce("root", "a").alias("root"))
+    several = placed.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where(F.col("low") != F.col("high"))
+    undecided = placed.join(several, "value", "left_semi").select(F.col("a").alias("node")).distinct()
+    exact = inverted_lists(full.join(undecided, "node", "left_semi"), F.ceil(F.col("size") * percent / 100))
+    rest = stored(pairs_between_groups(exact, groups, percent), "pairs-between-groups")
+    return connected_components(links.union(verified(rest, sketches, full, percent)))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -197,15 +187,27 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     that repeat a text are linked, and so are all rows with one id.  A null id comes
     last in its group.  An empty table gives no rows.
     """
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    rows = stored(texts.select("doc_id", F.xxhash64("text").alias("text_hash"), sketched(F.col("text"), shingle_words).alias("s"))
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash"))
+    rows = stored(texts.select("doc_id", "text_hash", sketched(F.col("text"), shingle_words).alias("s"))
                   .select("doc_id", "text_hash", "s.*"), "sketches")
-    filled = rows.where(F.col("n_shingles") > 0)
-    sets = stored(filled.select("set_id", "n_shingles", "sketch").dropDuplicates(["set_id"]), "shingle-sets")
-    groups = similar_sets(sets, texts.select("text"), filled.select("set_id", "text_hash"), percent, shingle_words)
-    firsts = filled.groupBy("set_id").agg(F.min("doc_id").alias("first"))
-    placed = stored(firsts.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-                    .select("set_id", "first", F.coalesce("root", "set_id").alias("root")), "set-groups")
+    # Sets are numbered when they are written, so the numbers stay.
+    sets = stored(rows.where(F.col("n_shingles") > 0).dropDuplicates(["set_id"])
+                  .select(F.monotonically_increasing_id().alias("node"), "set_id", "text_hash", F.col("n_shingles").alias("size"),
+                          F.col("sketch").alias("values")), "shingle-sets")
+
+    @arrow_udf("array<long>")
+    def all_hashes(column: pa.Array) -> pa.Array:
+        return pa.array([shingle_hashes(t.as_py(), shingle_words) for t in column.cast(pa.binary())], pa.list_(pa.int64()))
+
+    def full_sets(nodes: DataFrame) -> DataFrame:
+        """Whole sets, made again from one text each."""
+        wanted = sets.join(nodes, "node", "left_semi").select("node", "size", "text_hash")
+        return texts.join(wanted, "text_hash").dropDuplicates(["node"]).select("node", "size", all_hashes("text").alias("values"))
+
+    groups = similar_sets(sets.select("node", "size", "values"), full_sets, percent)
+    firsts = rows.where(F.col("n_shingles") > 0).groupBy("set_id").agg(F.min("doc_id").alias("first"))
+    placed = stored(sets.select("set_id", "node").join(firsts, "set_id").join(groups, "node", "left")
+                    .select("set_id", "first", F.coalesce("root", "node").alias("root")), "set-groups")
     lowest = placed.groupBy("root").agg(F.min("first").alias("component_id"))
     classes = placed.join(lowest, "root").select("set_id", "component_id")
     found = rows.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id"))
