@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import tables_dir
 from tests.reference_sql import as_multiset
@@ -100,3 +101,19 @@ def test_registered_source_tables_are_typed_and_queryable(spark, sources, scratc
     sources["departments"].write.mode("append").parquet(f"{db}/departments")
     spark.catalog.refreshTable("ward_departments")
     assert spark.sql("SELECT count(*) AS n FROM ward_departments").first().n == sources["departments"].count()
+
+
+def test_published_raw_layer_reads_like_the_original(spark, sources, scratch):
+    """With the copy of the patients alone and an empty snapshot in it."""
+    raw, published = f"{scratch}/raw", f"{scratch}/published"
+    layers.extract_source_to_raw(spark, sources, raw, "2025-03-30")
+    files.land_raw_snapshot(sources["admissions"].where("false"), raw, "admissions", "2025-03-31")
+    copy = layers.copy_patients_to_raw(sources["patients"], raw)
+    counts = dict(layers.publish_layer(spark, raw, published).collect())
+    assert counts == {t: df.count() for t, df in sources.items()} | {"adf_extract": copy.count()}
+    assert files.snapshot_dates(spark, published, "admissions") == ["2025-03-30", "2025-03-31"]
+    loaded = snapshots.incremental_snapshot_load(spark, published, "admissions", schemas.ADMISSIONS, f"{scratch}/bronze", f"{scratch}/log")
+    assert dict(loaded.select(F.col("load_date").cast("string"), "row_count").collect()) == {
+        "2025-03-30": sources["admissions"].count(), "2025-03-31": 0}
+    again = files.empty_text_as_null(files.csv_scan(spark, f"{published}/adf_extract/patients.csv", schemas.PATIENTS))
+    assert as_multiset(again.collect()) == as_multiset(copy.collect())

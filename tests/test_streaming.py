@@ -25,9 +25,7 @@ def run_batches(parts, apply_batch, log_dir):
     """Batches 0 to 2, the last one run again after a stop that left half of its files."""
     for batch_id, part in enumerate(parts):
         apply_batch(part, batch_id)
-    rows = parts[0].sparkSession.read.parquet(f"{log_dir}/batch_id=2")
-    days = [c for c in rows.columns if c == "change_date"]
-    rows.limit(3).write.mode("append").partitionBy(*days).parquet(f"{log_dir}/batch_id=2")
+    parts[0].sparkSession.read.parquet(f"{log_dir}/batch_id=2").limit(3).write.mode("append").parquet(f"{log_dir}/batch_id=2")
     apply_batch(parts[2], 2)
 
 
@@ -38,7 +36,9 @@ def parts(spark):
 
 
 def test_bronze_holds_each_change_once(spark, scratch, parts):
-    run_batches(parts, lambda part, i: streams.append_new_changes(part, i, scratch), scratch)
+    early = F.dayofmonth("changed_at") < 8
+    for i, part in enumerate([parts[0], parts[1], parts[2].where(early), parts[2]]):  # the last batch stops half-way at first
+        streams.append_new_changes(part, min(i, 2), scratch)
     expected = chg.dedup_admission_changes(tables.admission_changes(spark, tables_dir("odd")))
     assert as_multiset(streams.read_bronze_changes(spark, scratch).collect()) == as_multiset(expected.collect())
 
@@ -73,10 +73,29 @@ def test_one_change_writes_one_small_folder(spark, scratch, parts):
     assert all("batch_id=1" in name for name in added)
 
 
-def test_bronze_is_probed_by_day(spark, scratch, parts):
+def test_a_batch_opens_its_own_days_only(spark, scratch, parts):
     streams.append_new_changes(parts[0], 0, scratch)
-    plan = streams.landed_changes(spark, scratch, [dt.date(2025, 4, 3)])._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(change_date" in plan and "2025-04-03" in plan
+    opened = streams.landed_changes(spark, scratch, [dt.date(2025, 4, 3)]).inputFiles()
+    assert opened and all("change_date=2025-04-03" in name for name in opened)
+
+
+def test_folding_leaves_one_folder_a_day(spark, scratch, parts):
+    """Folded between batches, stopped once, and run again at the end."""
+    expected = as_multiset(chg.dedup_admission_changes(tables.admission_changes(spark, tables_dir("odd"))).collect())
+    streams.append_new_changes(parts[0], 0, scratch)
+    streams.append_new_changes(parts[1], 1, scratch)
+    assert streams.fold_change_log(spark, scratch)
+    streams.append_new_changes(parts[1], 1, scratch)  # a batch that was folded is run again
+    streams.append_new_changes(parts[2], 2, scratch)
+    assert as_multiset(streams.read_bronze_changes(spark, scratch).collect()) == expected
+    day = streams.landed_days(spark, scratch)[0]
+    unfinished = parts[0].limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unfinished.parquet(f"{scratch}/folded/change_date={day}/upto=2")
+    assert as_multiset(streams.read_bronze_changes(spark, scratch).collect()) == expected
+    streams.fold_change_log(spark, scratch)
+    assert {len(streams.day_folders(spark, scratch, d)) for d in streams.landed_days(spark, scratch)} == {1}
+    assert as_multiset(streams.landed_changes(spark, scratch).select(*chg.CHANGE_COLUMNS).collect()) == expected  # no change twice in the files
+    assert streams.fold_change_log(spark, scratch) == []
 
 
 def change(i, changed, received, op="INSERT", patient=1, admission=None, admitted=None, discharged=None):

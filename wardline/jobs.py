@@ -16,13 +16,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.operators import activity, approximate, changes as chg, intervals, kpi_history, kpis, quality
+from wardline.operators import (activity, anonymity, approximate, changes as chg, intervals, kpi_history, kpis, linkage,
+                                quality, survival)
 from wardline.operators import departments as dep
 from wardline.operators import patients as pat
 from wardline.operators import readmissions as readm
 from wardline import schemas
 from wardline.plans import changes as change_jobs
-from wardline.plans import layers, refresh, release
+from wardline.plans import layers, refresh, release, waiting_summaries
 from wardline.session import new_work_dir
 from wardline.sources import files
 from wardline.sources import tables as T
@@ -456,3 +457,38 @@ def report_day_default(spark: SparkSession, root: str) -> DataFrame:
         report(spark, root).agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(report.__name__).alias("query_name"), F.lit(EXTRACT_DAY).alias("as_of"), "row_count")
         for report in reports])
+
+
+def length_of_stay_survival(spark: SparkSession, root: str, as_of=EXTRACT_DAY) -> DataFrame:
+    """Share of patients still in hospital after each number of days per site and name, open stays included."""
+    return survival.length_of_stay_survival(T.admissions(spark, root), T.departments(spark, root), as_of)
+
+
+def waiting_quantiles_any_period(spark: SparkSession, root: str) -> DataFrame:
+    """Store monthly summaries of waits and answer every month, quarter and year from them."""
+    summaries = waiting_summaries.store_monthly_waits(T.appointments(spark, root), T.departments(spark, root),
+                                                      f"{new_work_dir(spark, 'waits')}/monthly")
+    return waiting_summaries.waiting_quantiles_of_calendar_periods(summaries)
+
+
+def k_anonymous_release(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Patient records coarsened until at least ``k`` share every combination."""
+    return anonymity.k_anonymous_release(T.patients(spark, root), T.admissions(spark, root), k)
+
+
+def probable_same_patient(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of patient records that probably belong to one person."""
+    return linkage.probable_same_patient(T.patients(spark, root))
+
+
+def did_not_attend_after_discharge(spark: SparkSession, root: str) -> DataFrame:
+    """Discharges per site and name whose patient missed the next appointment."""
+    return activity.did_not_attend_after_discharge(T.admissions(spark, root), T.appointments(spark, root), T.departments(spark, root))
+
+
+def facts_under_kept_patient(spark: SparkSession, root: str) -> DataFrame:
+    """Store admissions and appointments under the patient ids that deduplication keeps; returns the admissions."""
+    out, patients = new_work_dir(spark, "facts"), T.patients(spark, root)
+    for name in ("appointments", "admissions"):
+        files.parquet_sink(pat.facts_under_kept_patient(T.read_table(spark, root, name), patients), out, name)
+    return files.parquet_scan(spark, out, "admissions")

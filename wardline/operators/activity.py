@@ -159,31 +159,46 @@ def emergency_admission_share(admissions: DataFrame, departments: DataFrame,
                          share.cast("double").alias("emergency_share_percent"))
 
 
-def follow_up_after_discharge(admissions: DataFrame, appointments: DataFrame) -> DataFrame:
-    """For every discharge, the patient's first completed appointment on a later day.
+def _discharges(admissions: DataFrame) -> DataFrame:
+    return (admissions.where(F.col("discharge_date").isNotNull())
+            .select("admission_id", "patient_id", "department_id", "discharge_date").distinct())
+
+
+def _with_next_appointment(discharges: DataFrame, appointments: DataFrame) -> DataFrame:
+    """Add ``visit``, the patient's first appointment on a later day (id, status and day; the lowest id of that day).
 
     Both tables are first reduced to one row per patient and day; the next
     appointment is looked up in that order of days, whose length is bounded by
     the calendar.
     """
-    discharges = (admissions.where(F.col("discharge_date").isNotNull())
-                  .select("admission_id", "patient_id", "department_id", "discharge_date").distinct())
-    attended = (appointments.where(F.col("status") == "Completed")
-                .groupBy("patient_id", F.col("appointment_date").alias("day"))
-                .agg(F.min("appointment_id").alias("appointment_id")))
+    first = F.min(F.struct("appointment_id", "status"))
+    booked = appointments.groupBy("patient_id", F.col("appointment_date").alias("day")).agg(first.alias("first"))
     left = discharges.select("patient_id", F.col("discharge_date").alias("day")).distinct()
-    days = (attended.unionByName(left, allowMissingColumns=True)
-            .groupBy("patient_id", "day").agg(F.min("appointment_id").alias("appointment_id")))
-    visit = F.when(F.col("appointment_id").isNotNull(), F.struct("appointment_id", "day"))
+    days = booked.unionByName(left, allowMissingColumns=True).groupBy("patient_id", "day").agg(F.min("first").alias("first"))
+    visit = F.when(F.col("first").isNotNull(), F.struct("first.appointment_id", "first.status", "day"))
     later = Window.partitionBy("patient_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
     following = days.select("patient_id", F.col("day").alias("discharge_date"),
                             F.last(visit, ignorenulls=True).over(later).alias("visit"))
-    return discharges.join(following, ["patient_id", "discharge_date"], "left").select(
+    return discharges.join(following, ["patient_id", "discharge_date"], "left")
+
+
+def follow_up_after_discharge(admissions: DataFrame, appointments: DataFrame) -> DataFrame:
+    """For every discharge, the patient's first completed appointment on a later day."""
+    return _with_next_appointment(_discharges(admissions), appointments.where(F.col("status") == "Completed")).select(
         "admission_id", "patient_id", "department_id", "discharge_date",
         F.col("visit.appointment_id").alias("follow_up_appointment_id"), F.col("visit.day").alias("follow_up_date"),
         F.datediff("visit.day", "discharge_date").alias("days_to_follow_up"))
 
 
+def did_not_attend_after_discharge(admissions: DataFrame, appointments: DataFrame, departments: DataFrame) -> DataFrame:
+    """Discharges per (site, name), and those whose patient missed the next appointment, wherever it was."""
+    following = _with_next_appointment(_discharges(admissions), appointments)
+    per_department = following.groupBy("department_id").agg(
+        F.count(F.lit(1)).alias("discharges"), F.count_if(F.col("visit.status") == "DNA").alias("missed_next_appointment"))
+    return roll_up_to_site_and_name(per_department, departments, F.sum("discharges").alias("discharges"),
+                                    F.sum("missed_next_appointment").alias("missed_next_appointment"))
+
+
 def diagnosis_cooccurrence(admissions: DataFrame) -> DataFrame:
     """Pairs of diagnosis categories that patients have both of, with their lift.
 

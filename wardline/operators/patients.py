@@ -111,3 +111,17 @@ def top_patients_by_admissions(admissions: DataFrame, n: int = 100) -> DataFrame
     per_patient = (admissions.select("patient_id", "admission_id").distinct()
                    .groupBy("patient_id").agg(F.count(F.lit(1)).alias("admissions")))
     return with_rank(per_patient, [F.desc("admissions"), F.asc("patient_id")], n)
+
+
+def facts_under_kept_patient(facts: DataFrame, patients: DataFrame) -> DataFrame:
+    """Admissions or appointments with the patient id that deduplication keeps.
+
+    ``recorded_patient_id`` is the id as stored.  Ids that are kept, or that no
+    patient has, stay.  Only records that lose their id take part in the join.
+    """
+    kept = patients.groupBy("nhs_number").agg(F.min("patient_id").alias("_kept"))
+    moved = (patients.join(kept, "nhs_number").where(F.col("patient_id") != F.col("_kept"))
+             .select(F.col("patient_id").alias("_recorded"), "_kept"))
+    return facts.join(moved, facts["patient_id"] == moved["_recorded"], "left").select(
+        *[F.coalesce("_kept", "patient_id").alias(c) if c == "patient_id" else F.col(c) for c in facts.columns],
+        F.col("patient_id").alias("recorded_patient_id"))

@@ -201,26 +201,36 @@ def layer_tables(spark: SparkSession, layer_root: str) -> list[str]:
     return [name for name in files.child_names(spark, layer_root) if not name.startswith(("_", "."))]
 
 
-def _publish_snapshots(spark: SparkSession, layer_root: str, target_root: str, table: str) -> int:
-    """Copy all dated CSV snapshots of one raw table, text as stored."""
-    columns = [f.name for f in schemas.SOURCE_TABLES[table].fields]
-    snapshots = files.csv_text_scan(spark, f"{layer_root.rstrip('/')}/{table}", [*columns, "load_date"])
-    return write_counted(snapshots, lambda df: df.write.mode("overwrite").options(**files.CSV_WRITE_OPTIONS)
-                         .partitionBy("load_date").csv(f"{target_root.rstrip('/')}/{table}"))
+def csv_folders(spark: SparkSession, layer_root: str, table: str) -> list[str]:
+    """Relative paths of the CSV folders of a raw table: its dated snapshots, or CSV copies below it."""
+    inside = files.child_names(spark, f"{layer_root.rstrip('/')}/{table}")
+    return [f"{table}/{name}" for name in inside if name.startswith("load_date=") or name.endswith(".csv")]
+
+
+def _publish_csv(spark: SparkSession, layer_root: str, target_root: str, path: str) -> int:
+    """Copy one CSV folder to the same relative path, text as stored; an empty one stays an empty one."""
+    source, table = f"{layer_root.rstrip('/')}/{path}", path.split("/")[0]
+    if table in schemas.SOURCE_TABLES:
+        text = files.csv_text_scan(spark, source, [f.name for f in schemas.SOURCE_TABLES[table].fields])
+    else:
+        text = spark.read.options(**files.CSV_READ_OPTIONS).csv(source)
+    return write_counted(text, lambda df: files.csv_sink(df, f"{target_root.rstrip('/')}/{path}"))
 
 
 def publish_layer(spark: SparkSession, layer_root: str, target_root: str,
                   tables: list[str] | None = None) -> DataFrame:
-    """Copy each table of a layer to the target under the same name, replacing it there.
+    """Copy each table of a layer to the target under the same relative path, replacing it there.
 
-    A raw table is copied with all its dated CSV snapshots, any other as
-    Parquet.  Tables at the target that the layer lacks are left alone.  Rows
-    are counted as they are copied.
+    A raw table is copied with all its CSV folders, each by itself, so the
+    functions that read raw storage also read the copy.  Any other is copied as
+    Parquet.  Tables at the target that the layer lacks are left alone.  Rows are
+    counted as they are copied.
     """
     writes = {}
     for table in tables or layer_tables(spark, layer_root):
-        if table in schemas.SOURCE_TABLES and files.snapshot_dates(spark, layer_root, table):
-            writes[table] = lambda t=table: _publish_snapshots(spark, layer_root, target_root, t)
+        folders = csv_folders(spark, layer_root, table)
+        if folders:
+            writes[table] = lambda paths=folders: sum(_publish_csv(spark, layer_root, target_root, p) for p in paths)
             continue
         df = files.parquet_scan(spark, layer_root, table)
         writes[table] = (lambda d=df, t=table: write_counted(d, lambda out: files.parquet_sink(out, target_root, t)))

@@ -4,14 +4,14 @@ The feed is a folder that receives Parquet files of change messages, in any
 order.  Every job keeps its progress in a checkpoint folder, which belongs to the
 job's tables: both are kept, moved and dropped together.
 
-Every table a stream writes is a log.  A micro-batch writes one new folder named
+Every table a stream writes is a log.  A micro-batch writes new folders named
 after its batch id (``batch_id=<n>``), so a batch that is run again after a stop
-overwrites its own unfinished folder and changes nothing else, and a batch costs
+overwrites its own unfinished folders and changes nothing else, and a batch costs
 as much as its own changes, not as the table.  Readers merge the log.
 
-* ``stream_changes_to_bronze`` lands each change once, split by the UTC day of
-  the change.  Copies of a change agree in that day, so only the batch's own days
-  are probed for changes already landed.
+* ``stream_changes_to_bronze`` lands each change once, in a folder of its UTC day.
+  Copies of a change agree in that day, so a batch opens the folders of its own days
+  only.  ``fold_change_log`` makes one folder of a day's many, also while the stream runs.
 * ``stream_hourly_change_counts`` lands the batch in bronze and counts the
   touched days again from there, however late a change arrives.
 * ``stream_admission_state`` logs the latest change per admission of each batch.
@@ -24,6 +24,7 @@ as much as its own changes, not as the table.  Readers merge the log.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,11 +37,11 @@ from wardline.operators.readmissions import readmission_alerts
 from wardline.sources import files
 
 CHANGE_COLUMNS = chg.CHANGE_COLUMNS
+# Days that are folded at the same time.
+DAYS_AT_ONCE = 4
 # Batches after which the state's change log is folded into one change per admission.
 BATCHES_PER_FOLD = 100
 
-BRONZE_SCHEMA = T.StructType([*schemas.ADMISSION_CHANGES.fields, T.StructField("batch_id", T.LongType()),
-                              T.StructField("change_date", T.DateType())])
 
 
 def read_feed(spark: SparkSession, feed_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -60,10 +61,8 @@ def _run(feed: DataFrame, checkpoint_dir: str, apply_batch: Callable[[DataFrame,
         raise query.exception()
 
 
-def _write_batch(rows: DataFrame, table_dir: str, batch_id: int, *partitions: str) -> None:
-    if partitions:  # one file per folder and task would be many small ones
-        rows = rows.repartition(*partitions)
-    rows.write.mode("overwrite").partitionBy(*partitions).parquet(f"{table_dir}/batch_id={batch_id}")
+def _write_batch(rows: DataFrame, table_dir: str, batch_id: int) -> None:
+    rows.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
 
 
 def _read_log(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
@@ -80,38 +79,91 @@ def change_days(batch: DataFrame) -> list:
     return [row[0] for row in batch.select(C.utc_date("changed_at")).distinct().collect()]
 
 
-def landed_changes(spark: SparkSession, bronze_dir: str, days: list) -> DataFrame:
-    """Changes of the given days in bronze, with the batch that landed them."""
-    return _read_log(spark, bronze_dir, BRONZE_SCHEMA).where(F.col("change_date").isin(days))
+def day_folders(spark: SparkSession, bronze_dir: str, day, before: int | None = None) -> list[str]:
+    """The folders that together hold a day's changes: its last finished fold and the batches after it.
+
+    ``before`` leaves out the batches from that one on.
+    """
+    folds, landed = f"{bronze_dir}/folded/change_date={day}", f"{bronze_dir}/landed/change_date={day}"
+    done = [name for name in files.child_names(spark, folds) if files.path_exists(spark, f"{folds}/{name}/_SUCCESS")]
+    upto = max([int(name.split("=")[1]) for name in done], default=-1)
+    batches = sorted(int(name.split("=")[1]) for name in files.child_names(spark, landed) if name.startswith("batch_id="))
+    return [f"{folds}/upto={upto}"] * (upto >= 0) + [
+        f"{landed}/batch_id={n}" for n in batches if n > upto and (before is None or n < before)]
+
+
+def landed_days(spark: SparkSession, bronze_dir: str) -> list[str]:
+    """All days of the change log."""
+    names = files.child_names(spark, f"{bronze_dir}/landed")
+    return [name.split("=")[1] for name in names if name.startswith("change_date=")]
+
+
+def landed_changes(spark: SparkSession, bronze_dir: str, days: list | None = None, before: int | None = None) -> DataFrame:
+    """The changes of the given days (all, if none are given); a re-delivered one may still be there twice."""
+    days = landed_days(spark, bronze_dir) if days is None else days
+    folders = [folder for day in days for folder in day_folders(spark, bronze_dir, day, before)]
+    if not folders:
+        return spark.createDataFrame([], schemas.ADMISSION_CHANGES)
+    return spark.read.schema(schemas.ADMISSION_CHANGES).parquet(*folders)
 
 
 def append_new_changes(batch: DataFrame, batch_id: int, bronze_dir: str) -> list:
     """Land the batch's changes that bronze does not hold yet; returns their days.
 
-    A copy received earlier than the landed one is landed as well, and readers
-    prefer it.
+    A copy received earlier than the landed one is landed as well.  Readers prefer
+    it, and folding drops the other.
     """
     days = change_days(batch)
     first = chg.dedup_admission_changes(batch).withColumn("change_date", C.utc_date("changed_at"))
-    landed = (landed_changes(batch.sparkSession, bronze_dir, days).where(F.col("batch_id") < batch_id)
-              .select(F.col("change_id").alias("landed_id"), F.col("received_at").alias("landed_at")))
+    landed = landed_changes(batch.sparkSession, bronze_dir, days, batch_id).select(
+        F.col("change_id").alias("landed_id"), F.col("received_at").alias("landed_at"))
     fresh = first.join(landed, (F.col("change_id") == F.col("landed_id")) & (F.col("landed_at") <= F.col("received_at")),
                        "left_anti")
-    _write_batch(fresh, bronze_dir, batch_id, "change_date")
+    (fresh.withColumn("batch_id", F.lit(batch_id)).repartition("change_date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("change_date", "batch_id").parquet(f"{bronze_dir}/landed"))
     return days
 
 
-def stream_changes_to_bronze(spark: SparkSession, feed_dir: str, bronze_dir: str, checkpoint_dir: str,
-                             files_per_batch: int | None = None) -> DataFrame:
-    """Land every change of the feed once in the bronze change table; returns that table."""
+def fold_change_log(spark: SparkSession, bronze_dir: str) -> list[str]:
+    """Write each day that has several folders into one, each change once; returns the days folded.
+
+    The stream may land further changes meanwhile: a fold covers the batches that were
+    there when it began, and readers take the later ones beside it.  A fold that was
+    stopped is not read, and the next one does its work again.  Run one folding at a time.
+    The folders that a fold replaces are not read any more.
+    """
+
+    def fold(day: str) -> str | None:
+        folders = day_folders(spark, bronze_dir, day)
+        if len(folders) < 2:
+            return None
+        upto = folders[-1].rsplit("=", 1)[1]
+        changes = chg.dedup_admission_changes(spark.read.schema(schemas.ADMISSION_CHANGES).parquet(*folders))
+        changes.write.mode("overwrite").parquet(f"{bronze_dir}/folded/change_date={day}/upto={upto}")
+        return day
+
+    with ThreadPoolExecutor(DAYS_AT_ONCE) as pool:
+        return [day for day in pool.map(fold, landed_days(spark, bronze_dir)) if day]
+
+
+def land_changes(spark: SparkSession, feed_dir: str, bronze_dir: str, checkpoint_dir: str, files_per_batch: int | None = None) -> None:
+    """Land what has arrived, without folding."""
     _run(read_feed(spark, feed_dir, files_per_batch), checkpoint_dir,
          lambda batch, batch_id: append_new_changes(batch, batch_id, bronze_dir))
+
+
+def stream_changes_to_bronze(spark: SparkSession, feed_dir: str, bronze_dir: str, checkpoint_dir: str,
+                             files_per_batch: int | None = None) -> DataFrame:
+    """Land every change of the feed once in the bronze change table, fold it by day and return it."""
+    land_changes(spark, feed_dir, bronze_dir, checkpoint_dir, files_per_batch)
+    fold_change_log(spark, bronze_dir)
     return read_bronze_changes(spark, bronze_dir)
 
 
 def read_bronze_changes(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """One row per change: the copy received first."""
-    return chg.dedup_admission_changes(_read_log(spark, bronze_dir, BRONZE_SCHEMA))
+    return chg.dedup_admission_changes(landed_changes(spark, bronze_dir))
 
 
 # Hourly change counts.
@@ -123,7 +175,7 @@ def update_hour_counts(batch: DataFrame, batch_id: int, bronze_dir: str, result_
     """Land the batch, then count every day it touches again from bronze."""
     spark = batch.sparkSession
     days = append_new_changes(batch, batch_id, bronze_dir)
-    known = landed_changes(spark, bronze_dir, days).where(F.col("batch_id") <= batch_id)
+    known = landed_changes(spark, bronze_dir, days)
     hour = C.utc_hour_start("changed_at")
     counts = (known.groupBy(hour.alias("window_start"), "op").agg(F.count_distinct("change_id").alias("changes"))
               .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "op", "changes"))
@@ -229,7 +281,7 @@ def update_alerts(batch: DataFrame, batch_id: int, admissions: DataFrame, bronze
     spark = batch.sparkSession
     append_new_changes(batch, batch_id, bronze_dir)
     patients = batch.select("patient_id").where(F.col("patient_id").isNotNull()).distinct()
-    known = _read_log(spark, bronze_dir, BRONZE_SCHEMA).where(F.col("batch_id") <= batch_id)
+    known = landed_changes(spark, bronze_dir)
     alerts = readmission_alerts(admissions.join(patients, "patient_id", "left_semi"),
                                 known.join(patients, "patient_id", "left_semi"))
     _write_batch(alerts.select(*ALERT_COLUMNS), alerts_dir, batch_id)
