@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 import time
 
 import pytest
@@ -38,6 +39,16 @@ PAGES = {
     "layout element without landmarks": ("<body><div id='content-sidebar-wrap'><div id='content'><p>Real text.</p></div>"
                                          "<div id='sidebar'>Other</div></div></body>", "Real text."),
     "form beside text": ("<body><p>Real text.</p><form><p>Your name</p></form></body>", "Real text."),
+    "article classes that name its subject": ("<body><article class='post category-search'><p>Real text.</p></article></body>", "Real text."),
+    "article id made from its title": ("<body><article id='how-to-login'><h1 id='the-login-menu'>Log in</h1><p>Real text.</p></article></body>",
+                                       "Log in\n\nReal text."),
+    "text element with a subject": ("<body><div class='post tag-cookies'><p>Real text.</p></div><div class='cookie-notice'>We use them</div></body>",
+                                    "Real text."),
+    "hidden as a value": ("<body><article><p title='a hidden gem'>One.</p><p data-x=none hidden>Two.</p><p style='color:red; display: none'>Three.</p>"
+                          "<p title='display:none'>Four.</p></article></body>", "One.\n\nFour."),
+    "short title and list": ("<body><div id=menu><a>x</a></div><div><h1>Bread</h1><ul><li>Flour</li><li>Water</li></ul><p>Mix the flour with the "
+                             "water and let it rest.</p></div><div class=footer>Imprint</div></body>",
+                             "Bread\n\nFlour\n\nWater\n\nMix the flour with the water and let it rest."),
     "nothing": ("<body><nav>Only a menu</nav></body>", ""),
     "empty": ("", ""),
     "plain": ("just words 1 < 2", "just words 1 < 2"),
@@ -89,3 +100,23 @@ def test_weights_follow_the_labelled_pages():
     weights = page_text.default_weights()
     assert weights.words["article"] > 0 > weights.words["outside"]
     assert all(cost > 0 for cost in weights.tags.values())
+
+
+def test_run_is_the_best_of_all_on_pages_without_landmarks():
+    """Made-up pages of random elements, against every contiguous run of blocks."""
+    rng, weights = random.Random(11), page_text.default_weights()
+    for _ in range(300):
+        names = rng.choices(["p", "div", "li", "h2", "td", "section", "dd"], k=rng.randint(1, 9))
+        page = "".join(f"<{n}>{'word ' * rng.choice([0, 1, 1, 2, 5])}{i}</{n}>" for i, n in enumerate(names))
+        blocks = [b for b in page_text.page_blocks(page) if b.place != "side"]
+        best = 0.0
+        for first in range(len(blocks)):
+            for last in range(first, len(blocks)):
+                run = blocks[first:last + 1]
+                gain = sum(weights.words.get(b.place, 0.0) * len(b.text.split()) for b in run)
+                best = max(best, gain - sum(weights.cost(t) for b in run[1:] for t in b.tags))
+        chosen = page_text.main_text(page).split("\n\n")
+        texts = [b.text for b in blocks]
+        run = blocks[texts.index(chosen[0]):texts.index(chosen[-1]) + 1]
+        gain = sum(weights.words.get(b.place, 0.0) * len(b.text.split()) for b in run) - sum(weights.cost(t) for b in run[1:] for t in b.tags)
+        assert gain == pytest.approx(best)

@@ -46,4 +46,10 @@ LABELLED_PAGES: list[list[tuple[str, bool]]] = [
         ("<p>It stopped.</p>", True),
         ("<footer>Filed under weather.</footer></article><footer>All texts are ours.</footer></body></html>", False),
     ],
+    [  # a recipe without landmarks, with a short title and short lists
+        (HEAD + "<div id='menu'><a>Recipes</a></div>", False),
+        ("<h1>Soup</h1><ul><li>Leek</li><li>Salt</li><li>Stock</li></ul><p>Cut the leek and boil it in the stock until it is "
+         "soft.</p><h2>Later</h2><ul><li>Cream</li><li>Bread</li></ul><p>Add the cream, stir and serve with bread.</p>", True),
+        ("<div class='footer'>Cooked and written by one person.</div></body></html>", False),
+    ],
 ]

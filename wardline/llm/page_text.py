@@ -40,7 +40,7 @@ _MARKUP = re.compile(_SKIPPED + _TAG + rf"(?P<attributes>(?:[^>=]++|=\s*+(?:{_VA
 # The same with quotes as plain characters; what no ">" follows is text up to the next comment.
 _UNQUOTED_MARKUP = re.compile(_SKIPPED + _TAG + r"(?P<attributes>[^>]*+)>|(?P<open></?[a-z][^>]*?(?=<!--|\Z))", re.IGNORECASE | re.DOTALL)
 _LABELS = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.IGNORECASE)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?")
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Names such as "has-sidebar" describe the layout around a part, not the part itself.
 _LAYOUT = re.compile(r"\b(?:has|no|with|without)[-_]+[\w-]+", re.IGNORECASE)
@@ -61,6 +61,8 @@ SIDE_LABELS = frozenset(
 # The same outside an article; inside one they hold its title or its end note.
 EDGE_LABELS = frozenset("header footer masthead topbar".split())
 TEXT_LABELS = frozenset("article content entry post story main text".split())
+# Elements whose id is often made from their own words.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 
 
 @dataclass
@@ -111,6 +113,34 @@ class _Wrappers:
         return starts
 
 
+def _hidden(attributes: str) -> bool:
+    """Whether an element is hidden by an attribute of that name, by its style or for screen readers."""
+    low = attributes.lower()
+    if "hidden" not in low and "none" not in low:
+        return False
+    for name, value in _ATTRIBUTE.findall(low):
+        value = value.strip("\"'").strip()
+        if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value):
+            return True
+    return False
+
+
+def _labels(name: str, attributes: str) -> tuple[set[str], set[str]]:
+    """What an element's class, id and role say about it: as a side part, and as a text.
+
+    Names count in parts ("cookie-notice"), but for articles and elements named as
+    text only as a whole: there "category-search" says what the text is about.
+    So it is with the id of a heading.
+    """
+    whole, parts = set(), set()
+    for kind, value in _LABELS.findall(attributes):
+        value = _LAYOUT.sub(" ", value)
+        names = {n.lower() for n in value.strip("\"'").split()}
+        whole |= names
+        parts |= names if kind.lower() == "id" and name in HEADINGS else {p.lower() for p in _PART.findall(value)}
+    return whole if name in ("article", "main") or whole & TEXT_LABELS else parts, parts
+
+
 def _markup(page: str) -> Iterator[re.Match]:
     """Everything in a page that is no text, in time linear in its length.
 
@@ -207,13 +237,10 @@ def _read_blocks(page: str, mark: str | None, wrappers: Set[int], around: dict[s
         if breaks and stack[-1].name == "p" or name == stack[-1].name == "li":
             close(stack[-1].name)
         top, attributes = stack[-1], found["attributes"]
-        labels = set()
-        if attributes and name not in ("html", "body"):
-            for _, value in _LABELS.findall(attributes):
-                labels.update(p.lower() for p in _PART.findall(_LAYOUT.sub(" ", value)))
+        asides, labels = _labels(name, attributes) if attributes and name not in ("html", "body") else (set(), set())
         article = top.article or name == mark
-        marked = name in SIDE_TAGS or bool(labels & SIDE_LABELS) or bool(attributes and _HIDDEN.search(attributes))
-        marked = marked or not article and (name == "header" or bool(labels & EDGE_LABELS))
+        marked = name in SIDE_TAGS or bool(asides & SIDE_LABELS) or bool(attributes and _hidden(attributes))
+        marked = marked or not article and (name == "header" or bool(asides & EDGE_LABELS))
         marked = marked and found.start() not in wrappers
         side = _Side(found.start(), top.side, top.side.depth + 1 if top.side else 1) if marked else top.side
         article = article or not mark and not side and bool(labels & TEXT_LABELS)
