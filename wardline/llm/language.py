@@ -159,3 +159,18 @@ def drop_undetermined(docs: DataFrame, model: LanguageModel, text_col: str = "te
     """
     text = docs[text_col]
     return docs.where(predicted_language(docs, model, text)["lang"] != UNDETERMINED if model.languages else arrow_udf(_has_letters, "boolean")(text))
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """``docs`` with the identified language in ``lang_col``, without the rows that have none; no other column changes.
+
+    What the column held before may be null or wrong, so it is replaced.  A model that
+    has learned no language leaves it as it is, and then only texts without letters go.
+    """
+    if not model.languages:
+        return drop_undetermined(docs, model, text_col)
+    found = docs.select("*", F.array(predicted_language(docs, model, docs[text_col])).alias("_identified"))
+    # Taken out of a generator, the prediction is made once for the filter and the column.
+    rows = found.select(*[docs[c] for c in docs.columns if c != lang_col], F.inline("_identified").alias("_language", "_score"))
+    return rows.where(F.col("_language") != UNDETERMINED).select(
+        *[F.col("_language").alias(c) if c == lang_col else docs[c] for c in docs.columns])
