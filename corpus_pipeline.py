@@ -16,8 +16,8 @@ from wardline.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents in which no language can be told: null texts and texts without letters."""
-    return language.drop_undetermined(docs, language.train_language_model(docs))
+    """Give every document its identified language, and drop those without one: null texts and texts without letters."""
+    return language.identify_languages(docs, language.train_language_model(docs))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
