@@ -13,7 +13,9 @@ hashes, so a document with at most k shingles is its own sketch.
    of their union, then by the full sets.  That joins the many versions of one text
    without writing out their pairs.
 5. Lists whose members are still in different groups are drawn up anew from the full
-   sets, where c is exact, and only members of different groups are compared.
+   sets, where c is exact.  Members outside a list's largest group first try a few of
+   the others, which joins nearly all that belong together.  Then members that are still
+   in different groups are compared, every one of them.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ from wardline.llm.storage import stored
 SKETCH_VALUES = 64
 # Chance that two sets exactly as similar as asked for share too few retained values.
 MISSED = 1e-9
+# Members of a list that one outside its largest group tries first.
+FIRST_TRIES = 64
 
 
 def shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
@@ -136,22 +140,24 @@ def verified(pairs: DataFrame, sketches: DataFrame, full: DataFrame, percent: in
                   .select("a", "b"), "similar-pairs")
 
 
-def pairs_between_groups(lists: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def pairs_between_groups(lists: DataFrame, groups: DataFrame, percent: int, tries: int | None = None) -> DataFrame:
     """Pairs on one list (``a, b``) that are in different groups and can be similar by their sizes and positions.
 
-    Members of a list's largest group are not compared with each other.
+    Members of a list's largest group are not compared with each other.  With ``tries``
+    each of the others meets about so many members only, drawn by hash.
     """
     placed = stored(lists.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")), "placed-lists")
     largest = (placed.groupBy("value", "root").count().groupBy("value")
-               .agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("root").alias("roots"))
+               .agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("root").alias("roots"), F.sum("count").alias("n"))
                .where(F.col("roots") > 1).drop("roots"))
-    members = placed.join(largest, "value")
+    draws = F.ceil(F.col("n") / tries) if tries else F.lit(1)
+    members = placed.join(largest, "value").withColumn("draw", F.pmod(F.xxhash64("node"), draws))
     probes = members.where(F.col("root") != F.col("largest")).select(
-        "value", *[F.col(c).alias(f"a_{c}") for c in ("node", "root", "size", "at")])
-    once = (F.col("root") == F.col("largest")) | (F.col("node") < F.col("a_node"))
+        "value", F.pmod(F.xxhash64("value", "node"), draws).alias("draw"), *[F.col(c).alias(f"a_{c}") for c in ("node", "root", "size", "at")])
+    once = (F.col("root") == F.col("largest")) | (F.col("node") < F.col("a_node")) | F.lit(bool(tries))
     still = F.least(F.col("size") - F.col("at"), F.col("a_size") - F.col("a_at")) + 1  # values that can still be shared
     enough = still * (100 + percent) >= (F.col("size") + F.col("a_size")) * percent
-    return (probes.join(members, "value").where((F.col("root") != F.col("a_root")) & once & enough)
+    return (probes.join(members, ["value", "draw"]).where((F.col("root") != F.col("a_root")) & once & enough)
             .select(F.least("node", "a_node").alias("a"), F.greatest("node", "a_node").alias("b")).distinct())
 
 
@@ -170,9 +176,11 @@ def similar_sets(sketches: DataFrame, full_sets: Callable[[DataFrame], DataFrame
     placed = stars.join(groups, stars["a"] == groups["node"], "left").select("value", "a", F.coalesce("root", "a").alias("root"))
     several = placed.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where(F.col("low") != F.col("high"))
     undecided = placed.join(several, "value", "left_semi").select(F.col("a").alias("node")).distinct()
-    exact = inverted_lists(full.join(undecided, "node", "left_semi"), F.ceil(F.col("size") * percent / 100))
-    rest = stored(pairs_between_groups(exact, groups, percent), "pairs-between-groups")
-    return connected_components(links.union(verified(rest, sketches, full, percent)))
+    exact = stored(inverted_lists(full.join(undecided, "node", "left_semi"), F.ceil(F.col("size") * percent / 100)), "exact-lists")
+    tried = stored(pairs_between_groups(exact, groups, percent, FIRST_TRIES), "first-tries")
+    links = links.union(verified(tried, sketches, full, percent))
+    rest = pairs_between_groups(exact, connected_components(links), percent).join(tried, ["a", "b"], "left_anti")
+    return connected_components(links.union(verified(stored(rest, "pairs-between-groups"), sketches, full, percent)))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
