@@ -12,7 +12,7 @@ import pytest
 from tests.conftest import tables_dir
 from tests.fixture_tables import ADMISSIONS, APPOINTMENTS, DEPARTMENTS, PATIENTS, d
 from wardline import jobs, schemas
-from wardline.operators import activity, changes as chg, intervals, kpi_history, quality, readmissions
+from wardline.operators import activity, changes as chg, intervals, kpi_history, pathways, quality, readmissions, survival
 from wardline.plans import layers, release
 from wardline.sources import files
 
@@ -158,3 +158,32 @@ def test_default_report_day(spark):
     assert len(found) == 6
     for name, (as_of, rows) in found.items():
         assert as_of == dt.date(2025, 3, 31) and getattr(jobs, name)(spark, root, as_of="2025-03-31").count() == rows
+
+
+def test_an_emergency_after_two_missed_appointments(spark):
+    stays = [(1, 1, 1, d("2024-01-01"), d("2024-01-05"), "Emergency", "I10"), (2, 1, 1, d("2024-01-05"), d("2024-01-09"), "Elective", "I10"),
+             (3, 1, 1, d("2024-02-01"), d("2024-02-02"), "Elective", "I10"), (4, 1, 1, d("2024-03-01"), d("2024-03-04"), "Emergency", "I10"),
+             (5, 1, 1, d("2024-04-01"), None, "Emergency", "I10"), (6, 2, 1, d("2024-01-01"), d("2024-01-05"), "emergency", "I10"),
+             (7, 2, 1, d("2024-03-01"), d("2024-03-04"), "Emergency", "I10")]
+    missed = [(1, 1, 1, d("2024-01-09"), "DNA", 1), (2, 1, 1, d("2024-01-20"), "DNA", 1), (2, 1, 1, d("2024-01-20"), "DNA", 1),
+              (3, 1, 1, d("2024-02-01"), "DNA", 1), (4, 1, 1, d("2024-02-20"), "DNA", 1), (5, 1, 1, d("2024-03-10"), "DNA", 1),
+              (6, 1, 1, d("2024-03-11"), "Completed", 1), (7, 2, 1, d("2024-02-01"), "DNA", 1), (8, 2, 1, d("2024-02-02"), "DNA", 1)]
+    found = pathways.care_pathway_matches(spark.createDataFrame(stays, schemas.ADMISSIONS), spark.createDataFrame(missed, schemas.APPOINTMENTS))
+    assert [tuple(r) for r in found.collect()] == [
+        (1, d("2024-01-01"), d("2024-01-09"), d("2024-01-20"), d("2024-02-01"), d("2024-03-01"))]
+
+
+def test_survival_counts_open_stays_as_running(spark, t):
+    """Stays of 1, 2 and 2 days, one open for 2 days, one discharged after the report day."""
+    day = d("2024-05-10")
+    stays = [(1, d("2024-05-01"), d("2024-05-02")), (2, d("2024-05-01"), d("2024-05-03")), (3, d("2024-05-01"), d("2024-05-03")),
+             (4, d("2024-05-08"), None), (5, d("2024-05-07"), d("2024-05-20")), (6, d("2024-05-11"), None), (7, d("2024-05-05"), d("2024-05-01"))]
+    rows = [(i, i, 1, a, b, "Elective", "K1") for i, a, b in stays]
+    found = survival.length_of_stay_survival(spark.createDataFrame(rows, schemas.ADMISSIONS), t["departments"], day).orderBy("stay_days").collect()
+    assert [(r.stay_days, r.at_risk, r.discharged, round(r.share_still_in, 9), r.median_stay_days) for r in found] == [
+        (1, 5, 1, 0.8, 2), (2, 4, 2, 0.4, 2)]
+
+
+def test_empty_secret_is_refused(spark, t, scratch):
+    with pytest.raises(ValueError):
+        release.pseudonymised_release(t["patients"], t["admissions"], t["appointments"], scratch, b"")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.operators import (activity, anonymity, approximate, changes as chg, intervals, kpi_history, kpis, linkage,
-                                quality, survival)
+                                pathways, quality, survival)
 from wardline.operators import departments as dep
 from wardline.operators import patients as pat
 from wardline.operators import readmissions as readm
@@ -492,3 +492,8 @@ def facts_under_kept_patient(spark: SparkSession, root: str) -> DataFrame:
     for name in ("appointments", "admissions"):
         files.parquet_sink(pat.facts_under_kept_patient(T.read_table(spark, root, name), patients), out, name)
     return files.parquet_scan(spark, out, "admissions")
+
+
+def care_pathway_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Emergency stays followed by two missed appointments and another emergency stay."""
+    return pathways.care_pathway_matches(T.admissions(spark, root), T.appointments(spark, root))

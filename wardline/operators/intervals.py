@@ -93,7 +93,7 @@ def merge_intervals(rows: DataFrame, key: list[str], start: str, end: str, order
                     member: str, first: str | None = None) -> DataFrame:
     """Merge each key's intervals into the runs of ``label_runs``.
 
-    Returns one row per run: ``key``, ``run_start``, ``run_end`` (null when
+    Returns one row per run: ``key``, ``run`` (runs of a key in order), ``run_start``, ``run_end`` (null when
     open), ``members`` (distinct ``member`` values) and ``first_member``, the
     value of ``first`` (by default ``member``) on the run's first row.
     """
@@ -102,7 +102,7 @@ def merge_intervals(rows: DataFrame, key: list[str], start: str, end: str, order
         F.max("_end_key").alias("_end"),
         F.count_distinct(member).alias("members"))
     return runs.select(
-        *key,
+        *key, F.col("_run").alias("run"),
         F.col("_first").getField("s").alias("run_start"),
         F.when(F.col("_end") == _open_end(), F.lit(None).cast("date")).otherwise(F.col("_end")).alias("run_end"),
         "members",

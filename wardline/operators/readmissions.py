@@ -140,14 +140,14 @@ def spell_readmission_rate(admissions: DataFrame, departments: DataFrame,
     """30-day readmission rate between continuous spells per (site, name), highest first.
 
     A spell belongs to the department of its first stay.  Spells with an
-    unknown department are not counted but still precede others.  A patient's
-    spells start on different days, so the window over them is bounded by the
-    calendar.
+    unknown department are not counted but still precede others.  A patient has
+    about as many spells as days at most, so the window over them is bounded by
+    the calendar.
     """
     stays = admissions.select("patient_id", "admission_id", "admission_date", "discharge_date", "department_id").distinct()
     spells = merge_intervals(stays, ["patient_id"], "admission_date", "discharge_date",
                              ["admission_id", "discharge_date", "department_id"], "admission_id", first="department_id")
-    before = F.lag("run_end").over(Window.partitionBy("patient_id").orderBy("run_start"))
+    before = F.lag("run_end").over(Window.partitionBy("patient_id").orderBy("run"))
     per_id = (spells.select(F.col("first_member").alias("department_id"),
                             C.is_readmission(F.datediff("run_start", before), days).alias("_again"))
               .groupBy("department_id").agg(F.count(F.lit(1)).alias("_rows"), F.sum("_again").cast("long").alias("_re")))

@@ -31,7 +31,7 @@ PARTS = T.ArrayType(T.StructType([T.StructField(c, T.LongType()) for c in ["depa
 STATE_SCHEMA = T.StructType([T.StructField("admission_id", T.LongType()), T.StructField("changed_at", T.TimestampType()),
                              T.StructField("change_id", T.LongType()), T.StructField("received_at", T.TimestampType()),
                              T.StructField("parts", PARTS), T.StructField("before", PARTS)])
-ID_RANGES = 64
+ID_RANGES = 32
 
 
 def _version():
@@ -74,8 +74,9 @@ def _write_update(rows: DataFrame, root: str, number: int, ids_per_range: int) -
 
 def _stored_state(spark: SparkSession, root: str, id_ranges: list[int]) -> DataFrame:
     """The newest version of every admission in the given id ranges; no other folder is opened."""
-    folders = [f"{root}/state/update={n}/id_range={r}" for n in _updates(spark, f"{root}/state") for r in id_ranges]
-    found = [f for f in folders if files.path_exists(spark, f)]
+    wanted = {f"id_range={r}" for r in id_ranges}
+    updates = [f"{root}/state/update={n}" for n in _updates(spark, f"{root}/state")]
+    found = [f"{update}/{name}" for update in updates for name in files.child_names(spark, update) if name in wanted]
     log = spark.read.schema(STATE_SCHEMA).parquet(*found) if found else spark.createDataFrame([], STATE_SCHEMA)
     # The snapshot has no version; a null comes before every change.
     newest = F.max(F.struct(_version().alias("version"), "parts"))

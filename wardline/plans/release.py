@@ -38,6 +38,8 @@ def pseudonymised_release(patients: DataFrame, admissions: DataFrame, appointmen
     a national number, a postcode or a full date of birth.  Without a secret a
     new random one is used and forgotten, so the keys match no other release.
     """
+    if secret is not None and not secret:
+        raise ValueError("an empty secret protects nothing; leave it out for a random one")
     secret = secret or secrets.token_bytes(32)
     people = patients.select("patient_id", "gender", F.year("date_of_birth").alias("birth_year"))
     patient_key = keyed("patient", F.col("patient_id"), secret).alias("patient_key")
