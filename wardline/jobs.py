@@ -16,8 +16,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.operators import (activity, anonymity, approximate, changes as chg, intervals, kpi_history, kpis, linkage,
-                                pathways, quality, survival)
+from wardline.operators import (activity, anonymity, approximate, change_points, changes as chg, dependencies, intervals,
+                                kpi_history, kpis, linkage, pathways, quality, survival)
 from wardline.operators import departments as dep
 from wardline.operators import patients as pat
 from wardline.operators import readmissions as readm
@@ -497,3 +497,13 @@ def facts_under_kept_patient(spark: SparkSession, root: str) -> DataFrame:
 def care_pathway_matches(spark: SparkSession, root: str) -> DataFrame:
     """Emergency stays followed by two missed appointments and another emergency stay."""
     return pathways.care_pathway_matches(T.admissions(spark, root), T.appointments(spark, root))
+
+
+def waiting_change_points(spark: SparkSession, root: str) -> DataFrame:
+    """Periods of months with one level of waiting per site and name."""
+    return change_points.waiting_change_points(T.appointments(spark, root), T.departments(spark, root))
+
+
+def discovered_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """Minimal keys and column dependencies that hold in the source tables."""
+    return dependencies.discovered_dependencies(spark, {name: T.read_table(spark, root, name) for name in schemas.SOURCE_TABLE_ORDER})
