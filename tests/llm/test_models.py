@@ -80,6 +80,20 @@ def test_quality_of_odd_rows(spark):
     assert quality.quality_scores(documents(spark, [])).count() == 0
 
 
+# Made up for the test.
+UNSPACED_TEXTS = [
+    ("今天早上，图书馆的门刚刚打开，几位老人已经在阅览室里坐下。他们每天都来看报纸，也喜欢和管理员聊天。下午学校放学以后，孩子们会来借书，做作业。", True),
+    ("私の町には小さな図書館があります。毎朝、近所の人たちが新聞を読みに来ます。午後になると、学校から帰った子どもたちが宿題をしたり、本を借りたりします。", True),
+    ("哈" * 200, False),
+    ("★☆※→★☆" * 30 + "好", False),
+]
+
+
+def test_quality_of_scripts_without_spaces(spark):
+    model = quality.train_quality_model(spark.read.parquet(f"{tables_dir('sf0.01')}/documents.parquet"))
+    assert [model.score(text) > 0.5 for text, _ in UNSPACED_TEXTS] == [good for _, good in UNSPACED_TEXTS]
+
+
 def test_expectation_maximisation_finds_accuracies():
     random = np.random.default_rng(0)
     truth = random.random(20_000) < 0.6

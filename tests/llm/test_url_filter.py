@@ -9,7 +9,7 @@ RULES = [("org", "/", "allow"), ("bad.org", "", "block"), ("bad.org", "/ok/", "a
          ("com", "/a", "allow"), (None, "/", "block"), ("x.net", "/é", "block")]
 URLS = ["http://www.BAD.org/x", "http://bad.org", "http://notbad.org/x", "https://bad.org/ok/1?q", "http://bad.org/ok", "http://a.com/ab#c",
         "http://com/a", "http://com?x=/a", "http://x.net/été", "http://x.net/e", "no scheme org/", "", None, "http:///a", "a://b://c.org/d",
-        "http://org/" + "y" * 50_000, "http://ok.org/a\nb"]
+        "http://org/" + "y" * 50_000, "http://" + "a." * 50_000 + "bad.org/x", "http://" + "." * 100_000, "http://ok.org/a\nb"]
 
 
 def plain_judgement(url):
@@ -32,6 +32,10 @@ def test_longest_rule_wins(spark, monkeypatch, largest):
         assert (row["host"], row["path"], row["rule"], row["verdict"]) == plain_judgement(url), url
 
 
+def test_long_hosts_need_no_more_rules_than_listed_ones():
+    assert url_filter.possible_rules("a." * 50_000 + "bad.org", "/x", [0, 1], 2) == ["bad.org", "bad.org/", "org", "org/"]
+
+
 def test_empty_tables(spark):
     rules = spark.createDataFrame([], "host string, path string, verdict string")
     pages = spark.createDataFrame([(1, "http://a.org/")], "page_id long, url string")

@@ -10,6 +10,7 @@ character shapes is trained; it also judges texts on which no heuristic votes.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -118,14 +119,30 @@ def fit_votes(ballots: np.ndarray, counts: np.ndarray, steps: int = EM_STEPS) ->
     return model
 
 
+# Scripts written without spaces: Thai and Lao, Burmese, Khmer, kana, Han.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30fa\u30fc-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+WORD_BREAK = re.compile(f"([{UNSPACED}]{{2}})(?=[{UNSPACED}])")
+# Their punctuation, as it is written between spaced words.
+PUNCTUATION = str.maketrans({"。": ". ", "、": ", ", "，": ", ", "！": "! ", "？": "? ", "：": ": ", "；": "; ", "「": ' "', "」": '" ',
+                             "『": ' "', "』": '" ', "（": " (", "）": ") ", "・": " "})
+LETTERS_PER_SIGN = 3
+
+
+def _spaced(text: str) -> str:
+    """Texts without spaces as words of two signs each; all others as they are."""
+    return WORD_BREAK.sub(r"\1 ", text.translate(PUNCTUATION)) if re.search(f"[{UNSPACED}]", text) else text
+
+
 def shape_codes(text: str) -> np.ndarray:
     """Characters by shape: a small letter, a capital, a digit, white space or the ASCII character itself.
 
     A word that repeats the one before it is written as one mark, so that
-    repetition shows in the n-grams.
+    repetition shows in the n-grams.  A sign of a script without spaces stands for
+    several letters, so that such texts have the shapes of any other script.
     """
-    words = text.split()
+    words = _spaced(text).split()
     marked = " ".join("\x01" if i and w == words[i - 1] else w for i, w in enumerate(words))
+    marked = re.sub(f"[{UNSPACED}]", lambda sign: sign[0] * LETTERS_PER_SIGN, marked)
     codes = np.frombuffer(marked.encode("utf-32-le", "surrogatepass"), dtype="<u4")
     table = np.arange(128, dtype=np.uint32)
     table[97:123], table[65:91], table[48:58] = 97, 65, 48

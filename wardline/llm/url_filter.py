@@ -86,9 +86,9 @@ def build_filter(rules: DataFrame, largest_bytes: int = LARGEST_FILTER_BYTES) ->
     return empty
 
 
-def possible_rules(host: str, path: str, lengths: list[int]) -> list[str]:
-    """Every host suffix with every beginning of the path of one of the ``lengths``."""
-    labels = host.split(".")
+def possible_rules(host: str, path: str, lengths: list[int], most_labels: int) -> list[str]:
+    """Host suffixes of up to ``most_labels`` labels with every beginning of the path of one of the ``lengths``."""
+    labels = host.rsplit(".", most_labels)[-most_labels:]
     beginnings = [path[:n] for n in lengths if n <= len(path)]
     return [".".join(labels[i:]) + b for i in range(len(labels)) if host for b in beginnings]
 
@@ -110,12 +110,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow", id_
                       F.length(F.coalesce("path", F.lit(""))).alias("path_length"), "verdict")
               .groupBy("rule", "path_length").agg(F.max_by("verdict", F.col("verdict") == "block").alias("verdict")))
     lengths = sorted(r[0] for r in listed.select("path_length").distinct().collect())
-    shared = pages.sparkSession.sparkContext.broadcast((build_filter(listed), lengths))
+    # No listed host has more labels than this, so a page's host needs no longer suffixes, however long it is.
+    host = F.expr("left(rule, length(rule) - path_length)")
+    most_labels = listed.agg(F.max(F.size(F.split(host, r"\."))).alias("n")).first()["n"] or 1
+    shared = pages.sparkSession.sparkContext.broadcast((build_filter(listed), lengths, most_labels))
 
     @arrow_udf("array<string>")
     def listed_perhaps(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        bloom, beginnings = shared.value
-        keys = [possible_rules(h, p, beginnings) for h, p in zip(hosts.to_pylist(), paths.to_pylist())]
+        bloom, beginnings, labels = shared.value
+        keys = [possible_rules(h, p, beginnings, labels) for h, p in zip(hosts.to_pylist(), paths.to_pylist())]
         ends = np.cumsum([len(k) for k in keys])
         passed = bloom.may_contain([k for ks in keys for k in ks])
         return pa.array([[k for k, ok in zip(ks, passed[end - len(ks):end]) if ok] for ks, end in zip(keys, ends)],
