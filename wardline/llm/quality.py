@@ -126,11 +126,7 @@ WORD_BREAK = re.compile(f"([{UNSPACED}]{{2}})(?=[{UNSPACED}])")
 PUNCTUATION = str.maketrans({"。": ". ", "、": ", ", "，": ", ", "！": "! ", "？": "? ", "：": ": ", "；": "; ", "「": ' "', "」": '" ',
                              "『": ' "', "』": '" ', "（": " (", "）": ") ", "・": " "})
 LETTERS_PER_SIGN = 3
-
-
-def _spaced(text: str) -> str:
-    """Texts without spaces as words of two signs each; all others as they are."""
-    return WORD_BREAK.sub(r"\1 ", text.translate(PUNCTUATION)) if re.search(f"[{UNSPACED}]", text) else text
+SIGN = re.compile(f"[{UNSPACED}]")
 
 
 def shape_codes(text: str) -> np.ndarray:
@@ -140,9 +136,13 @@ def shape_codes(text: str) -> np.ndarray:
     repetition shows in the n-grams.  A sign of a script without spaces stands for
     several letters, so that such texts have the shapes of any other script.
     """
-    words = _spaced(text).split()
+    unspaced = not text.isascii() and SIGN.search(text)
+    if unspaced:  # as words of two signs each
+        text = WORD_BREAK.sub(r"\1 ", text.translate(PUNCTUATION))
+    words = text.split()
     marked = " ".join("\x01" if i and w == words[i - 1] else w for i, w in enumerate(words))
-    marked = re.sub(f"[{UNSPACED}]", lambda sign: sign[0] * LETTERS_PER_SIGN, marked)
+    if unspaced:
+        marked = SIGN.sub(lambda sign: sign[0] * LETTERS_PER_SIGN, marked)
     codes = np.frombuffer(marked.encode("utf-32-le", "surrogatepass"), dtype="<u4")
     table = np.arange(128, dtype=np.uint32)
     table[97:123], table[65:91], table[48:58] = 97, 65, 48
