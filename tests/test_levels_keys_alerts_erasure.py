@@ -88,6 +88,18 @@ def test_determinants_match_comparing_all_rows(spark, rows):
     assert set(dependencies.minimal_determinants(table)) == determinants_by_comparing_rows(table.columns, rows)
 
 
+def test_only_sets_that_no_small_part_rules_out_are_counted_over_all_rows(spark, monkeypatch):
+    rows = [(i, i % 7, i // 7 % 5, i * 31 % 11, f"v{i % 7}") for i in range(3000)]
+    table = spark.createDataFrame(rows, "id int, a int, b int, c int, text string")
+    checked, whole = [], dependencies._determined
+    monkeypatch.setattr(dependencies, "_determined", lambda t, by, columns: checked.append(by) or whole(t, by, columns))
+    found = dependencies.minimal_determinants(table, pair_rows=500)
+    assert set(found) == determinants_by_comparing_rows(table.columns, rows)
+    assert len(checked) == len({s for s, _ in found}) == 3
+    # A part too small to rule anything out leaves all sets to be checked, with the same result.
+    assert set(dependencies.minimal_determinants(table, pair_rows=1)) == set(found)
+
+
 def at(day, hour=9):
     return dt.datetime(2025, 4, day, hour)
 
@@ -113,6 +125,8 @@ def test_overdue_stays_are_reported_once_also_after_a_restart(spark, scratch):
     expected = [(1, at(15)), (2, at(8)), (2, at(15, 10)), (4, at(8)), (9, at(15))]
     assert deliver(second) == expected
     assert deliver([change(11, 9, at(17))]) == expected
+    # No state is kept stay by stay: each batch works on all of its changes together.
+    assert not files.path_exists(spark, f"{scratch}/_checkpoint/state")
 
 
 def test_erased_patients_leave_every_layer(spark, scratch):
