@@ -1,84 +1,73 @@
 """Alert staff once when nothing has been heard of an open stay for some days.
 
-Spark keeps one small state per admission and sets a timer at the moment its alert
-falls due.  News before then moves the timer.  The clock is the feed's own
-``received_at``, so a replay gives the same alerts as the day itself.
+The clock is the feed's own ``received_at``, so a replay gives the same alerts as the day
+itself.  Each micro-batch moves the clock on and writes the alerts that fell due since the
+batch before.  Only the news of the last days can make one due, so older changes are looked
+up for the stays concerned alone.  Like every table a stream writes, changes, clock and
+alerts are logs with a folder for each batch, which a repeated batch overwrites.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql import types as T
 
-from wardline.streaming.changes import read_feed
+from wardline.operators import changes as chg
+from wardline.operators.sequence import ordered_sequence
+from wardline.streaming.changes import _read_log, _run, _write_batch, append_new_changes, landed_changes, read_feed
 
 DAY_MICROS = 86_400_000_000
 # How far behind the newest message others may arrive and still count.
 LATE_DAYS = 1
 
 ALERT = "admission_id long, alert_micros long, patient_id long, department_id long, admission_day int"
-# The latest change, the time of the last news (null once alerted) and the changes already seen.
-STAY = ("changed long, change_id long, is_open boolean, patient_id long, department_id long, admission_day int, "
-        "last_news long, seen array<long>")
-
-
-LATEST = ["changed", "change_id", "is_open", "patient_id", "department_id", "admission_day"]
-
-
-class OverdueStays(StatefulProcessor):
-    """State and timers of one admission at a time."""
-
-    def __init__(self, silent_micros: int, late_micros: int):
-        self.silent, self.late = silent_micros, late_micros
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.stay = handle.getValueState("stay", STAY)
-
-    def _alert(self, admission_id: int, stay: dict) -> Iterator[Row]:
-        if stay["is_open"]:
-            yield Row(admission_id=admission_id, alert_micros=stay["last_news"] + self.silent, patient_id=stay["patient_id"],
-                      department_id=stay["department_id"], admission_day=stay["admission_day"])
-
-    def _stored(self) -> dict | None:
-        if not self.stay.exists():
-            return None
-        *latest, last_news, seen = self.stay.get()
-        return dict(zip(LATEST, latest)) | {"last_news": last_news, "seen": list(seen)}
-
-    def _store(self, stay: dict) -> None:
-        self.stay.update((*[stay[name] for name in LATEST], stay["last_news"], stay["seen"]))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        stay = self._stored()
-        for row in sorted(rows, key=lambda r: (r["received"], r["changed"], r["change_id"])):
-            if stay and row["change_id"] in stay["seen"]:
-                continue
-            if stay and stay["last_news"] is not None and row["received"] > stay["last_news"] + self.silent:
-                yield from self._alert(key[0], stay)
-            seen = [*(stay["seen"] if stay else []), row["change_id"]]
-            if stay is None or (row["changed"], row["change_id"]) > (stay["changed"], stay["change_id"]):
-                stay = {name: row[name] for name in LATEST} | {"last_news": None}
-            stay |= {"last_news": row["received"], "seen": seen}
-        self._store(stay)
-        if stay["last_news"] is None:
-            return
-        for timer in list(self.handle.listTimers()):
-            self.handle.deleteTimer(timer)
-        # Spark's clock runs behind the newest message by the lateness allowed, and passes a timer once it is later.
-        self.handle.registerTimer((stay["last_news"] + self.silent - self.late) // 1000 - 1)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        stay = self._stored()
-        if stay["last_news"] is not None:
-            yield from self._alert(key[0], stay)
-            self._store(stay | {"last_news": None})
-
-    def close(self) -> None:
-        pass
+CLOCK = "now long, batch_id long"
+
+
+def silent_stays(changes: DataFrame, silent_micros: int, now: int) -> DataFrame:
+    """``admission_id, alert_micros``: each moment up to ``now`` by which there was no news for so long."""
+    news = changes.select("admission_id", F.unix_micros("received_at").alias("received")).distinct()
+    news = ordered_sequence(news.withColumn("day", F.floor(F.col("received") / DAY_MICROS)), ["admission_id"], "day", ["received"],
+                            following={"next": "received"})
+    due = F.col("received") + silent_micros
+    return news.where((due <= now) & (F.col("next").isNull() | (F.col("next") > due))).select("admission_id", due.alias("alert_micros"))
+
+
+def open_at_alert(silent: DataFrame, changes: DataFrame) -> DataFrame:
+    """The alerts of stays that the latest change received by then leaves open."""
+    image = ["op", "discharge_date", "patient_id", "department_id", "admission_date"]
+    latest = (silent.join(changes, "admission_id").where(F.unix_micros("received_at") <= F.col("alert_micros"))
+              .groupBy("admission_id", "alert_micros").agg(F.max(F.struct("changed_at", "change_id", *image)).alias("last")))
+    return latest.where((F.col("last.op") != "DELETE") & F.col("last.discharge_date").isNull()).select(
+        "admission_id", "alert_micros", "last.patient_id", "last.department_id",
+        F.unix_date("last.admission_date").alias("admission_day"))
+
+
+def update_overdue_alerts(batch: DataFrame, batch_id: int, alerts_dir: str, silent_micros: int, late_micros: int) -> None:
+    """Land the batch, then write the alerts that fell due since the one before."""
+    spark = batch.sparkSession
+    clock = _read_log(spark, f"{alerts_dir}/clock", T.StructType.fromDDL(CLOCK))
+    before = clock.where(F.col("batch_id") < batch_id).agg(F.max("now")).first()[0]
+    if before is not None:
+        batch = batch.where(F.unix_micros("received_at") >= before - late_micros)
+    append_new_changes(batch, batch_id, f"{alerts_dir}/changes")
+    newest = batch.agg(F.max(F.unix_micros("received_at"))).first()[0]
+    now = max([t for t in (before, newest) if t is not None], default=None)
+    if now is None:
+        return
+    known = chg.dedup_admission_changes(landed_changes(spark, f"{alerts_dir}/changes"))
+    recent = known
+    if before is not None:
+        # A message that arrived late may have made an alert due before the last clock.
+        recent = known.where(F.unix_micros("received_at") >= before - late_micros - silent_micros)
+    given = _read_log(spark, f"{alerts_dir}/alerts", T.StructType.fromDDL(f"{ALERT}, batch_id long")).where(F.col("batch_id") < batch_id)
+    silent = silent_stays(recent, silent_micros, now).join(given, ["admission_id", "alert_micros"], "left_anti")
+    if before is not None:
+        touched = batch.select("admission_id").distinct().withColumn("touched", F.lit(True))
+        silent = silent.join(touched, "admission_id", "left").where((F.col("alert_micros") > before) | F.col("touched")).drop("touched")
+    _write_batch(open_at_alert(silent, known), f"{alerts_dir}/alerts", batch_id)
+    _write_batch(spark.createDataFrame([(now,)], "now long"), f"{alerts_dir}/clock", batch_id)
 
 
 def stream_overdue_discharge_alerts(spark: SparkSession, feed_dir: str, alerts_dir: str, checkpoint_dir: str,
@@ -91,26 +80,13 @@ def stream_overdue_discharge_alerts(spark: SparkSession, feed_dir: str, alerts_d
     Files are expected in the order of ``received_at``; a message more than ``late_days``
     older than the newest one of earlier batches is left out.
     """
-    # Timers need a state store of their own kind; a session beside the caller's leaves its settings alone.
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
-    session.conf.set("spark.sql.streaming.stateStore.providerClass",
-                     "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    is_open = (F.col("op") != "DELETE") & F.col("discharge_date").isNull()
-    news = (read_feed(session, feed_dir, files_per_batch).withWatermark("received_at", f"{late_days} days")
-            .select("admission_id", "received_at", F.unix_micros("received_at").alias("received"),
-                    F.unix_micros("changed_at").alias("changed"), "change_id", is_open.alias("is_open"),
-                    "patient_id", "department_id", F.unix_date("admission_date").alias("admission_day")))
-    alerts = news.groupBy("admission_id").transformWithState(
-        OverdueStays(days * DAY_MICROS, late_days * DAY_MICROS), ALERT, "append", "EventTime")
-    query = (alerts.writeStream.format("parquet").option("path", alerts_dir).option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    _run(read_feed(spark, feed_dir, files_per_batch), checkpoint_dir, lambda batch, batch_id: (
+        update_overdue_alerts(batch, batch_id, alerts_dir, days * DAY_MICROS, late_days * DAY_MICROS)))
     return read_overdue_alerts(spark, alerts_dir)
 
 
 def read_overdue_alerts(spark: SparkSession, alerts_dir: str) -> DataFrame:
     """One row per alert."""
-    return spark.read.schema(ALERT).parquet(alerts_dir).select(
+    return _read_log(spark, f"{alerts_dir}/alerts", T.StructType.fromDDL(ALERT)).select(
         "admission_id", F.timestamp_micros("alert_micros").alias("alert_at"), "patient_id", "department_id",
         F.date_from_unix_date("admission_day").alias("admission_date"))
