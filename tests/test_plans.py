@@ -9,6 +9,8 @@ import pytest
 
 from tests.conftest import tables_dir
 from wardline import jobs
+from wardline.operators import quality
+from wardline.sources import tables as T
 
 LAZY_QUERIES = [
     "admission_kpis", "waiting_list_kpis", "patient_demographics", "admission_metrics",
@@ -81,3 +83,14 @@ def test_overlapping_stays_are_positioned_once(spark):
 def test_readmission_rate_shuffles_only_what_it_needs(spark):
     plan = plan_text(jobs.readmission_rate(spark, tables_dir("sf0.001")))
     assert "diagnosis_code" not in plan and "admission_type" not in plan
+
+
+def test_quarantine_shuffles_the_distinct_rows_once(spark):
+    tables = {name: T.read_table(spark, tables_dir("sf0.001"), name) for name in ("admissions", "patients", "departments")}
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan then shows which shuffles are shared
+    try:
+        plan = plan_text(quality.flag_invalid_facts(tables["admissions"], "admissions", tables["patients"], tables["departments"]))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert "ReusedExchange" in plan
