@@ -87,12 +87,15 @@ def k_anonymous_ranges(people: DataFrame, k: int, task_combinations: int = TASK_
 
     def finish(box: pd.DataFrame) -> pd.DataFrame:
         places = box[[f"{c}_at" for c in COLUMNS]].to_numpy()
-        out = box[COLUMNS].copy()
-        for rows in finest_boxes(places, box["n"].to_numpy(), k):
-            for i, column in enumerate(COLUMNS):
-                values = box[column].to_numpy()
-                out.loc[out.index[rows], f"{column}_from"] = values[rows[places[rows, i].argmin()]]
-                out.loc[out.index[rows], f"{column}_to"] = values[rows[places[rows, i].argmax()]]
+        groups = finest_boxes(places, box["n"].to_numpy(), k)
+        sizes = [len(rows) for rows in groups]
+        rows, group = np.concatenate(groups), np.repeat(np.arange(len(groups)), sizes)
+        ends = np.cumsum(sizes)
+        out = box[COLUMNS].iloc[rows].reset_index(drop=True)
+        for i, column in enumerate(COLUMNS):
+            # Sorted by place within each group, its first and last rows hold the ends of the range.
+            ordered = box[column].to_numpy()[rows[np.lexsort((places[rows, i], group))]]
+            out[f"{column}_from"], out[f"{column}_to"] = ordered[ends - sizes][group], ordered[ends - 1][group]
         return out
 
     return points.groupBy("box").applyInPandas(finish, f"birth date, gender string, postcode string, {RANGES}")
