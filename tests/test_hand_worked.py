@@ -132,6 +132,8 @@ def test_kpi_history_by_day(t, feed):
 
 def test_release_links_tables_without_identifiers(spark, t, scratch):
     released = release.pseudonymised_release(t["patients"], t["admissions"], t["appointments"], f"{scratch}/a", b"one")
+    # Keys are long and all different, so only a codec that packs their digits makes the tables smaller.
+    assert any(".zstd." in name for name in files.child_names(spark, f"{scratch}/a/admissions", folders=False))
     again = release.pseudonymised_release(t["patients"], t["admissions"], t["appointments"], f"{scratch}/b", b"one")
     other = release.pseudonymised_release(t["patients"], t["admissions"], t["appointments"], f"{scratch}/c", b"two")
     keys = [{r.patient_key for r in table.collect()} for table in (released, again, other)]

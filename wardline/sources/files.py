@@ -145,7 +145,7 @@ def replace_parquet(df: DataFrame, path: str) -> None:
     ``finish_replacement`` moves the rest.  ``df`` may read the table itself.
     """
     finish_replacement(df.sparkSession, path)  # the folder beside it may hold the rest of an earlier one
-    df.write.mode("overwrite").parquet(_staged_path(path))
+    df.write.mode("overwrite").option("compression", "zstd").parquet(_staged_path(path))
     finish_replacement(df.sparkSession, path)
 
 
