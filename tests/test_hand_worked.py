@@ -130,6 +130,32 @@ def test_kpi_history_by_day(t, feed):
     assert {day for day, *_ in found} == {1, 2, 3}
 
 
+def test_states_of_all_days_are_merged_together(spark, t):
+    """Made-up changes: before the first day, twice on a day, a deletion, a return, a new stay and a repeated message."""
+    def change(change_id, admission_id, op, day, hour, diagnosis):
+        when = dt.datetime(2025, 4, day, hour)
+        return (change_id, admission_id, op, when, when, 1, 1, d("2025-03-30"), None, "Elective", diagnosis)
+
+    rows = [change(1, 1, "UPDATE", 1, 9, "A"), change(2, 1, "UPDATE", 4, 9, "C"), change(3, 1, "UPDATE", 4, 8, "B"),
+            change(4, 2, "DELETE", 3, 9, "D"), change(5, 2, "INSERT", 5, 9, "E"), change(6, 50, "INSERT", 3, 9, "F"),
+            change(7, 3, "DELETE", 5, 1, "G"), change(4, 2, "DELETE", 3, 9, "D")]
+    changes = spark.createDataFrame(rows, schemas.ADMISSION_CHANGES)
+    admissions = t["admissions"].unionByName(t["admissions"].limit(4))
+    states = chg.merge_admission_changes(admissions, changes, from_day="2025-04-02").collect()
+    for day in range(2, 7):
+        on = dt.date(2025, 4, day)
+        found = [r[:-2] for r in states if r.held_from <= on and (r.held_until is None or r.held_until > on)]
+        upto = changes.where(changes["changed_at"] < dt.datetime(2025, 4, day + 1))
+        assert sorted(map(str, found)) == sorted(str(tuple(r)) for r in chg.merge_admission_changes(admissions, upto).collect())
+
+
+def test_dated_snapshots_are_packed(spark, t, scratch):
+    path = files.land_raw_snapshot(t["admissions"], scratch, "admissions", "2025-03-31")
+    names = files.child_names(spark, path, folders=False)
+    assert all(name.endswith(".csv.gz") for name in names if name.startswith("part-"))
+    assert files.read_raw_snapshot(spark, scratch, "admissions", "2025-03-31", schemas.ADMISSIONS).count() == len(ADMISSIONS)
+
+
 def test_release_links_tables_without_identifiers(spark, t, scratch):
     released = release.pseudonymised_release(t["patients"], t["admissions"], t["appointments"], f"{scratch}/a", b"one")
     # Keys are long and all different, so only a codec that packs their digits makes the tables smaller.
