@@ -164,3 +164,16 @@ def test_erased_patients_leave_every_layer(spark, scratch):
         assert as_multiset(files.parquet_scan(spark, gold, table).collect()) == as_multiset(rows.collect())
     again = erasure.erase_patients(spark, requests, *roots, DAY)
     assert all(r.rows_before == r.rows_after for r in again.collect())
+    names = files.child_names(spark, path, folders=False)
+    assert all(name.endswith(".csv.gz") for name in names if name.startswith("part-"))
+
+
+def test_few_erased_patients_need_no_shuffle_of_the_tables(spark):
+    rows = spark.createDataFrame(ADMISSIONS, schemas.SOURCE_TABLES["admissions"])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the patients were read from a large table
+    try:
+        left = erasure._without(rows, erasure._few_to_all_tasks(spark.createDataFrame([(1,)], "patient_id long")))
+        assert "BroadcastHashJoin" in left._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

@@ -16,6 +16,14 @@ from wardline.plans import layers
 from wardline.sources import files
 
 PATIENT_TABLES = ["patients", "admissions", "appointments"]
+# Up to this many patients (some 30 MB in memory) are sent to every task, so that the tables needn't be shuffled.
+PATIENTS_TO_BROADCAST = 1_000_000
+
+
+def _few_to_all_tasks(patients: DataFrame) -> DataFrame:
+    """The ids to erase, marked for broadcast unless there are very many."""
+    ids = patients.select("patient_id")
+    return F.broadcast(ids) if ids.count() <= PATIENTS_TO_BROADCAST else ids
 
 
 def _without(rows: DataFrame, patients: DataFrame) -> DataFrame:
@@ -33,11 +41,11 @@ def rewrite_csv_without(spark: SparkSession, path: str, columns: list[str], pati
     parent, _, name = path.rpartition("/")
     beside = f"{parent}/_remaining_{name.removesuffix('.csv')}"
     if files.path_exists(spark, f"{path}/_SUCCESS"):
-        _without(files.csv_text_scan(spark, path, columns), patients).write.mode("overwrite").parquet(beside)
+        _without(files.csv_text_scan(spark, path, columns), patients).write.mode("overwrite").parquet(beside, compression="zstd")
     elif not files.path_exists(spark, f"{beside}/_SUCCESS"):
         raise ValueError(f"{path} was never finished: extract it again before erasing patients")
     left = spark.read.parquet(beside)
-    files.csv_sink(_without(left, patients), path)
+    files.csv_sink(_without(left, patients), path, compression=files.SNAPSHOT_COMPRESSION if name.startswith("load_date=") else "none")
     # The copy holds patients who may be erased later.
     (spark.createDataFrame([], left.schema).write.mode("overwrite")
      .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(beside))
@@ -74,6 +82,7 @@ def erase_patients(spark: SparkSession, patients: DataFrame, raw_root: str, bron
     A second run with the same patients changes nothing.
     """
     roots = raw_root, bronze_root, silver_root, gold_root
+    patients = _few_to_all_tasks(patients)
     # Extracts that an earlier erasure left unfinished are completed before they are counted.
     extracts = {path: [f.name for f in schemas.SOURCE_TABLES[table].fields]
                 for table in PATIENT_TABLES for path in _raw_extracts(spark, raw_root, table)}
