@@ -80,6 +80,19 @@ def test_overlapping_stays_are_positioned_once(spark):
     assert final.count("FileScan") <= 3 and final.count("Reused") >= 3
 
 
+def groups_only_dealt_rows(df) -> bool:
+    """Whether no rows are grouped where they are read, in the memory of the task that reads a whole file."""
+    tree = plan_text(df).split("\n\n")[0].splitlines()
+    lowest = max(i for i, line in enumerate(tree) if "Aggregate" in line)
+    return any("Exchange" in line for line in tree[lowest + 1:])
+
+
+def test_row_copies_are_counted_after_dealing_out(spark):
+    admissions = T.read_table(spark, tables_dir("sf0.001"), "admissions")
+    assert groups_only_dealt_rows(quality.duplicate_row_count(admissions, "admissions"))
+    assert groups_only_dealt_rows(quality.primary_key_violation(admissions, "admissions", "admission_id"))
+
+
 def test_readmission_rate_shuffles_only_what_it_needs(spark):
     plan = plan_text(jobs.readmission_rate(spark, tables_dir("sf0.001")))
     assert "diagnosis_code" not in plan and "admission_type" not in plan
