@@ -9,7 +9,7 @@ import pytest
 
 from tests.conftest import tables_dir
 from wardline import jobs
-from wardline.operators import quality
+from wardline.operators import activity, quality
 from wardline.sources import tables as T
 
 LAZY_QUERIES = [
@@ -93,6 +93,14 @@ def test_row_copies_are_counted_after_dealing_out(spark):
     assert groups_only_dealt_rows(quality.primary_key_violation(admissions, "admissions", "admission_id"))
 
 
+def test_dashboard_levels_share_the_order_of_rows(spark):
+    seen = T.read_table(spark, tables_dir("sf0.001"), "admissions").selectExpr(
+        "admission_id AS id", "department_id AS site", "department_id AS department", "admission_date AS month")
+    counted = activity._firsts_by_month(seen)
+    assert groups_only_dealt_rows(counted)
+    assert plan_text(counted).split("\n\n")[0].count("Sort (") <= 3
+
+
 def test_readmission_rate_shuffles_only_what_it_needs(spark):
     plan = plan_text(jobs.readmission_rate(spark, tables_dir("sf0.001")))
     assert "diagnosis_code" not in plan and "admission_type" not in plan

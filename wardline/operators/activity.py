@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions import clinical as C
 from wardline.operators.departments import SITE_AND_NAME, attach_department, roll_up_to_site_and_name
+from wardline.operators.quality import union_all
 
 
 def _mean(sum_col: str, n_col: str):
@@ -224,6 +225,20 @@ DASHBOARD_LEVELS = [DASHBOARD_KEYS, ["hospital_site", "month"], ["month"], ["hos
                     ["hospital_site"], []]
 
 
+def _firsts_by_month(seen: DataFrame) -> DataFrame:
+    """Per department and month, the ids whose first place within a group it is, for the groups of each level (``n_0`` and so on)."""
+    places = seen.where(F.col("id").isNotNull()).select("id", "site", "department", "month").repartition("id").distinct()
+
+    def first(within, order):
+        return (F.row_number().over(Window.partitionBy("id", *within).orderBy(*order)) == 1).cast("int")
+
+    # In the order of DASHBOARD_LEVELS; distinct places are all first in their own group.
+    firsts = [F.lit(1), first(["site", "month"], ["department"]), first(["month"], ["site", "department"]),
+              first(["site", "department"], ["month"]), first(["site"], ["department", "month"]), first([], ["site", "department", "month"])]
+    return (places.select("department", "month", *[f.alias(f"first_{i}") for i, f in enumerate(firsts)])
+            .groupBy("department", "month").agg(*[F.sum(f"first_{i}").alias(f"n_{i}") for i in range(len(firsts))]))
+
+
 def activity_dashboard(admissions: DataFrame, appointments: DataFrame, departments: DataFrame) -> DataFrame:
     """Monthly activity per department with all subtotals, each id and patient counted once per group.
 
@@ -233,26 +248,28 @@ def activity_dashboard(admissions: DataFrame, appointments: DataFrame, departmen
     An id's distinct places (site, department, month) are few.  In each level it
     counts in the first of its places within a group, so the subtotals are
     plain sums over the months of departments instead of distinct counts over
-    every row at six levels.
+    every row at six levels.  Until then a site and a department stand as the smallest
+    department id that has their names, and levels share the order of rows where they can.
     """
-    stays = admissions.select("department_id", C.month_start("admission_date").alias("month"), F.array(
-        F.struct(F.lit("admissions").alias("kind"), F.col("admission_id").alias("id")),
-        F.struct(F.lit("patients").alias("kind"), F.col("patient_id").alias("id"))).alias("ids"))
+    smallest = F.min("department_id")
+    numbered = departments.select("department_id", *SITE_AND_NAME, smallest.over(Window.partitionBy("hospital_site")).alias("site"),
+                                  smallest.over(Window.partitionBy(*SITE_AND_NAME)).alias("department"))
+
+    def seen(rows, day, counted):
+        return rows.select("department_id", C.month_start(day).alias("month"), counted.alias("id"))
+
     late = F.when(C.over_18_weeks(), F.col("appointment_id"))
-    visits = appointments.select("department_id", C.month_start("appointment_date").alias("month"), F.array(
-        F.struct(F.lit("appointments").alias("kind"), F.col("appointment_id").alias("id")),
-        F.struct(F.lit("over_18_weeks").alias("kind"), late.alias("id")),
-        F.struct(F.lit("patients").alias("kind"), F.col("patient_id").alias("id"))).alias("ids"))
-    places = (attach_department(stays.unionByName(visits), departments, "inner")
-              .select(*DASHBOARD_KEYS, F.inline("ids")).where(F.col("id").isNotNull()).distinct())
-    firsts = [(F.row_number().over(Window.partitionBy("kind", "id", *level).orderBy(*DASHBOARD_KEYS)) == 1).cast("int")
-              .alias(f"first_{i}") for i, level in enumerate(DASHBOARD_LEVELS)]
-    months = (places.repartition("kind", "id").select("kind", *DASHBOARD_KEYS, *firsts)
-              .groupBy("kind", *DASHBOARD_KEYS).agg(*[F.sum(f"first_{i}").alias(f"n_{i}") for i in range(len(firsts))]))
+    kinds = {"admissions": seen(admissions, "admission_date", F.col("admission_id")),
+             "appointments": seen(appointments, "appointment_date", F.col("appointment_id")),
+             "over_18_weeks": seen(appointments, "appointment_date", late),
+             "patients": seen(admissions, "admission_date", F.col("patient_id")).unionByName(
+                 seen(appointments, "appointment_date", F.col("patient_id")))}
+    months = union_all([_firsts_by_month(attach_department(rows, numbered, "inner", ("site", "department"))).withColumn("kind", F.lit(kind))
+                        for kind, rows in kinds.items()])
+    months = months.join(numbered.select(F.col("department_id").alias("department"), *SITE_AND_NAME), "department")
     levels = F.array(*[F.struct(F.lit(i).alias("level"), *[
         (F.col(k) if k in level else F.lit(None).cast("date" if k == "month" else "string")).alias(k) for k in DASHBOARD_KEYS],
         F.col(f"n_{i}").alias("n")) for i, level in enumerate(DASHBOARD_LEVELS)])
-    kinds = ["admissions", "appointments", "over_18_weeks", "patients"]
     return (months.select("kind", F.inline(levels)).groupBy("level", *DASHBOARD_KEYS)
             .agg(*[F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("n"))), F.lit(0)).alias(k) for k in kinds])
             .drop("level"))
