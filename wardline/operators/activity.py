@@ -229,14 +229,14 @@ def _firsts_by_month(seen: DataFrame) -> DataFrame:
     """Per department and month, the ids whose first place within a group it is, for the groups of each level (``n_0`` and so on)."""
     places = seen.where(F.col("id").isNotNull()).select("id", "site", "department", "month").repartition("id").distinct()
 
-    def first(within, order):
-        return (F.row_number().over(Window.partitionBy("id", *within).orderBy(*order)) == 1).cast("int")
-
-    # In the order of DASHBOARD_LEVELS; distinct places are all first in their own group.
-    firsts = [F.lit(1), first(["site", "month"], ["department"]), first(["month"], ["site", "department"]),
-              first(["site", "department"], ["month"]), first(["site"], ["department", "month"]), first([], ["site", "department", "month"])]
-    return (places.select("department", "month", *[f.alias(f"first_{i}") for i, f in enumerate(firsts)])
-            .groupBy("department", "month").agg(*[F.sum(f"first_{i}").alias(f"n_{i}") for i in range(len(firsts))]))
+    # One step for each number of DASHBOARD_LEVELS but 0, whose groups hold a distinct place once; in this order the first three share a sort.
+    places = places.withColumn("first_0", F.lit(1))
+    for i, within, order in ((5, [], ["site", "department", "month"]), (4, ["site"], ["department", "month"]),
+                             (3, ["site", "department"], ["month"]), (1, ["site", "month"], ["department"]),
+                             (2, ["month"], ["site", "department"])):
+        rank = F.row_number().over(Window.partitionBy("id", *within).orderBy(*order))
+        places = places.withColumn(f"first_{i}", (rank == 1).cast("int"))
+    return places.groupBy("department", "month").agg(*[F.sum(f"first_{i}").alias(f"n_{i}") for i in range(len(DASHBOARD_LEVELS))])
 
 
 def activity_dashboard(admissions: DataFrame, appointments: DataFrame, departments: DataFrame) -> DataFrame:
