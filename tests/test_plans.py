@@ -80,6 +80,14 @@ def test_overlapping_stays_are_positioned_once(spark):
     assert final.count("FileScan") <= 3 and final.count("Reused") >= 3
 
 
+def test_days_of_overlapping_stays_are_grouped_once(spark):
+    """The days on which stays start and end go to their patients' order as they are, in no further table of one task."""
+    tree = plan_text(jobs.overlapping_stays(spark, tables_dir("sf0.001"))).split("\n\n")[0].splitlines()
+    union = next(i for i, line in enumerate(tree) if "Union" in line)
+    shuffle = max(i for i, line in enumerate(tree[:union]) if "Exchange" in line)
+    assert not any("Aggregate" in line for line in tree[shuffle:union])
+
+
 def groups_only_dealt_rows(df) -> bool:
     """Whether no rows are grouped where they are read, in the memory of the task that reads a whole file."""
     tree = plan_text(df).split("\n\n")[0].splitlines()

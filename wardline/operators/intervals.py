@@ -155,36 +155,34 @@ def overlapping_stays(admissions: DataFrame) -> DataFrame:
     overlaps the later stays at positions pos(i)+1 .. k(i), where k(i) is the
     number of the patient's stays starting before i ends.  k(i) comes from
     per-day start counts summed over the patient's days, so the pairs are
-    produced directly, with no candidate pair that fails to overlap.
+    produced directly, with no candidate pair that fails to overlap.  Most
+    stays end before the patient's next one starts; k(i) is found for the others only.
     """
-    stays = (admissions.select("patient_id", "admission_id", "admission_date", "discharge_date").distinct()
-             .where(F.col("discharge_date").isNull() | (F.col("discharge_date") > F.col("admission_date")))
-             .withColumn("_end", F.coalesce(F.col("discharge_date"), _open_end())))
-    positioned = (ordered_sequence(stays, ["patient_id"], "admission_date",
-                                   ["admission_id", "discharge_date"], position="_pos")
-                  .select("patient_id", "_pos", "admission_id", "admission_date", "_end"))
-    # Number of the patient's stays starting strictly before each day that is a start or an end.
+    stays = (admissions.select("patient_id", "admission_id", "admission_date",
+                               F.coalesce("discharge_date", _open_end()).alias("_end"))
+             .where(F.col("_end") > F.col("admission_date")).distinct())
+    positioned = ordered_sequence(stays, ["patient_id"], "admission_date", ["admission_id", "_end"],
+                                  position="_pos", following={"_next": "admission_date"})
+    overlapping = positioned.where(F.col("_next") < F.col("_end"))
+    # Number of the patient's stays starting strictly before each day on which one of these ends.
     starts = stays.groupBy("patient_id", F.col("admission_date").alias("_day")).agg(
         F.count(F.lit(1)).alias("_starting"))
-    ends = stays.select("patient_id", F.col("_end").alias("_day")).distinct().withColumn(
+    ends = overlapping.select("patient_id", F.col("_end").alias("_day")).distinct().withColumn(
         "_starting", F.lit(0).cast("long"))
-    days = starts.unionByName(ends).groupBy("patient_id", "_day").agg(F.sum("_starting").alias("_starting"))
-    per_patient = Window.partitionBy("patient_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    started_before = days.select("patient_id", "_day",
-                                 F.coalesce(F.sum("_starting").over(per_patient), F.lit(0)).alias("_k"))
-    reach = positioned.join(started_before.withColumnRenamed("_day", "_end"), ["patient_id", "_end"], "inner")
+    # Each day has at most one row of either kind, and the end (0) comes first.
+    per_patient = Window.partitionBy("patient_id").orderBy("_day", "_starting").rowsBetween(Window.unboundedPreceding, -1)
+    started_before = (starts.unionByName(ends)
+                      .select("patient_id", F.col("_day").alias("_end"), "_starting", F.sum("_starting").over(per_patient).alias("_k"))
+                      .where(F.col("_starting") == 0).drop("_starting"))
+    reach = overlapping.join(started_before, ["patient_id", "_end"], "inner")
     # Partners are listed in steps, so an early open stay never makes one array of all later ones.
-    steps = (reach.where(F.col("_k") > F.col("_pos")).withColumn("_k", F.col("_k").cast("int"))
-             .select("patient_id", "_k", F.col("admission_id").alias("_a"), F.col("admission_date").alias("_a_start"),
-                     F.col("_end").alias("_a_end"),
+    steps = (reach.withColumn("_k", F.col("_k").cast("int"))
+             .select("patient_id", "_k", F.col("admission_id").alias("_a"),
                      F.explode(F.sequence(F.col("_pos") + 1, F.col("_k"), F.lit(PARTNERS_PER_STEP))).alias("_from")))
-    partners = steps.select("patient_id", "_a", "_a_start", "_a_end", F.explode(F.sequence(
+    partners = steps.select("patient_id", "_a", F.explode(F.sequence(
         F.col("_from"), F.least(F.col("_k"), F.col("_from") + PARTNERS_PER_STEP - 1))).alias("_pos"))
-    # Both sides use the same columns of the positioned stays, so Spark computes those once.
-    others = positioned.select("patient_id", "_pos", F.col("admission_id").alias("_b"),
-                               F.col("admission_date").alias("_b_start"), F.col("_end").alias("_b_end"))
-    pairs = partners.join(others, ["patient_id", "_pos"], "inner").where(
-        (F.col("_a") != F.col("_b")) & (F.col("_a_start") < F.col("_b_end")) & (F.col("_b_start") < F.col("_a_end")))
+    others = positioned.select("patient_id", "_pos", F.col("admission_id").alias("_b"))
+    pairs = partners.join(others, ["patient_id", "_pos"], "inner").where(F.col("_a") != F.col("_b"))
     return pairs.select("patient_id", F.least("_a", "_b").alias("first_admission_id"),
                         F.greatest("_a", "_b").alias("second_admission_id")).distinct()
 
