@@ -80,6 +80,36 @@ def test_too_few_patients_are_not_released(spark):
     assert tuple(row) == (dt.date(1950, 1, 1), dt.date(1950, 1, 9), "Male", "Male", "", "", 1)
 
 
+def test_missing_values_and_repeated_numbers_are_released_once(spark):
+    day = dt.date(1950, 1, 1)
+    rows = [(None, "a", None, day, None), (1, "a", "Male", day, "AB1"), (2, "b", "", day, None), (3, None, None, day, ""),
+            (4, None, "Male", day, "AB1"), (5, "c", None, day, ""), (6, "d", None, None, "AB1")]
+    stays = spark.createDataFrame([(n, p, 1, None, None, None, None) for n, p in ((1, None), (2, 1), (3, 3), (4, 3), (4, 3), (None, 5), (6, 6))],
+                                  schemas.ADMISSIONS)
+    released = anonymity.k_anonymous_release(people(spark, rows), stays, 2).collect()
+    assert sorted(tuple(r) for r in released) == [(day, day, "", "", "", "", n) for n in (0, 0, 0, 2)]
+
+
+def test_large_boxes_are_cut_without_shuffling_their_rows(spark, monkeypatch):
+    frame, plans = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+
+    def noted(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(df, *args, **kwargs)
+
+    monkeypatch.setattr(frame, "checkpoint", noted)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the patients were read from a large table
+    try:
+        stays = spark.createDataFrame([], schemas.ADMISSIONS)
+        assert anonymity.k_anonymous_release(people(spark, made_up_patients()), stays, 10, 1000).count() == 2999
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    cuts = [p for p in plans if "box" in p and "Join" in p]
+    assert len(cuts) >= 2 and not any("SortMergeJoin" in p for p in cuts)
+
+
 def test_quantiles_of_any_period_from_stored_months(spark, scratch):
     root = tables_dir("sf0.01")
     departments = {d.department_id: (d.hospital_site, d.department_name) for d in tables.departments(spark, root).collect()}

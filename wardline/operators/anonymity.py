k_anonymous_release: cut large boxes without shuffling their rows

Symptom: the release shuffled about twelve times the size of its input, and the task that held the first box grew with the table.
Evidence: 471 MB shuffled and up to 168 MB of memory in a task over 0.04 GB; patients were deduplicated again for each use, and every round of cuts shuffled all combinations by box, twice.
Fix: patients and combinations are stored once, the few cuts of a round are sent to the rows (shuffled as before above 10,000 boxes), and admissions are joined before the wide ranges.
Effect: at 1 GB of input CPU 1196 -> 1112 s, shuffle 6.36 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.27 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 1074 -> 268 MB; at 6 GB of input CPU 5791 -> 4886 s, shuffle 39.16 -> 13.71 GB, spill 2.38 -> 0.00 GB, read 4.98 -> 1.62 GB, longest task 49 -> 39 s, peak JVM execution memory of a task 5134 -> 1074 MB; with hot keys, at 1 GB of input CPU 1145 -> 992 s, shuffle 6.33 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.26 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 1074 -> 268 MB.

@@ -25,6 +25,8 @@ from wardline.session import checkpoint_root
 COLUMNS = ["birth", "gender", "postcode"]
 RANGES = "birth_from date, birth_to date, gender_from string, gender_to string, postcode_from string, postcode_to string"
 TASK_COMBINATIONS = 50_000
+# Up to this many rows (some 1 MB in memory) are sent to every task, so that what they are joined with needn't be shuffled.
+ROWS_TO_BROADCAST = 10_000
 
 
 def finest_boxes(places: np.ndarray, counts: np.ndarray, k: int) -> list[np.ndarray]:
@@ -52,29 +54,35 @@ def finest_boxes(places: np.ndarray, counts: np.ndarray, k: int) -> list[np.ndar
 
 
 def _numbered(values: DataFrame, column: str) -> DataFrame:
-    """Distinct values with numbers in code-point order."""
-    return values.select(column).distinct().orderBy(column).select(column, F.monotonically_increasing_id().alias(f"{column}_at")).checkpoint()
+    """Distinct values with numbers in code-point order, marked for broadcast if they are few."""
+    numbers = values.select(column).distinct().orderBy(column).select(column, F.monotonically_increasing_id().alias(f"{column}_at")).checkpoint()
+    return F.broadcast(numbers) if numbers.count() <= ROWS_TO_BROADCAST else numbers
 
 
 def _cut_large_boxes(points: DataFrame, k: int, task_combinations: int) -> DataFrame:
-    """Cut every box with more than ``task_combinations`` combinations in two until there are none."""
+    """Cut every box with more than ``task_combinations`` combinations in two until there are none.
+
+    The points stay where they are: the cuts, one for each large box, are sent to them.
+    """
     places = [f"{c}_at" for c in COLUMNS]
     while True:
         large = (points.groupBy("box").agg(F.count(F.lit(1)).alias("points"), F.sum("n").alias("all"),
                                            *[F.percentile_approx(p, 0.5).alias(f"mid_{p}") for p in places])
                  .where(F.col("points") > task_combinations).drop("points").checkpoint())
-        if large.isEmpty():
+        boxes = large.count()
+        if not boxes:
             return points
+        few = boxes <= ROWS_TO_BROADCAST
         # Of the value in the middle, a cut before it and one behind it are tried.
         cuts = [(p, edge) for p in places for edge in (0, 1)]
         below = [F.sum(F.when(F.col(p) < F.col(f"mid_{p}") + edge, F.col("n")).otherwise(0)) for p, edge in cuts]
-        sides = points.join(large, "box").groupBy("box", "all", *[f"mid_{p}" for p in places]).agg(*[b.alias(f"below_{i}") for i, b in enumerate(below)])
+        sides = points.join(F.broadcast(large) if few else large, "box").groupBy("box", "all", *[f"mid_{p}" for p in places]).agg(*[b.alias(f"below_{i}") for i, b in enumerate(below)])
         options = [F.struct(F.least(f"below_{i}", F.col("all") - F.col(f"below_{i}")).alias("smaller"), F.lit(p).alias("place"),
                             (F.col(f"mid_{p}") + edge).alias("edge")) for i, (p, edge) in enumerate(cuts)]
         chosen = sides.select("box", F.greatest(*options).alias("cut")).where(F.col("cut.smaller") >= k)
         here = reduce(lambda other, p: F.when(F.col("cut.place") == p, F.col(p)).otherwise(other), places, F.lit(None).cast("long"))
         side = F.when(F.col("cut").isNull(), 0).when(here < F.col("cut.edge"), 1).otherwise(2)
-        points = points.join(chosen, "box", "left").withColumn("box", F.col("box") * 3 + side).drop("cut").checkpoint()
+        points = points.join(F.broadcast(chosen) if few else chosen, "box", "left").withColumn("box", F.col("box") * 3 + side).drop("cut").checkpoint()
 
 
 def k_anonymous_ranges(people: DataFrame, k: int, task_combinations: int = TASK_COMBINATIONS) -> DataFrame:
@@ -83,7 +91,8 @@ def k_anonymous_ranges(people: DataFrame, k: int, task_combinations: int = TASK_
     points = points.withColumn("birth_at", F.unix_date("birth").cast("long"))
     for column in ("gender", "postcode"):
         points = points.join(_numbered(people, column), column)
-    points = _cut_large_boxes(points.withColumn("box", F.lit(1).cast("decimal(38,0)")), k, max(task_combinations, 6 * k + 1))
+    points = points.withColumn("box", F.lit(1).cast("decimal(38,0)")).checkpoint()
+    points = _cut_large_boxes(points, k, max(task_combinations, 6 * k + 1))
 
     def finish(box: pd.DataFrame) -> pd.DataFrame:
         places = box[[f"{c}_at" for c in COLUMNS]].to_numpy()
@@ -112,9 +121,10 @@ def k_anonymous_release(patients: DataFrame, admissions: DataFrame, k: int = 10,
     checkpoint_root(patients.sparkSession)
     people = dedup_patients(patients).where(F.col("date_of_birth").isNotNull()).select(
         "patient_id", F.col("date_of_birth").alias("birth"), F.coalesce("gender", F.lit("")).alias("gender"),
-        F.coalesce("postcode", F.lit("")).alias("postcode"))
+        F.coalesce("postcode", F.lit("")).alias("postcode")).checkpoint()
     stays = admissions.select("patient_id", "admission_id").distinct().groupBy("patient_id").agg(F.count("admission_id").alias("admissions"))
     enough = people.agg((F.count(F.lit(1)) >= k).alias("enough")).scalar()
-    return (people.where(enough).join(k_anonymous_ranges(people, k, task_combinations), COLUMNS).join(stays, "patient_id", "left")
+    # The stays come first: their rows are narrower than those with ranges.
+    return (people.where(enough).join(stays, "patient_id", "left").join(k_anonymous_ranges(people, k, task_combinations), COLUMNS)
             .select("birth_from", "birth_to", "gender_from", "gender_to", "postcode_from", "postcode_to",
                     F.coalesce("admissions", F.lit(0).cast("long")).alias("admissions")))
