@@ -168,6 +168,23 @@ def test_erased_patients_leave_every_layer(spark, scratch):
     assert all(name.endswith(".csv.gz") for name in names if name.startswith("part-"))
 
 
+def test_each_extract_is_read_once_and_repeated_requests_count_once(spark, scratch, monkeypatch):
+    source = {name: spark.createDataFrame(rows, schemas.SOURCE_TABLES[name]) for name, rows in (
+        ("departments", DEPARTMENTS), ("patients", [*PATIENTS, (None, "no id", None, None, None)]), ("admissions", ADMISSIONS), ("appointments", APPOINTMENTS))}
+    roots = [f"{scratch}/{layer}" for layer in ("raw", "bronze", "silver", "gold")]
+    layers.extract_source_to_raw(spark, source, roots[0], DAY)
+    layers.raw_to_bronze(spark, *roots[:2], DAY)
+    layers.bronze_to_silver(spark, *roots[1:3], DAY)
+    layers.silver_to_gold(spark, *roots[2:], DAY)
+    read, scan = [], files.csv_text_scan
+    monkeypatch.setattr(files, "csv_text_scan", lambda session, path, columns: read.append(path) or scan(session, path, columns))
+    requests = spark.createDataFrame([(PATIENTS[0][0],), (PATIENTS[0][0],), (None,)], "patient_id long")
+    counts = {(r.layer, r.table_name): (r.rows_before, r.rows_after) for r in erasure.erase_patients(spark, requests, *roots, DAY).collect()}
+    assert counts["raw", "patients"] == counts["bronze", "patients"] == (len(PATIENTS) + 1, len(PATIENTS))
+    for table in ("patients", "admissions", "appointments"):
+        assert read.count(files.snapshot_path(roots[0], table, DAY)) == 1
+
+
 def test_few_erased_patients_need_no_shuffle_of_the_tables(spark):
     rows = spark.createDataFrame(ADMISSIONS, schemas.SOURCE_TABLES["admissions"])
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
