@@ -117,3 +117,17 @@ def test_published_raw_layer_reads_like_the_original(spark, sources, scratch):
         "2025-03-30": sources["admissions"].count(), "2025-03-31": 0}
     again = files.empty_text_as_null(files.csv_scan(spark, f"{published}/adf_extract/patients.csv", schemas.PATIENTS))
     assert as_multiset(again.collect()) == as_multiset(copy.collect())
+
+
+def test_profile_counts_copies_after_dealing_rows_out(spark):
+    # Made-up extract with missing fields and repeated rows.
+    rows = [("1", "A", None), ("1", "A", ""), ("1", "A", "NULL"), ("2", None, "x"), ("2", "n/a", "x"), ("2", " ", "x"), (None, None, None)]
+    text = spark.createDataFrame(rows, "patient_id string, gender string, postcode string")
+    for tasks in (1, 3):
+        profile = layers.profile_extract(text, "patients", tasks)
+        row = profile.first()
+        assert (row.row_count, row.column_count, row.duplicate_rows, row.total_null_values) == (7, 3, 3, 8)
+        assert (row.nulls_patient_id, row.nulls_gender, row.nulls_postcode) == (1, 3, 4)
+    reading = profile._jdf.queryExecution().executedPlan().toString().rpartition("Exchange")[2]
+    assert "Aggregate" not in reading  # a reading task holds no rows
+    assert layers.profile_extract(text.limit(0), "patients", 1).first().row_count == 0

@@ -90,29 +90,33 @@ def copy_patients_to_raw(patients: DataFrame, raw_root: str) -> DataFrame:
     return files.empty_text_as_null(files.csv_scan(patients.sparkSession, path, schemas.PATIENTS))
 
 
+# Stored bytes of an extract for each task that looks for its repeated rows: packed, some 125,000 rows.
+BYTES_PER_PROFILE_TASK = 2_000_000
+
 # Columns of the validation report, in the order they are first seen across the tables.
 REPORT_COLUMNS = list(dict.fromkeys(
     f.name for t in schemas.SOURCE_TABLE_ORDER for f in schemas.SOURCE_TABLES[t].fields))
 
 
-def profile_extract(text: DataFrame, table: str) -> DataFrame:
+def profile_extract(text: DataFrame, table: str, tasks: int) -> DataFrame:
     """One report row for an extract read as text: rows, columns, repeats and missing fields.
 
     A field is missing when empty or exactly one of the pandas missing-value
     tokens; nothing else (spaces, other case) is.  Repeated rows compare
     every field with missing equal to missing.
+
+    Most rows differ, so counting copies where the rows are read would hold all
+    rows of a reading task in memory.  They are dealt out to ``tasks`` tasks instead.
     """
     tokens = F.array(*[F.lit(t) for t in files.MISSING_TOKENS])
     cleaned = text.select(*[F.when(F.col(c).isNull() | (F.col(c) == "") | F.array_contains(tokens, F.col(c)),
                                    F.lit(None).cast("string")).otherwise(F.col(c)).alias(c)
                             for c in text.columns])
-    groups = cleaned.groupBy(*cleaned.columns).agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.count_if(F.col(c).isNull()).alias(f"_m_{c}") for c in cleaned.columns])
+    groups = cleaned.repartition(tasks, *cleaned.columns).groupBy(*cleaned.columns).agg(F.count(F.lit(1)).alias("_n"))
     summary = groups.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("row_count"),
         F.count(F.lit(1)).alias("_distinct"),
-        *[F.coalesce(F.sum(f"_m_{c}"), F.lit(0)).cast("long").alias(f"nulls_{c}")
+        *[F.coalesce(F.sum(F.when(F.col(c).isNull(), F.col("_n"))), F.lit(0)).cast("long").alias(f"nulls_{c}")
           for c in cleaned.columns])
     total = reduce(lambda a, b: a + b, [F.col(f"nulls_{c}") for c in cleaned.columns])
     return summary.select(
@@ -132,8 +136,9 @@ def raw_extract_validation_report(spark: SparkSession, raw_root: str, load_date,
     rows = []
     for table in schemas.SOURCE_TABLE_ORDER:
         columns = [f.name for f in schemas.SOURCE_TABLES[table].fields]
-        text = files.csv_text_scan(spark, files.snapshot_path(raw_root, table, load_date), columns)
-        rows.append(profile_extract(text, table))
+        path = files.snapshot_path(raw_root, table, load_date)
+        text = files.csv_text_scan(spark, path, columns)
+        rows.append(profile_extract(text, table, 1 + files.stored_bytes(spark, path) // BYTES_PER_PROFILE_TASK))
     report = reduce(lambda a, b: a.unionByName(b), rows)
     if report_path:
         files.csv_sink(report, report_path, single_file=True)

@@ -73,6 +73,12 @@ def child_names(spark: SparkSession, path: str, folders: bool = True) -> list[st
     return sorted(s.getPath().getName() for s in fs.listStatus(jvm_path) if s.isDirectory() == folders)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes of all files below a folder, as stored."""
+    jvm_path, fs = _hadoop_path(spark, path)
+    return fs.getContentSummary(jvm_path).getLength()
+
+
 def day_text(day) -> str:
     if isinstance(day, (dt.date, dt.datetime)):
         return day.strftime("%Y-%m-%d")
